@@ -46,10 +46,14 @@ def mean_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq"
     once a NaN was seen). Null equals null and NaN equals NaN."""
     base = readings.where(F.col(key).isNotNull())
     runs = ordered.running_sums(base, key, order, value, width)
-    before = F.when(F.col("n_before") > 0, F.col("total_before") / F.col("n_before"))
-    after = F.when(F.col("n_values") > 0, F.col("total") / F.col("n_values"))
-    first = F.col("rows_before") == 0
-    changed = first | ~before.eqNullSafe(after)
+    c = F.col
+    before = ordered.mean_of(c("num_before"), c("sum_before"), c("nan_before"))
+    after = ordered.mean_of(c("num_values"), c("sum_values"), c("nan_values"))
+    first = c("rows_before") == 0
+    # compared exactly: a float round-off is not a change
+    same = ordered.same_mean(c("num_before"), c("sum_before"), c("nan_before"),
+                             c("num_values"), c("sum_values"), c("nan_values"))
+    changed = first | ~same
     changes = _emit([
         (changed & ~first, F.lit(False), {"mean": before}),
         (changed, F.lit(True), {"mean": after}),

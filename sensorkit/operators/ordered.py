@@ -198,31 +198,66 @@ def running_counts(readings: DataFrame, key: str, order: str = "seq",
             .drop("_local", "carry_n", "_kv", "_kn", B))
 
 
+# Exact running sums: Spark keeps the scale of decimal(38, s) through sums and
+# additions when s <= 6, so prefixes and carries add up without rounding.
+EXACT = "decimal(38,6)"
+
+
 def running_sums(readings: DataFrame, key: str, order: str, value: str,
                  width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Each reading with the key's running ``n_values`` (non-null values) and
-    ``total`` (their sum; NaN once a NaN was seen), before and after it.
+    """Each reading (once per ``order`` value) with its key's running sums, exact.
 
-    Adds ``rows_before, n_before, total_before, n_values, total``.
+    Numeric values are summed as ``decimal(38,6)``, so results do not depend
+    on the order of additions or on bucket boundaries. NaN values are counted
+    apart. For the prefix before the row and the prefix up to it, adds
+    ``rows_before``; ``num_before``/``num_values`` (numeric values);
+    ``sum_before``/``sum_values``; ``nan_before``/``nan_values``.
     """
     rows, w = bucketed(readings, [key], seq_bucket(order, width), [order], unique=order)
+    v = F.col(value)
+    rows = (rows.withColumn("_d", F.when(~F.isnan(v), v.cast(EXACT)))
+            .withColumn("_nan", F.when(F.isnan(v), F.lit(1)).otherwise(F.lit(0))))
     run = w.rowsBetween(UNBOUNDED, 0)
     before = w.rowsBetween(UNBOUNDED, -1)
     rows = (rows.withColumn("_lrn", F.row_number().over(w))
-            .withColumn("_ln", F.count(value).over(run))
-            .withColumn("_ls", F.sum(value).over(run))
-            .withColumn("_lnb", F.count(value).over(before))
-            .withColumn("_lsb", F.sum(value).over(before)))
-    carry = carry_in(rows, [key], {"n": F.count(value), "s": F.sum(value), "r": F.count(F.lit(1))},
-                     {"n": "sum", "s": "sum", "r": "sum"})
+            .withColumn("_ln", F.count("_d").over(run))
+            .withColumn("_ls", F.sum("_d").over(run))
+            .withColumn("_lnan", F.sum("_nan").over(run))
+            .withColumn("_lsb", F.sum("_d").over(before)))
+    carry = carry_in(rows, [key], {"n": F.count("_d"), "s": F.sum("_d"), "nan": F.sum("_nan"),
+                                   "r": F.count(F.lit(1))},
+                     {"n": "sum", "s": "sum", "nan": "sum", "r": "sum"})
     out = join_carry(rows, carry, [key])
-    cn = F.coalesce(F.col("carry_n"), F.lit(0))
-    return (out.withColumn("n_values", F.col("_ln") + cn)
-            .withColumn("total", _add(F.col("carry_s"), F.col("_ls")))
-            .withColumn("n_before", F.coalesce(F.col("_lnb"), F.lit(0)) + cn)
-            .withColumn("total_before", _add(F.col("carry_s"), F.col("_lsb")))
-            .withColumn("rows_before", F.col("_lrn") - 1 + F.coalesce(F.col("carry_r"), F.lit(0)))
-            .drop("_lrn", "_ln", "_ls", "_lnb", "_lsb", "carry_n", "carry_s", "carry_r", B))
+    zero = F.lit(0)
+    cn, cnan = F.coalesce(F.col("carry_n"), zero), F.coalesce(F.col("carry_nan"), zero)
+    has_num = F.col("_d").isNotNull().cast("long")
+    out = (out.withColumn("num_values", F.col("_ln") + cn)
+           .withColumn("num_before", F.col("_ln") + cn - has_num)
+           .withColumn("sum_values", _add(F.col("carry_s"), F.col("_ls")))
+           .withColumn("sum_before", _add(F.col("carry_s"), F.col("_lsb")))
+           .withColumn("nan_values", F.col("_lnan") + cnan)
+           .withColumn("nan_before", F.col("_lnan") + cnan - F.col("_nan"))
+           .withColumn("rows_before", F.col("_lrn") - 1 + F.coalesce(F.col("carry_r"), zero)))
+    return out.drop("_d", "_nan", "_lrn", "_ln", "_ls", "_lnan", "_lsb", "carry_n", "carry_s",
+                    "carry_nan", "carry_r", B)
+
+
+def mean_of(num: Column, total: Column, nans: Column) -> Column:
+    """Mean from an exact state: NaN once a NaN was seen, null while no value.
+    The exact sum is rounded to a double once, then divided."""
+    return (F.when(nans > 0, F.lit(float("nan")))
+            .when(num > 0, total.cast("double") / num))
+
+
+def same_mean(num_a: Column, total_a: Column, nans_a: Column,
+              num_b: Column, total_b: Column, nans_b: Column) -> Column:
+    """Exact equality of two means (NaN equals NaN, null equals null), by
+    cross-multiplying the exact sums instead of dividing."""
+    nan_a, nan_b = nans_a > 0, nans_b > 0
+    both_num = ~nan_a & ~nan_b
+    return ((nan_a & nan_b)
+            | (both_num & (num_a == 0) & (num_b == 0))
+            | (both_num & (num_a > 0) & (num_b > 0) & (total_a * num_b == total_b * num_a)))
 
 
 def running_top2(readings: DataFrame, key: str, order: str, value: str,

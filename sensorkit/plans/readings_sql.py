@@ -238,7 +238,8 @@ SELECT seq, field_1, field_3, [CASE WHEN {_HIGH} THEN 'high' ELSE 'low' END] AS
 KEY_HASH_SQL = f"""
 WITH {_ONCE},
 cp AS (SELECT seq, field_1,
-              list_transform(string_split(field_1, ''), lambda c: unicode(c)) AS cps FROM once),
+              list_filter(list_transform(string_split(field_1, ''), lambda c: unicode(c)), lambda c: c >= 0) AS cps
+       FROM once),
 u AS (SELECT seq, field_1,
              flatten(list_transform(cps, lambda c: CASE WHEN c > 65535
                  THEN [55296 + ((c - 65536) >> 10), 56320 + ((c - 65536) & 1023)]
