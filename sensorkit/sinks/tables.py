@@ -1,13 +1,17 @@
-"""Keyed targets kept as tables: merge the latest value per key.
+"""Keyed targets kept as tables.
 
-A merge is a full outer join of the target with one row per key from the
-new data: matched keys take the new value (even a null one), unmatched
-target rows stay. Running it twice with the same input gives the same table.
+``merge_latest`` upserts one row per key into a target DataFrame: matched
+keys take the new value (even a null one), unmatched target rows stay.
+
+``KeyedTable`` is an idempotent keyed sink for streams on plain Parquet: each
+micro-batch writes its changed keys into its own ``batch_id`` partition
+(overwritten on replay), and the current table is each key's row from its
+latest batch. A replayed micro-batch therefore leaves the table unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,20 +25,23 @@ def merge_latest(target: DataFrame, latest: DataFrame, key: str = "field_1",
                          F.when(F.col("_hit"), F.col("_v")).otherwise(F.col("_old")).alias(value))
 
 
-def write_keyed_updates(updates: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch of changed keys under its batch id.
+class KeyedTable:
+    """A table of one row per key, updated by numbered batches."""
 
-    Overwriting only that batch's partition makes a replayed batch a no-op,
-    which gives an idempotent keyed sink without a transactional table format.
-    """
-    (updates.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path
+        self.keys = list(keys)
 
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch (at most one per key)."""
+        (updates.withColumn("batch_id", F.lit(int(batch_id)))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(self.path))
 
-def read_keyed_updates(spark, path: str, keys: list[str]) -> DataFrame:
-    """Current table of an update log: the row of each key's latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values]))
-    return log.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each key's row from its latest batch."""
+        log = spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values]))
+        return (log.groupBy(*self.keys).agg(latest.alias("_l"))
+                .select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in values]))
