@@ -26,13 +26,22 @@ def _norm(v):
         return ("3list", tuple(_norm(x) for x in v))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
-    if isinstance(v, (datetime.date, datetime.datetime)):
+    if isinstance(v, datetime.datetime):
+        return ("4time", _utc(v).isoformat())
+    if isinstance(v, datetime.date):
         return ("4time", v.isoformat())
     if isinstance(v, (bytes, bytearray)):
         return ("5bytes", bytes(v))
     return ("6str", str(v))
 
 
+def _utc(v: datetime.datetime) -> datetime.datetime:
+    """Aware times as naive UTC; Spark returns naive times in the UTC session zone."""
+    if v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(a, b, rel=1e-9):
     if a is None or b is None:
         return a is None and b is None
@@ -48,6 +57,8 @@ def _close(a, b, rel=1e-9):
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, datetime.datetime) and isinstance(b, datetime.datetime):
+        return _utc(a) == _utc(b)
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, decimal.Decimal)) and isinstance(b, (int, decimal.Decimal)):
