@@ -75,3 +75,41 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     q = S.start_keyed_counts(words, "word", table, work_path(spark, "streaming_word_count-checkpoint"))
     q.awaitTermination()
     return table.read(spark)
+
+
+def moving_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-row moving count and mean per sensor on the reading stream, each
+    row emitted once the watermark (1 s behind the newest event time) passes it."""
+    from sensorkit.streaming.stateful import moving_stats_stream as moving
+    readings = stream_table(spark, folder, "readings").where(F.col(KEY).isNotNull())
+    timed = S.unique_by_event_time(S.with_event_time(readings, TIME, "1 second"))
+    result, _ = run_append(spark, moving(timed, KEY, TIME, ORDER, VALUE, rows=3), "moving_stats_stream")
+    return result
+
+
+def resumable_jump_alerts(spark: SparkSession, folder: str, trigger: dict | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Jump alerts over reading lines read as a stream; the previous value per
+    sensor is checkpointed state, alerts land once in a file sink, malformed
+    lines go to a side table. Run again with the same folders, it resumes."""
+    return resumable_jump_alerts_at(spark, stream_table(spark, folder, "reading_lines",
+                                                        max_files_per_trigger),
+                                    work_path(spark, "resumable_jump_alerts"), trigger)
+
+
+def resumable_jump_alerts_at(spark: SparkSession, lines: DataFrame, base: str,
+                             trigger: dict | None = None) -> DataFrame:
+    """The resumable jump-alert job over a line stream, with its output,
+    quarantine and checkpoints under ``base`` (reuse ``base`` to resume)."""
+    from sensorkit.functions.parse import with_parsed_reading
+    from sensorkit.streaming.stateful import jump_alerts_stream
+    parsed = with_parsed_reading(lines, "value")
+    valid = parsed.where(F.col("reason").isNull())
+    alerts = jump_alerts_stream(valid, KEY, ["path", "line_no"], VALUE, 10.0, 0.0)
+    rejected = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+    trig = trigger or {"availableNow": True}
+    qr = S.start_append(rejected, f"{base}/rejected", f"{base}/checkpoint-rejected", trig)
+    qa = S.start_append(alerts, f"{base}/alerts", f"{base}/checkpoint-alerts", trig)
+    qa.awaitTermination()
+    qr.awaitTermination()
+    return _read_back(spark, f"{base}/alerts", alerts.schema)

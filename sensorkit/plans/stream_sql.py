@@ -38,3 +38,27 @@ WITH t AS (
 tok AS (SELECT unnest(parts) AS word FROM t)
 SELECT word, CAST(count(*) AS BIGINT) AS count FROM tok WHERE word <> '' GROUP BY word
 """
+
+MOVING_STATS_STREAM_SQL = f"""
+WITH {_ONCE}
+SELECT * FROM (
+  SELECT seq, field_1, field_2, CAST(count(*) OVER w AS BIGINT) AS cnt, avg(field_3) OVER w AS mean
+  FROM once WHERE field_1 IS NOT NULL
+  WINDOW w AS (PARTITION BY field_1 ORDER BY field_2, seq ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+WHERE field_2 <= {_FINAL_WATERMARK}
+"""
+
+
+def _resumable_jump_alerts() -> str:
+    from sensorkit.plans.parse_sql import _parsed
+    return f"""
+WITH {_parsed("reading_lines", "value", "path, line_no")},
+k AS (SELECT path, line_no, field_1, field_3,
+             coalesce(lag(field_3) OVER (PARTITION BY field_1 ORDER BY path, line_no), 0.0) AS prev
+      FROM parsed WHERE reason IS NULL AND field_3 IS NOT NULL)
+SELECT path, line_no, field_1, prev AS previous, field_3 AS current FROM k
+WHERE NOT isnan(prev) AND NOT isnan(field_3) AND abs(field_3 - prev) > 10
+"""
+
+
+RESUMABLE_JUMP_ALERTS_SQL = _resumable_jump_alerts()

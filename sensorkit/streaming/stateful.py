@@ -1,0 +1,139 @@
+"""Keyed state on streams for operators Spark has no streaming form of.
+
+Each operator keeps a small state per key in the checkpointed state store
+(RocksDB when configured) and processes one key's rows of a micro-batch in
+pandas. A key's rows of one micro-batch meet in one task, so micro-batch
+size (``maxFilesPerTrigger``, ``maxOffsetsPerTrigger``) bounds the work of a
+hot key.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sensorkit.functions.udf import TableAggregate
+
+
+def jump_alerts_stream(stream: DataFrame, key: str, order: list[str], value: str,
+                       threshold: float = 10.0, initial: float | None = 0.0) -> DataFrame:
+    """Jump alerts on a stream: the previous value per key lives in state.
+
+    Rows of a key are taken in ``order`` within a micro-batch; micro-batches
+    follow arrival. Null values are skipped; NaN never alerts nor lets the
+    next value alert. Output: ``order`` columns, key, previous, current.
+    """
+    base = stream.where(F.col(value).isNotNull()).select(*order, key, value)
+    types = {f.name: f.dataType.simpleString() for f in base.schema.fields}
+    out_ddl = ", ".join([f"{c} {types[c]}" for c in order] + [f"{key} {types[key]}",
+                                                               "previous DOUBLE", "current DOUBLE"])
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        vals = pdf[value].to_numpy(dtype="float64")
+        if state.exists:
+            first_prev = state.get[0]
+        else:
+            first_prev = np.nan if initial is None else float(initial)
+        prevs = np.concatenate([[first_prev], vals[:-1]])
+        has_prev = np.ones(len(vals), dtype=bool)
+        if not state.exists and initial is None:
+            has_prev[0] = False
+        with np.errstate(invalid="ignore"):
+            alert = has_prev & ~np.isnan(prevs) & ~np.isnan(vals) & (np.abs(vals - prevs) > threshold)
+        state.update((float(vals[-1]),))
+        out = pdf.loc[alert, order + [key]].copy()
+        out["previous"] = prevs[alert]
+        out["current"] = vals[alert]
+        yield out
+
+    return base.groupBy(key).applyInPandasWithState(
+        step, out_ddl, "previous DOUBLE", "append", GroupStateTimeout.NoTimeout)
+
+
+_MOVING_STATE = ("p_seq ARRAY<BIGINT>, p_time ARRAY<BIGINT>, p_val ARRAY<DOUBLE>, "
+                 "tail ARRAY<DOUBLE>, f_time BIGINT, f_seq BIGINT")
+
+
+def moving_stats_stream(stream: DataFrame, key: str = "field_1", time: str = "field_2",
+                        order: str = "seq", value: str = "field_3", rows: int = 3,
+                        ts: str = "ts") -> DataFrame:
+    """Count and mean over each reading and the ``rows - 1`` before it of its key,
+    in event-time order, on a stream with a watermark on ``ts``.
+
+    Rows wait in state until the watermark passes their event time; then they
+    are sorted by (time, order) and emitted with the last emitted rows as the
+    rest of their frame. Only those last rows and the pending ones are kept.
+    A row behind what was already emitted is late and dropped.
+    """
+    # pandas output turns NaN into null, so NaN travels as a flag
+    out_ddl = f"{order} BIGINT, {key} STRING, {time} BIGINT, cnt BIGINT, mean DOUBLE, mean_nan BOOLEAN"
+    keep = rows - 1
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            p_seq, p_time, p_val, tail, f_time, f_seq = state.get
+            p_seq, p_time, p_val, tail = list(p_seq), list(p_time), list(p_val), list(tail)
+        else:
+            p_seq, p_time, p_val, tail, f_time, f_seq = [], [], [], [], None, None
+        if not state.hasTimedOut:
+            for pdf in batches:
+                # pandas turns nulls into NaN; the flag tells real NaN from null
+                for s, t, v, missing in zip(pdf[order], pdf[time], pdf[value], pdf["_null"]):
+                    if f_time is not None and (t, s) <= (f_time, f_seq):
+                        continue
+                    p_seq.append(int(s))
+                    p_time.append(int(t))
+                    p_val.append(None if missing else float(v))
+        wm_seconds = state.getCurrentWatermarkMs() / 1000.0
+        pending = sorted(zip(p_time, p_seq, p_val))
+        ready = [r for r in pending if r[0] <= wm_seconds]
+        rest = [r for r in pending if r[0] > wm_seconds]
+        out = []
+        for t, s, v in ready:
+            frame = tail + [v]
+            nums = [x for x in frame if x is not None]
+            mean = (sum(nums) / len(nums)) if nums else None
+            is_nan = mean is not None and mean != mean
+            out.append((s, k[0], t, len(frame), None if is_nan else mean, is_nan))
+            tail = frame[-keep:] if keep > 0 else []
+            f_time, f_seq = t, s
+        state.update(([r[1] for r in rest], [r[0] for r in rest], [r[2] for r in rest],
+                      tail, f_time, f_seq))
+        if rest:
+            state.setTimeoutTimestamp(max(int(rest[0][0]) * 1000 - 1, state.getCurrentWatermarkMs()))
+        yield pd.DataFrame(out, columns=[order, key, time, "cnt", "mean", "mean_nan"])
+
+    base = (stream.where(F.col(key).isNotNull())
+            .select(key, order, time, value, ts, F.col(value).isNull().alias("_null")))
+    out = base.groupBy(key).applyInPandasWithState(
+        step, out_ddl, _MOVING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return out.select(order, key, time, "cnt",
+                      F.when(F.col("mean_nan"), F.lit(float("nan"))).otherwise(F.col("mean")).alias("mean"))
+
+
+def table_aggregate_stream(stream: DataFrame, keys: list[str], agg: TableAggregate,
+                           out_ddl: str) -> DataFrame:
+    """A table aggregate on a stream: the accumulator per key lives in state and
+    each micro-batch emits the current rows of the keys it changed (update mode)."""
+    types = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
+    key_ddl = ", ".join(f"{k} {types[k]}" for k in keys)
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        acc = pickle.loads(state.get[0]) if state.exists else agg.create()
+        for pdf in batches:
+            acc = agg.add(acc, pdf)
+        state.update((pickle.dumps(acc),))
+        out = agg.emit(acc)
+        for i, name in enumerate(keys):
+            out.insert(i, name, k[i])
+        yield out
+
+    return stream.groupBy(*keys).applyInPandasWithState(
+        step, f"{key_ddl}, {out_ddl}", "acc BINARY", "update", GroupStateTimeout.NoTimeout)
