@@ -118,17 +118,29 @@ UNION ALL
 SELECT seq, true, field_1, CAST(0 AS BIGINT) FROM k WHERE field_1 IS NULL AND n = 1
 """
 
+# exact: decimal sums, NaN counted apart, means compared by cross-multiplying
+_DEC = "CASE WHEN NOT isnan(field_3) THEN CAST(field_3 AS DECIMAL(38,6)) END"
+_NUM = "CASE WHEN NOT isnan(field_3) THEN 1 END"
+_NAN = "CASE WHEN isnan(field_3) THEN 1 END"
+
 MEAN_CHANGELOG_SQL = f"""
 WITH {_ONCE},
 k AS (SELECT seq, field_1,
-             row_number() OVER w AS n,
-             avg(field_3) OVER w AS after,
-             avg(field_3) OVER (PARTITION BY field_1 ORDER BY seq
-                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+             row_number() OVER w AS r,
+             sum({_DEC}) OVER w AS s_a, count({_NUM}) OVER w AS n_a, count({_NAN}) OVER w AS x_a,
+             sum({_DEC}) OVER b AS s_b, count({_NUM}) OVER b AS n_b, count({_NAN}) OVER b AS x_b
       FROM once WHERE field_1 IS NOT NULL
-      WINDOW w AS (PARTITION BY field_1 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-c AS (SELECT * FROM k WHERE n = 1 OR before IS DISTINCT FROM after)
-SELECT seq, false AS is_add, field_1, before AS mean FROM c WHERE n > 1
+      WINDOW w AS (PARTITION BY field_1 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             b AS (PARTITION BY field_1 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+m AS (SELECT *,
+             CASE WHEN x_b > 0 THEN 'NaN'::DOUBLE WHEN n_b > 0 THEN CAST(s_b AS DOUBLE) / n_b END AS before,
+             CASE WHEN x_a > 0 THEN 'NaN'::DOUBLE WHEN n_a > 0 THEN CAST(s_a AS DOUBLE) / n_a END AS after,
+             (x_b > 0 AND x_a > 0)
+               OR (x_b = 0 AND x_a = 0 AND n_b = 0 AND n_a = 0)
+               OR (x_b = 0 AND x_a = 0 AND n_b > 0 AND n_a > 0 AND s_b * n_a = s_a * n_b) AS same
+      FROM k),
+c AS (SELECT * FROM m WHERE r = 1 OR NOT same)
+SELECT seq, false AS is_add, field_1, before AS mean FROM c WHERE r > 1
 UNION ALL
 SELECT seq, true, field_1, after FROM c
 """
