@@ -17,16 +17,20 @@ from sensorkit.sinks.tables import KeyedTable
 ARRIVAL = "_arrival"
 
 
-def unique_by_arrival(stream: DataFrame, order: str = "seq", horizon: int = 0) -> DataFrame:
-    """Drop redelivered readings on a stream with bounded state.
-
-    ``order`` is the arrival sequence, so a new reading always has a larger
-    value than everything before it; only a redelivered copy can fall behind
-    the watermark on it. Copies within ``horizon`` sequence numbers are dropped
-    by the dedup state, older ones as late rows, and state holds only the
-    newest ``horizon`` values. Not for jobs that also need an event-time
-    watermark (Spark keeps one global watermark per query).
+def unique_by_arrival(stream: DataFrame, order: str = "seq", horizon: int | None = None) -> DataFrame:
+    """Drop redelivered readings on a stream (copies share their ``order`` value).
+
+    By default the dedup state holds every ``order`` value seen, which is
+    exact whatever order the source delivers in (state lives in the state
+    store, on disk with RocksDB). When the source delivers in ``order`` (a
+    new reading always has a larger value than all before it), ``horizon``
+    bounds the state: a watermark on ``order`` lets copies older than the
+    newest ``horizon`` values fall out as late rows, which are then always
+    copies. Not for jobs that also need an event-time watermark (Spark keeps
+    one global watermark per query).
     """
+    if horizon is None:
+        return stream.dropDuplicates([order])
     return (stream.withColumn(ARRIVAL, F.timestamp_seconds(F.col(order)))
             .withWatermark(ARRIVAL, f"{int(horizon)} seconds")
             .dropDuplicates([order, ARRIVAL])
