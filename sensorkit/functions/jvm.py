@@ -44,19 +44,12 @@ def utf16_length(text) -> Column:
 def java_string_hash(text) -> Column:
     """``String.hashCode()`` as an unsigned value in [0, 2**32), or null.
 
-    h = 31 * h + unit over UTF-16 code units, modulo 2**32. Folded in BIGINT so
-    that ANSI overflow checks never fire.
+    The JVM's own method, called through Spark's ``reflect``:
+    h = 31 * h + unit over UTF-16 code units, modulo 2**32.
     """
     s = col_of(text)
-    hexed = F.hex(F.encode(s, "UTF-16BE"))
-    n_units = F.length(hexed) / 4
-    units = F.transform(
-        F.sequence(F.lit(0), (n_units - 1).cast("int")),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"))
-    units = F.when(n_units > 0, units).otherwise(F.array().cast("array<bigint>"))
-    folded = F.aggregate(units, F.lit(0).cast("bigint"),
-                         lambda h, u: F.pmod(h * 31 + u, F.lit(INT32)))
-    return F.when(s.isNotNull(), folded)
+    signed = F.call_function("reflect", F.lit("java.util.Objects"), F.lit("hashCode"), s)
+    return F.when(s.isNotNull(), F.pmod(signed.cast("bigint"), F.lit(INT32)))
 
 
 def wrap_int32(value) -> Column:

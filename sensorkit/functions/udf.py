@@ -22,19 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorkit.functions.common import col_of
+from sensorkit.session import ship_package
 
 # -- scalar: String.hashCode scaled -------------------------------------------------
 
 _HASH_BODY = """
 CASE WHEN s IS NULL THEN NULL ELSE (
   SELECT CAST(CASE WHEN x >= 2147483648 THEN x - 4294967296 ELSE x END AS INT)
-  FROM (SELECT pmod(h * {factor} + ({offset}), 4294967296) AS x
-        FROM (SELECT aggregate(
-                CASE WHEN length(hex(encode(s, 'UTF-16BE'))) = 0 THEN CAST(array() AS ARRAY<BIGINT>)
-                     ELSE transform(sequence(0, CAST(length(hex(encode(s, 'UTF-16BE'))) / 4 AS INT) - 1),
-                                    i -> CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10)
-                                              AS BIGINT)) END,
-                CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296)) AS h))) END
+  FROM (SELECT pmod(pmod(CAST(reflect('java.util.Objects', 'hashCode', s) AS BIGINT), 4294967296)
+                    * {factor} + ({offset}), 4294967296) AS x)) END
 """
 
 
@@ -90,6 +86,7 @@ def register_avg_temp(spark: SparkSession, name: str = "avg_temp") -> None:
     A Python aggregate sees each group whole, so for large groups prefer
     ``mean_of`` in the DataFrame API, which aggregates partially.
     """
+    ship_package(spark)
     spark.udf.register(name, avg_temp_udf())
 
 
@@ -115,6 +112,12 @@ class TableAggregate:
     def emit(self, acc) -> pd.DataFrame:
         raise NotImplementedError
 
+    def add_groups(self, rows: pd.DataFrame, keys: list[str]) -> Iterator[tuple[tuple, object]]:
+        """``(group, accumulator)`` for every group in a batch of rows.
+        Override with a vectorised form when one exists."""
+        for group, part in rows.groupby(keys, sort=False, dropna=False):
+            yield (group if isinstance(group, tuple) else (group,)), self.add(self.create(), part)
+
 
 class TopN(TableAggregate):
     """The n largest numeric values of a column, ranked from 1 (ties take
@@ -137,38 +140,71 @@ class TopN(TableAggregate):
         return pd.DataFrame({"rank": list(range(1, len(acc) + 1)), self.value_name: acc},
                             columns=["rank", self.value_name])
 
+    def add_groups(self, rows, keys):
+        cand = rows[rows[self.column].notna()]
+        top = (cand.sort_values(self.column, ascending=False, kind="stable")
+               .groupby(keys, sort=False, dropna=False).head(self.n))
+        for group, vals in top.groupby(keys, sort=False, dropna=False)[self.column]:
+            yield (group if isinstance(group, tuple) else (group,)), vals.tolist()
+
 
-def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl: str,
-                    split: Column | None = None) -> DataFrame:
+def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl: str) -> DataFrame:
     """Apply a table aggregate per group in two phases.
 
-    Phase one folds the rows of each (group, split) into an accumulator;
-    phase two merges the accumulators of a group and emits its rows. With
-    ``split`` (for example a range of an arrival sequence) a hot group is
-    accumulated by many tasks, and only small accumulators are shuffled.
+    Phase one folds, inside each Arrow batch of each task, the rows of every
+    group into an accumulator (a map-side combine: a hot group is
+    accumulated by every task that reads it). Phase two shuffles only those
+    accumulators by group, sorts them within each task, and merges and emits
+    group after group in one pass over Arrow batches.
     ``out_ddl`` is the schema of the emitted rows, without the keys.
     """
-    part = df.withColumn("_split", split if split is not None else F.lit(0))
-    acc_schema = ", ".join([f"{k} {df.schema[k].dataType.simpleString()}" for k in keys] + ["_acc BINARY"])
-    key_ddl = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-
-    def accumulate(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.add(agg.create(), pdf)
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row["_acc"] = [pickle.dumps(acc)]
-        return pd.DataFrame(row)
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        acc = agg.create()
-        for blob in pdf["_acc"]:
-            acc = agg.merge(acc, pickle.loads(blob))
-        out = agg.emit(acc)
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[keys + [c for c in out.columns if c not in keys]]
-
-    partials = part.groupBy(*keys, "_split").applyInPandas(accumulate, acc_schema)
-    return partials.groupBy(*keys).applyInPandas(finish, f"{key_ddl}, {out_ddl}")
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    key_ddl = ", ".join(f"{k} {types[k]}" for k in keys)
+
+    def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = {k: [] for k in keys}
+            rows["_acc"] = []
+            for group, acc in agg.add_groups(pdf, keys):
+                for k, v in zip(keys, group):
+                    rows[k].append(v)
+                rows["_acc"].append(pickle.dumps(acc))
+            yield pd.DataFrame(rows)
+
+    def emit_groups(part: pd.DataFrame) -> pd.DataFrame:
+        outs = []
+        for group, rows in part.groupby(keys, sort=False, dropna=False):
+            group = group if isinstance(group, tuple) else (group,)
+            acc = agg.create()
+            for blob in rows["_acc"]:
+                acc = agg.merge(acc, pickle.loads(blob))
+            out = agg.emit(acc)
+            for i, k in enumerate(keys):
+                out.insert(i, k, group[i])
+            outs.append(out)
+        return pd.concat(outs, ignore_index=True) if outs else pd.DataFrame(columns=out_cols)
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # partials arrive sorted by key; a key may continue in the next batch
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            ids = list(zip(*[pdf[k] for k in keys]))
+            last = ids[-1]
+            tail = pd.Series([i == last for i in ids], index=pdf.index)
+            carry = pdf[tail]
+            if (~tail).any():
+                yield emit_groups(pdf[~tail])
+        if carry is not None and len(carry):
+            yield emit_groups(carry)
+
+    out_schema = f"{key_ddl}, {out_ddl}"
+    out_cols = keys + [f.strip().split(" ")[0] for f in out_ddl.split(",")]
+    ship_package(df.sparkSession)
+    partials = df.mapInPandas(accumulate, f"{key_ddl}, _acc BINARY")
+    return (partials.repartition(*keys).sortWithinPartitions(*keys)
+            .mapInPandas(finish, out_schema))
 
 
 # -- map with a per-task resource ------------------------------------------------------
@@ -187,4 +223,5 @@ def map_with_resource(df: DataFrame, open_resource: Callable[[], object],
         finally:
             if close_resource is not None:
                 close_resource(resource)
+    ship_package(df.sparkSession)
     return df.mapInPandas(run, out_ddl)

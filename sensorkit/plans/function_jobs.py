@@ -13,22 +13,19 @@ from pyspark.sql import functions as F
 
 from sensorkit.functions.udf import TopN, map_with_resource, table_aggregate
 from sensorkit.operators.aggregates import unique_readings
-from sensorkit.operators.ordered import seq_bucket
 from sensorkit.session import work_path
 from sensorkit.sources.tables import read_table
 
 KEY, TIME, VALUE, ORDER = "field_1", "field_2", "field_3", "seq"
 
 
-def caller_table_aggregate(spark: SparkSession, folder: str, n: int = 2,
-                           split_width: int = 1 << 16) -> DataFrame:
+def caller_table_aggregate(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     """A caller's table aggregate (here: top n values per sensor) run in two
-    phases, with each sensor's readings split by arrival ranges so that a hot
-    sensor is accumulated by many tasks."""
+    phases: accumulators per sensor inside every task, then one merge per
+    sensor, so a hot sensor is accumulated by every task that reads it."""
     readings = unique_readings(read_table(spark, folder, "readings")).where(F.col(KEY).isNotNull())
     readings = readings.where(F.col(VALUE).isNotNull() & ~F.isnan(VALUE)).select(ORDER, KEY, VALUE)
-    return table_aggregate(readings, [KEY], TopN(VALUE, n), "rank INT, tmp DOUBLE",
-                           split=seq_bucket(ORDER, split_width))
+    return table_aggregate(readings, [KEY], TopN(VALUE, n), "rank INT, tmp DOUBLE")
 
 
 class _AuditLog:

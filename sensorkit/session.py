@@ -71,3 +71,38 @@ def work_path(spark: SparkSession, name: str) -> str:
     # the configured root is what other jobs and restarts can find again
     root = spark.conf.get("spark.checkpoint.dir", None) or base
     return os.path.join(str(root).rstrip("/"), "sensorkit", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Steps that run Python in tasks (pandas functions, keyed state, sink
+    clients) refer to its classes. The package is zipped once per Spark
+    application into the shared folder and added with ``addPyFile``, which
+    distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = work_path(spark, "pyfiles") + ".zip"
+    if "://" in target and not target.startswith("file:"):
+        # a remote shared folder: the zip only has to be readable by the
+        # driver, which uploads it to the executors itself
+        target = os.path.join(tempfile.mkdtemp(prefix="sensorkit-pyfiles-"), "sensorkit.zip")
+    target = target.removeprefix("file:")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

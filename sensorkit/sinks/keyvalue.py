@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorkit.functions.jvm import jvm_double_string
+from sensorkit.session import ship_package
 
 
 def _as_text(df: DataFrame, c: str):
@@ -43,4 +44,5 @@ def write_hash(entries: DataFrame, client_factory, flush_every: int = 1000) -> N
                     client.flush()
         finally:
             client.close()
+    ship_package(entries.sparkSession)
     entries.foreachPartition(_write)

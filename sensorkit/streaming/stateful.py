@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorkit.functions.udf import TableAggregate
+from sensorkit.session import ship_package
 
 
 def jump_alerts_stream(stream: DataFrame, key: str, order: list[str], value: str,
@@ -53,6 +54,7 @@ def jump_alerts_stream(stream: DataFrame, key: str, order: list[str], value: str
         out["current"] = vals[alert]
         yield out
 
+    ship_package(stream.sparkSession)
     return base.groupBy(key).applyInPandasWithState(
         step, out_ddl, "previous DOUBLE", "append", GroupStateTimeout.NoTimeout)
 
@@ -112,6 +114,7 @@ def moving_stats_stream(stream: DataFrame, key: str = "field_1", time: str = "fi
 
     base = (stream.where(F.col(key).isNotNull())
             .select(key, order, time, value, ts, F.col(value).isNull().alias("_null")))
+    ship_package(stream.sparkSession)
     out = base.groupBy(key).applyInPandasWithState(
         step, out_ddl, _MOVING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return out.select(order, key, time, "cnt",
@@ -135,5 +138,6 @@ def table_aggregate_stream(stream: DataFrame, keys: list[str], agg: TableAggrega
             out.insert(i, name, k[i])
         yield out
 
+    ship_package(stream.sparkSession)
     return stream.groupBy(*keys).applyInPandasWithState(
         step, f"{key_ddl}, {out_ddl}", "acc BINARY", "update", GroupStateTimeout.NoTimeout)
