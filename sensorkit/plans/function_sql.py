@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the caller-function jobs, used as their tests."""
+"""Expected results of the caller-function jobs as DuckDB SQL, used as their tests."""
 
 from sensorkit.plans.readings_sql import TOP_TWO_PER_KEY_SQL
 

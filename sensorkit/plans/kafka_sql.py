@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message-log jobs, used as their tests."""
+"""Expected results of the message-log jobs as DuckDB SQL, used as their tests."""
 
 from sensorkit.plans.parse_sql import _parsed, jvm_double
 

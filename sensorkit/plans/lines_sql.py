@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reading-line jobs, used as their tests."""
+"""Expected results of the reading-line jobs as DuckDB SQL, used as their tests."""
 
 from sensorkit.plans.kafka_sql import _DECODED, _RECORDS
 from sensorkit.plans.parse_sql import _parsed, jvm_double

@@ -1,4 +1,4 @@
-"""The reading-line rule in DuckDB SQL, shared by the reference SQL of the
+"""The reading-line rule in DuckDB SQL, shared by the expected-result SQL of the
 line and message-log jobs.
 
 A line is valid when splitting on ',' gives at least three fields, the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the readings jobs, used as their tests.
+"""Expected results of the readings jobs as DuckDB SQL, used as their tests.
 
 Each statement runs over views named like the tables (``readings``,
 ``temp_current``) and states what the job returns in the most direct way:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the streaming jobs, used as their tests.
+"""Expected results of the streaming jobs as DuckDB SQL, used as their tests.
 
 A stream read in one pass drops nothing as late; what the final watermark
 (largest event time minus 1 s) has not passed is still pending.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text jobs, used as their tests.
+"""Expected results of the text jobs as DuckDB SQL, used as their tests.
 
 Tokens follow the JVM split: strip trailing spaces, then split on ' ';
 a line of only spaces gives no token and an empty line gives one empty token.
