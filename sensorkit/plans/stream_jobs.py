@@ -113,3 +113,47 @@ def resumable_jump_alerts_at(spark: SparkSession, lines: DataFrame, base: str,
     qa.awaitTermination()
     qr.awaitTermination()
     return _read_back(spark, f"{base}/alerts", alerts.schema)
+
+
+def _keyed_stream_result(spark: SparkSession, updates: DataFrame, keys: list[str], job: str) -> DataFrame:
+    table = KeyedTable(work_path(spark, job), keys)
+    S.start_upserts(updates, table, work_path(spark, f"{job}-checkpoint")).awaitTermination()
+    return table.read(spark)
+
+
+def _stream_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return S.unique_by_arrival(stream_table(spark, folder, "readings"), ORDER)
+
+
+def count_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per key (null key counting 0) kept current in update mode."""
+    counts = _stream_readings(spark, folder).groupBy(KEY).agg(F.count(KEY).alias("count"))
+    return _keyed_stream_result(spark, counts, [KEY], "count_per_key_stream")
+
+
+def total_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of values per sensor kept current in update mode."""
+    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    totals = readings.groupBy(KEY).agg(F.sum(VALUE).alias("total"))
+    return _keyed_stream_result(spark, totals, [KEY], "total_per_key_stream")
+
+
+def mean_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean per sensor from a (sum, count) accumulator kept current in update mode."""
+    from sensorkit.functions.udf import mean_of
+    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    means = readings.groupBy(KEY).agg(mean_of(VALUE).alias("mean"))
+    return _keyed_stream_result(spark, means, [KEY], "mean_per_key_stream")
+
+
+def caller_table_aggregate_stream(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    """A caller's table aggregate (top n values per sensor) on the reading
+    stream: the accumulator per sensor lives in state, and each micro-batch
+    upserts the current ranked rows of the sensors it changed."""
+    from sensorkit.functions.udf import TopN
+    from sensorkit.streaming.stateful import table_aggregate_stream
+    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    readings = readings.where(F.col(VALUE).isNotNull() & ~F.isnan(VALUE)).select(KEY, VALUE)
+    ranked = table_aggregate_stream(readings, [KEY], TopN(VALUE, n), "rank INT, tmp DOUBLE")
+    return _keyed_stream_result(spark, ranked, [KEY, "rank"], "caller_table_aggregate_stream") \
+        .select(KEY, "rank", "tmp")

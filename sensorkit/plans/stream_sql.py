@@ -62,3 +62,26 @@ WHERE NOT isnan(prev) AND NOT isnan(field_3) AND abs(field_3 - prev) > 10
 
 
 RESUMABLE_JUMP_ALERTS_SQL = _resumable_jump_alerts()
+
+COUNT_PER_KEY_STREAM_SQL = f"""
+WITH {_ONCE}
+SELECT field_1, CAST(count(field_1) AS BIGINT) AS count FROM once GROUP BY field_1
+"""
+
+TOTAL_PER_KEY_STREAM_SQL = f"""
+WITH {_ONCE}
+SELECT field_1, sum(field_3) AS total FROM once WHERE field_1 IS NOT NULL GROUP BY field_1
+"""
+
+MEAN_PER_KEY_STREAM_SQL = f"""
+WITH {_ONCE}
+SELECT field_1, avg(field_3) AS mean FROM once WHERE field_1 IS NOT NULL GROUP BY field_1
+"""
+
+CALLER_TABLE_AGGREGATE_STREAM_SQL = f"""
+WITH {_ONCE}
+SELECT field_1, CAST(row_number() OVER (PARTITION BY field_1 ORDER BY field_3 DESC) AS INTEGER) AS rank,
+       field_3 AS tmp
+FROM once WHERE field_1 IS NOT NULL AND field_3 IS NOT NULL AND NOT isnan(field_3)
+QUALIFY rank <= 2
+"""

@@ -53,11 +53,18 @@ def start_keyed_counts(stream: DataFrame, key: str, table: KeyedTable, checkpoin
                        trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Running count per key in update mode, upserted into ``table`` per micro-batch."""
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    return start_upserts(counts, table, checkpoint, trigger, name)
 
+
+def start_upserts(updates: DataFrame, table: KeyedTable, checkpoint: str,
+                  trigger: dict | None = None, name: str | None = None,
+                  mode: str = "update") -> StreamingQuery:
+    """Write the changed rows of a streaming aggregate into a keyed table,
+    once per micro-batch under its batch id (a replay overwrites itself)."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (updates.writeStream.outputMode(mode).foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
