@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20  # arrival-order values per bucket
-DEFAULT_TIME_BUCKET = 60        # event-time seconds per bucket
+DEFAULT_TIME_BUCKET = 86400     # event-time seconds per bucket of an ordinary key
+DEFAULT_HOT_ROWS = 1 << 20      # a key with more rows is hot
+DEFAULT_HOT_BUCKET = 1          # event-time seconds per bucket of a hot key
 B = "_bucket"
 
 UNBOUNDED = Window.unboundedPreceding
@@ -324,19 +326,36 @@ def late_rows(readings: DataFrame, order: str = "seq", time: str = "field_2",
 # event-time row frames
 
 
+def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows. There are at most rows / hot_rows
+    of them, which bounds the size of this table whatever the input."""
+    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > int(hot_rows)).select(key, F.lit(True).alias("_hot")))
+
+
 def moving_stats(readings: DataFrame, key: str = "field_1", time: str = "field_2",
                  order: str = "seq", value: str = "field_3",
-                 bucket_seconds: int = DEFAULT_TIME_BUCKET) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_TIME_BUCKET, hot_rows: int = DEFAULT_HOT_ROWS,
+                 hot_bucket_seconds: int = DEFAULT_HOT_BUCKET) -> DataFrame:
     """Count and mean over each reading and the two before it of its key, in
     ``(time, order)`` order. Null values are not averaged; NaN makes the mean NaN.
 
-    Buckets are event-time ranges. The first two rows of a bucket take the
-    missing frame rows from the last two rows of the key's earlier buckets.
+    Buckets are event-time ranges: ``bucket_seconds`` wide for ordinary keys
+    and ``hot_bucket_seconds`` for keys with more than ``hot_rows`` rows,
+    because event time covers a fixed span while a hot key's rows keep
+    growing. The first two rows of a bucket take the missing frame rows from
+    the last two rows of the key's earlier buckets.
     """
+    base = readings.where(F.col(key).isNotNull())
+    hot = hot_keys(base, key, hot_rows)
+    base = base.join(F.broadcast(hot), on=key, how="left")
+    width = F.when(F.col("_hot"), F.lit(int(hot_bucket_seconds))).otherwise(F.lit(int(bucket_seconds)))
+    t = F.col(time).cast("bigint")
+    bucket = ((t - F.pmod(t, width)) / width).cast("bigint")
+    base = base.withColumn("_tb", bucket).drop("_hot")
+    rows, w = bucketed(base, [key], F.col("_tb"), [time, order], unique=order)
+
     v = F.col(value)
-    bucket = F.expr(f"`{time}` div {int(bucket_seconds)}")
-    rows, w = bucketed(readings.where(F.col(key).isNotNull()), [key], bucket,
-                       [time, order], unique=order)
     frame = w.rowsBetween(-2, 0)
     rows = (rows.withColumn("_p", F.row_number().over(w))
             .withColumn("_lcnt", F.count(F.lit(1)).over(frame))

@@ -40,10 +40,11 @@ def test_small_buckets_equal_one_bucket(readings, op, width):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("seconds", [1, 60])
-def test_moving_stats_time_buckets(readings, seconds):
-    one = ordered.moving_stats(readings, bucket_seconds=10 ** 9)
-    split = ordered.moving_stats(readings, bucket_seconds=seconds)
+@pytest.mark.parametrize("seconds,hot_rows", [(1, 1 << 40), (60, 1 << 40), (86400, 50), (10 ** 9, 0)])
+def test_moving_stats_time_buckets(readings, seconds, hot_rows):
+    one = ordered.moving_stats(readings, bucket_seconds=10 ** 9, hot_rows=1 << 40)
+    split = ordered.moving_stats(readings, bucket_seconds=seconds, hot_rows=hot_rows,
+                                 hot_bucket_seconds=1)
     problem = diff_rows(rows_of(split), rows_of(one))
     assert problem is None, problem
 
