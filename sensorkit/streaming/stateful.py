@@ -81,36 +81,61 @@ def moving_stats_stream(stream: DataFrame, key: str = "field_1", time: str = "fi
     def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
             p_seq, p_time, p_val, tail, f_time, f_seq = state.get
-            p_seq, p_time, p_val, tail = list(p_seq), list(p_time), list(p_val), list(tail)
         else:
             p_seq, p_time, p_val, tail, f_time, f_seq = [], [], [], [], None, None
+        seqs = [np.asarray(p_seq, dtype="int64")]
+        times = [np.asarray(p_time, dtype="int64")]
+        # values travel with a null flag: pandas and numpy turn null into NaN
+        vals = [np.asarray([np.nan if x is None else x for x in p_val], dtype="float64")]
+        nulls = [np.asarray([x is None for x in p_val], dtype=bool)]
         if not state.hasTimedOut:
             for pdf in batches:
-                # pandas turns nulls into NaN; the flag tells real NaN from null
-                for s, t, v, missing in zip(pdf[order], pdf[time], pdf[value], pdf["_null"]):
-                    if f_time is not None and (t, s) <= (f_time, f_seq):
-                        continue
-                    p_seq.append(int(s))
-                    p_time.append(int(t))
-                    p_val.append(None if missing else float(v))
-        wm_seconds = state.getCurrentWatermarkMs() / 1000.0
-        pending = sorted(zip(p_time, p_seq, p_val))
-        ready = [r for r in pending if r[0] <= wm_seconds]
-        rest = [r for r in pending if r[0] > wm_seconds]
-        out = []
-        for t, s, v in ready:
-            frame = tail + [v]
-            nums = [x for x in frame if x is not None]
-            mean = (sum(nums) / len(nums)) if nums else None
-            is_nan = mean is not None and mean != mean
-            out.append((s, k[0], t, len(frame), None if is_nan else mean, is_nan))
-            tail = frame[-keep:] if keep > 0 else []
-            f_time, f_seq = t, s
-        state.update(([r[1] for r in rest], [r[0] for r in rest], [r[2] for r in rest],
-                      tail, f_time, f_seq))
-        if rest:
-            state.setTimeoutTimestamp(max(int(rest[0][0]) * 1000 - 1, state.getCurrentWatermarkMs()))
-        yield pd.DataFrame(out, columns=[order, key, time, "cnt", "mean", "mean_nan"])
+                s_, t_ = pdf[order].to_numpy("int64"), pdf[time].to_numpy("int64")
+                fresh = np.ones(len(pdf), dtype=bool)
+                if f_time is not None:
+                    fresh = (t_ > f_time) | ((t_ == f_time) & (s_ > f_seq))
+                seqs.append(s_[fresh])
+                times.append(t_[fresh])
+                vals.append(pdf[value].to_numpy("float64")[fresh])
+                nulls.append(pdf["_null"].to_numpy(bool)[fresh])
+        seq_a, time_a = np.concatenate(seqs), np.concatenate(times)
+        val_a, null_a = np.concatenate(vals), np.concatenate(nulls)
+        idx = np.lexsort((seq_a, time_a))
+        seq_a, time_a, val_a, null_a = seq_a[idx], time_a[idx], val_a[idx], null_a[idx]
+        n_ready = int(np.searchsorted(time_a, state.getCurrentWatermarkMs() / 1000.0, side="right"))
+
+        # frame rows: the kept tail, then the ready rows in order
+        t_vals = np.asarray([np.nan if x is None else x for x in tail], dtype="float64")
+        t_null = np.asarray([x is None for x in tail], dtype=bool)
+        ext_v = np.concatenate([t_vals, val_a[:n_ready]])
+        ext_n = np.concatenate([t_null, null_a[:n_ready]])
+        start = len(t_vals)
+        pos = np.arange(start, start + n_ready)
+        cnt = np.zeros(n_ready, dtype="int64")
+        num = np.zeros(n_ready, dtype="int64")
+        tot = np.zeros(n_ready, dtype="float64")
+        for back in range(keep + 1):
+            j = pos - back
+            present = j >= 0
+            jj = np.where(present, j, 0)
+            cnt += present
+            use = present & ~ext_n[jj]
+            num += use
+            tot = tot + np.where(use, ext_v[jj], 0.0)
+        mean = np.where(num > 0, tot / np.maximum(num, 1), np.nan)
+        out = pd.DataFrame({order: seq_a[:n_ready], key: k[0], time: time_a[:n_ready], "cnt": cnt,
+                            "mean": np.where(np.isnan(mean), None, mean),
+                            "mean_nan": (num > 0) & np.isnan(mean)})
+        new_tail = [None if n else float(v) for v, n in zip(ext_v[-keep:], ext_n[-keep:])] if keep > 0 else []
+        if n_ready:
+            f_time, f_seq = int(time_a[n_ready - 1]), int(seq_a[n_ready - 1])
+        rest = slice(n_ready, None)
+        state.update((seq_a[rest].tolist(), time_a[rest].tolist(),
+                      [None if n else float(v) for v, n in zip(val_a[rest], null_a[rest])],
+                      new_tail if len(ext_v) else list(tail), f_time, f_seq))
+        if len(time_a) > n_ready:
+            state.setTimeoutTimestamp(max(int(time_a[n_ready]) * 1000 - 1, state.getCurrentWatermarkMs()))
+        yield out
 
     base = (stream.where(F.col(key).isNotNull())
             .select(key, order, time, value, ts, F.col(value).isNull().alias("_null")))
