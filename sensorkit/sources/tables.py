@@ -60,3 +60,8 @@ def stream_parquet(spark: SparkSession, path: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(_stream_path(path))
+
+
+def from_rows(spark: SparkSession, rows: list, ddl: str) -> DataFrame:
+    """Literal records or lines as a table with a declared schema."""
+    return spark.createDataFrame(rows, ddl)

@@ -127,3 +127,18 @@ def test_hash_entries_both_ways_and_replay(spark, tmp_folder, field, value):
             req = json.loads(line)
             state[(req["name"], req["field"])] = req["value"]
     assert sorted((f, v) for (_, f), v in state.items()) == got
+
+
+def test_csv_reading_table_from_files(spark, tmp_folder):
+    from sensorkit.sources.lines import csv_reading_table
+    folder = f"{tmp_folder}/csv"
+    os.makedirs(folder)
+    # made-up readings file, one malformed line
+    with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
+        f.write("test_1,11,143.4\ntest_2,x,1.0\ntest_1,14,61.12\n")
+    table = csv_reading_table(spark, folder, name="file_readings", mode="quarantine")
+    rows = sorted((r.line_no, r.field_1, r.field_2, r.field_3) for r in table.collect())
+    assert rows == [(1, "test_1", 11, 143.4), (3, "test_1", 14, 61.12)]
+    assert spark.sql("SELECT count(*) AS n FROM file_readings").collect()[0].n == 2
+    with pytest.raises(PySparkException, match="line_no=2"):
+        csv_reading_table(spark, folder, mode="fail").collect()
