@@ -157,3 +157,12 @@ def caller_table_aggregate_stream(spark: SparkSession, folder: str, n: int = 2)
     ranked = table_aggregate_stream(readings, [KEY], TopN(VALUE, n), "rank INT, tmp DOUBLE")
     return _keyed_stream_result(spark, ranked, [KEY, "rank"], "caller_table_aggregate_stream") \
         .select(KEY, "rank", "tmp")
+
+
+def count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Retract/add changelog of the per-key count on the reading stream,
+    appended once per reading; replaying it gives the running counts."""
+    from sensorkit.streaming.stateful import count_changelog_stream as changelog
+    result, _ = run_append(spark, changelog(_stream_readings(spark, folder), KEY, ORDER),
+                           "count_changelog_stream")
+    return result

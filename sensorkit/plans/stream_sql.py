@@ -85,3 +85,14 @@ SELECT field_1, CAST(row_number() OVER (PARTITION BY field_1 ORDER BY field_3 DE
 FROM once WHERE field_1 IS NOT NULL AND field_3 IS NOT NULL AND NOT isnan(field_3)
 QUALIFY rank <= 2
 """
+
+COUNT_CHANGELOG_STREAM_SQL = f"""
+WITH {_ONCE},
+k AS (SELECT seq, field_1, row_number() OVER (PARTITION BY field_1 ORDER BY seq) AS n FROM once)
+SELECT seq, false AS is_add, field_1, CAST(n - 1 AS BIGINT) AS count
+FROM k WHERE field_1 IS NOT NULL AND n > 1
+UNION ALL
+SELECT seq, true, field_1, CAST(n AS BIGINT) FROM k WHERE field_1 IS NOT NULL
+UNION ALL
+SELECT seq, true, field_1, CAST(0 AS BIGINT) FROM k WHERE field_1 IS NULL AND n = 1
+"""

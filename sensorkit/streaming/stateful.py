@@ -166,3 +166,36 @@ def table_aggregate_stream(stream: DataFrame, keys: list[str], agg: TableAggrega
     ship_package(stream.sparkSession)
     return stream.groupBy(*keys).applyInPandasWithState(
         step, f"{key_ddl}, {out_ddl}", "acc BINARY", "update", GroupStateTimeout.NoTimeout)
+
+
+def count_changelog_stream(stream: DataFrame, key: str = "field_1", order: str = "seq") -> DataFrame:
+    """Retract/add changelog of the count per key on a stream.
+
+    The count per key lives in state; a micro-batch's rows of a key are
+    taken in ``order`` and each emits the retraction of the old count (if
+    any) and the new count. The null key is a group whose count stays 0, so
+    only its first row adds a row.
+    """
+    out_ddl = f"{order} BIGINT, is_add BOOLEAN, {key} STRING, count BIGINT"
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seqs = np.sort(np.concatenate([pdf[order].to_numpy("int64") for pdf in batches]))
+        before = state.get[0] if state.exists else 0
+        name = k[0]
+        if name is None:
+            first = [] if state.exists else seqs[:1].tolist()
+            state.update((0,))
+            yield pd.DataFrame({order: first, "is_add": [True] * len(first), key: [None] * len(first),
+                                "count": [0] * len(first)})
+            return
+        counts = before + np.arange(1, len(seqs) + 1, dtype="int64")
+        old = counts - 1
+        has_old = old > 0
+        state.update((int(counts[-1]),))
+        retract = pd.DataFrame({order: seqs[has_old], "is_add": False, key: name, "count": old[has_old]})
+        add = pd.DataFrame({order: seqs, "is_add": True, key: name, "count": counts})
+        yield pd.concat([retract, add], ignore_index=True)
+
+    ship_package(stream.sparkSession)
+    return stream.select(key, order).groupBy(key).applyInPandasWithState(
+        step, out_ddl, "count BIGINT", "append", GroupStateTimeout.NoTimeout)
