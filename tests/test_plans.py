@@ -7,10 +7,8 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from sensorkit.operators import aggregates as agg
-from sensorkit.operators import changelog, ordered
 from sensorkit.operators.routing import filter_key
 from sensorkit.plans import readings_jobs, text_jobs
 from sensorkit.sources.tables import read_table
