@@ -14,7 +14,8 @@ from sensorkit.functions.common import col_of
 
 # Java's String.split drops trailing empty strings. \z anchors at the very end
 # of the text; '$' would also match before a final '\r' or '\n'.
-_TRAILING = "(?:{sep})+\\z"
+def _trailing(separator: str) -> str:
+    return "(?:" + separator + ")+\\z"
 
 INT32 = 4294967296  # 2**32
 INT31 = 2147483648  # 2**31
@@ -28,7 +29,7 @@ def jvm_split(text, separator: str = " ") -> Column:
     ``separator`` is a Java regular expression, as in the JVM call.
     """
     s = col_of(text)
-    stripped = F.regexp_replace(s, _TRAILING.format(sep=separator), "")
+    stripped = F.regexp_replace(s, _trailing(separator), "")
     parts = F.split(stripped, separator, -1)
     return (F.when(s.isNull(), F.lit(None))
             .when((s != "") & (stripped == ""), F.array().cast("array<string>"))

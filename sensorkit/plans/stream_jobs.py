@@ -25,9 +25,16 @@ def _read_back(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def run_append(spark: SparkSession, df: DataFrame, name: str, trigger: dict | None = None):
+    """Run a stream into a Parquet sink until the input is consumed.
+
+    Also records how many rows the watermark dropped as late, as a one-row
+    table beside the output (``<output>-metrics``).
+    """
     out, ckpt = work_path(spark, name), work_path(spark, f"{name}-checkpoint")
     q = S.start_append(df, out, ckpt, trigger)
     q.awaitTermination()
+    spark.createDataFrame([(S.dropped_by_watermark(q),)], "rows_dropped_by_watermark BIGINT") \
+        .write.mode("overwrite").parquet(f"{out}-metrics")
     return _read_back(spark, out, df.schema), q
 
 

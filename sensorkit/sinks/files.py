@@ -48,13 +48,18 @@ _SAFE = {
 }
 
 
+def declared_schema(spark: SparkSession, ddl: str) -> T.StructType:
+    """The schema of a DDL column list such as ``"field_1 STRING, field_3 DOUBLE"``."""
+    return spark.createDataFrame([], ddl).schema
+
+
 def check_insert_types(df: DataFrame, target_ddl: str) -> list[tuple[str, str]]:
     """Match result columns to a declared target by position and reject lossy types.
 
     Returns ``(source column, target column)`` pairs; raises ``TypeError`` when
     a column would lose digits or the column counts differ.
     """
-    target = T._parse_datatype_string(target_ddl)
+    target = declared_schema(df.sparkSession, target_ddl)
     if len(target.fields) != len(df.schema.fields):
         raise TypeError(f"result has {len(df.schema.fields)} columns, target has {len(target.fields)}")
     pairs = []
@@ -73,7 +78,7 @@ def insert_into_csv(df: DataFrame, path: str, target_ddl: str) -> None:
     is written, so a rejected insert leaves the table as it was.
     """
     pairs = check_insert_types(df, target_ddl)
-    target = T._parse_datatype_string(target_ddl)
+    target = declared_schema(df.sparkSession, target_ddl)
     renamed = df.select(*[F.col(s).cast(f.dataType).alias(d)
                           for (s, d), f in zip(pairs, target.fields)])
     write_csv_lines(renamed, path)
