@@ -173,3 +173,19 @@ def count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
     result, _ = run_append(spark, changelog(_stream_readings(spark, folder), KEY, ORDER),
                            "count_changelog_stream")
     return result
+
+
+def latest_value_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The most recently arrived value per sensor, kept current in update mode."""
+    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    latest = readings.groupBy(KEY).agg(F.max(F.struct(F.col(ORDER).alias("o"), F.col(VALUE).alias("v"))).alias("_l"))
+    latest = latest.select(KEY, F.col("_l.o").alias(ORDER), F.col("_l.v").alias(VALUE))
+    return _keyed_stream_result(spark, latest, [KEY], "latest_value_per_key_stream")
+
+
+def last_values_per_key_stream(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The last n arrived values per sensor on the stream, from capped keyed state."""
+    from sensorkit.streaming.stateful import last_values_stream
+    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    return _keyed_stream_result(spark, last_values_stream(readings, KEY, ORDER, VALUE, n), [KEY],
+                                "last_values_per_key_stream")

@@ -96,3 +96,15 @@ SELECT seq, true, field_1, CAST(n AS BIGINT) FROM k WHERE field_1 IS NOT NULL
 UNION ALL
 SELECT seq, true, field_1, CAST(0 AS BIGINT) FROM k WHERE field_1 IS NULL AND n = 1
 """
+
+LATEST_VALUE_PER_KEY_STREAM_SQL = """
+SELECT field_1, seq, field_3 FROM readings WHERE field_1 IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY field_1 ORDER BY seq DESC) = 1
+"""
+
+LAST_VALUES_PER_KEY_STREAM_SQL = f"""
+WITH {_ONCE},
+t AS (SELECT * FROM once WHERE field_1 IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY field_1 ORDER BY seq DESC) <= 5)
+SELECT field_1, list(field_3 ORDER BY seq) AS last_values FROM t GROUP BY field_1
+"""

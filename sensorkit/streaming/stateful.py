@@ -199,3 +199,35 @@ def count_changelog_stream(stream: DataFrame, key: str = "field_1", order: str =
     ship_package(stream.sparkSession)
     return stream.select(key, order).groupBy(key).applyInPandasWithState(
         step, out_ddl, "count BIGINT", "append", GroupStateTimeout.NoTimeout)
+
+
+def last_values_stream(stream: DataFrame, key: str = "field_1", order: str = "seq",
+                       value: str = "field_3", n: int = 5) -> DataFrame:
+    """The last ``n`` values per key on a stream, oldest first, from keyed state
+    that holds at most ``n`` (order, value) pairs. Emits the current list of
+    every key a micro-batch changed (update mode)."""
+    out_ddl = f"{key} STRING, last_values ARRAY<DOUBLE>"
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seqs, vals = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        for pdf in batches:
+            # pandas turns nulls into NaN; the flag keeps them apart
+            seqs += pdf[order].astype("int64").tolist()
+            vals += [None if missing else float(v) for v, missing in zip(pdf[value], pdf["_null"])]
+        newest = sorted(zip(seqs, vals), key=lambda p: p[0])[-n:]
+        state.update(([s for s, _ in newest], [v for _, v in newest]))
+        values = [v for _, v in newest]
+        null_at = [i for i, v in enumerate(values) if v is None]
+        nan_at = [i for i, v in enumerate(values) if v is not None and v != v]
+        plain = [0.0 if (v is None or v != v) else v for v in values]
+        yield pd.DataFrame({key: [k[0]], "last_values": [plain], "_null_at": [null_at], "_nan_at": [nan_at]})
+
+    ship_package(stream.sparkSession)
+    base = stream.select(key, order, value, F.col(value).isNull().alias("_null"))
+    out = base.groupBy(key).applyInPandasWithState(
+        step, f"{out_ddl}, _null_at ARRAY<INT>, _nan_at ARRAY<INT>",
+        "seqs ARRAY<BIGINT>, vals ARRAY<DOUBLE>", "update", GroupStateTimeout.NoTimeout)
+    # null and NaN elements travel as positions: pandas output cannot carry them in a list
+    restored = F.transform("last_values", lambda v, i: F.when(F.array_contains("_null_at", i), F.lit(None))
+                           .when(F.array_contains("_nan_at", i), F.lit(float("nan"))).otherwise(v))
+    return out.select(key, restored.alias("last_values"))
