@@ -176,8 +176,9 @@ def count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_value_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The most recently arrived value per sensor, kept current in update mode."""
-    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    """The most recently arrived value per sensor, kept current in update mode.
+    Redelivered copies cannot change a maximum, so no dedup state is kept."""
+    readings = stream_table(spark, folder, "readings").where(F.col(KEY).isNotNull())
     latest = readings.groupBy(KEY).agg(F.max(F.struct(F.col(ORDER).alias("o"), F.col(VALUE).alias("v"))).alias("_l"))
     latest = latest.select(KEY, F.col("_l.o").alias(ORDER), F.col("_l.v").alias(VALUE))
     return _keyed_stream_result(spark, latest, [KEY], "latest_value_per_key_stream")
