@@ -26,21 +26,46 @@ def merge_latest(target: DataFrame, latest: DataFrame, key: str = "field_1",
 
 
 class KeyedTable:
-    """A table of one row per key, updated by numbered batches."""
+    """A table of one row per key, updated by numbered batches.
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
+    Batches are written under ``<path>/batch_id=<n>`` (a replayed batch
+    overwrites itself). Every ``snapshot_every`` batches the current table is
+    appended under ``<path>-snapshots/batch_id=<n>``; a read takes the newest
+    snapshot and only the batches after it, so reading stays bounded while a
+    stream runs on. A replayed snapshot repeats identical rows, which the
+    read collapses.
+    """
+
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 100):
+        self.path = path.rstrip("/")
+        self.snapshots = self.path + "-snapshots"
         self.keys = list(keys)
+        self.snapshot_every = int(snapshot_every)
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch (at most one per key)."""
         (updates.withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
+        if self.snapshot_every > 0 and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            current = self.read(updates.sparkSession).withColumn("batch_id", F.lit(int(batch_id)))
+            current.write.mode("append").partitionBy("batch_id").parquet(self.snapshots)
+
+    def _latest_snapshot(self, spark: SparkSession):
+        try:
+            snaps = spark.read.parquet(self.snapshots)
+        except Exception:
+            return None, None
+        last = snaps.agg(F.max("batch_id").alias("s")).collect()[0]["s"]
+        return snaps, last
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each key's row from its latest batch."""
         log = spark.read.parquet(self.path)
+        snaps, last = self._latest_snapshot(spark)
+        if last is not None:
+            log = snaps.where(F.col("batch_id") == last).unionByName(
+                log.where(F.col("batch_id") > last))
         values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
         latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values]))
         return (log.groupBy(*self.keys).agg(latest.alias("_l"))

@@ -101,6 +101,17 @@ def test_keyed_table_replayed_batch(spark, tmp_folder):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == once == [("a", 5), ("b", 2)]
 
 
+def test_keyed_table_snapshots_bound_the_read(spark, tmp_folder):
+    table = KeyedTable(f"{tmp_folder}/snap", ["k"], snapshot_every=2)
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)], [("a", 5)]]
+    for i, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "k STRING, n BIGINT"), i)
+    table.upsert(spark.createDataFrame([("c", 3)], "k STRING, n BIGINT"), 2)
+    table.upsert(spark.createDataFrame([("b", 4)], "k STRING, n BIGINT"), 4)
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 4), ("c", 3)]
+    assert sorted(r.batch_id for r in spark.read.parquet(table.snapshots).select("batch_id").distinct().collect()) == [2, 4]
+
+
 def test_merge_latest_keeps_unmatched_and_takes_null(spark):
     target = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "field_1 STRING, field_3 DOUBLE")
     latest = spark.createDataFrame([("a", None), ("c", 3.0)], "field_1 STRING, field_3 DOUBLE")
