@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorkit.llm import decontaminate, near_copies, quality, secrets, tokens
+from sensorkit.llm import (decontaminate, near_copies, page_text, privacy, quality, secrets, sharding, tokens,
+                           toxicity)
 from sensorkit.sources.tables import read_table
 
 
@@ -37,3 +38,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the alignment's score."""
     return decontaminate.benchmark_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    found = privacy.personal_spans(read_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    counts = (F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
+              for k in privacy.KINDS[:-1])
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of junk and toxicity of every document, learnt from the labelled ones."""
+    labels = read_table(spark, folder, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return toxicity.toxicity(read_table(spark, folder, "documents"), labels)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document; equal texts share a shard where counts allow it."""
+    return sharding.balanced_shards(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return page_text.page_texts(read_table(spark, folder, "pages"))
