@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorkit.llm import (decontaminate, near_copies, page_text, privacy, quality, secrets, sharding, tokens,
-                           toxicity)
+from sensorkit.llm import (decontaminate, near_copies, page_text, privacy, quality, repeats, secrets, sharding,
+                           tokens, toxicity)
 from sensorkit.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return page_text.page_texts(read_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document that an earlier document has too, and a hash of the rest."""
+    kept = repeats.without_repeats(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
