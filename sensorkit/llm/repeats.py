@@ -11,8 +11,8 @@ Merging the levels shows which beginnings several documents share, and which of
 them have differing surroundings. The texts are then read again. Where the
 surroundings never differ they are matched as one piece, elsewhere window by
 window, and every byte of a piece that an earlier document has too is removed.
-What the first step passes on are two bitmaps of fixed size; their errors add
-work, never results. Matches go by 64-bit hashes of the bytes.
+What one reading passes on to the next are bitmaps of fixed size; their errors
+add work, never results. Matches go by 64-bit hashes of the bytes.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ SEED_BYTES = 16                            # length of the short strings
 SEEDS = MATCH_BYTES - SEED_BYTES + 1       # short strings in a window
 FILTER_BITS = 26                           # a bitmap has 2 ** 26 bits, 8 MB
 PIECE = 1 << 20                            # windows hashed at a time
+SHORT = np.uint64(0xFFFFFFFFFF000000)      # the part of a hash that is enough to fill a bitmap
+AROUND = np.uint64(0xFFFFFFFFFFFF0000)     # the part that tells surroundings apart
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,7 +87,7 @@ def _suffixes(docs: DataFrame) -> DataFrame:
     """``seed`` with the range of documents and of surroundings that have it."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(seed, around, np.full(len(seed), doc)) for doc, text in
+            found = [(seed & SHORT, around & AROUND, np.full(len(seed), doc)) for doc, text in
                      zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)
                      for _, _, seed, around, _, _ in pieces(text.as_py())]
             if found:
@@ -115,13 +117,16 @@ class SuffixLevels:
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents (``doc_id``, ``text`` as bytes)."""
+        if self.levels:  # the latest level is written once there is a batch to compare it with
+            size, table = self.levels.pop()
+            path = work_path(docs.sparkSession, f"suffixes-{size}")
+            table.sortWithinPartitions("seed").write.parquet(path)
+            self.levels.append((size, docs.sparkSession.read.parquet(path)))
         size, tables = 1, [_suffixes(docs)]
         while self.levels and self.levels[-1][0] == size:
             tables.append(self.levels.pop()[1])
             size *= 2
-        path = work_path(docs.sparkSession, f"suffixes-{size}")
-        self.merged(tables).sortWithinPartitions("seed").write.parquet(path)
-        self.levels.append((size, docs.sparkSession.read.parquet(path)))
+        self.levels.append((size, self.merged(tables)))
 
     def shared(self) -> DataFrame:
         """``seed, differs`` for seeds of several documents; ``differs`` if their surroundings do."""
@@ -129,9 +134,9 @@ class SuffixLevels:
                 .select("seed", (F.col("around_low") != F.col("around_high")).alias("differs")))
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
-    slot = f"shiftrightunsigned(seed, {64 - FILTER_BITS})"
-    pages = seeds.groupBy(F.expr(f"{slot} div 32768").alias("page")) \
+def _bitmap(hashes: DataFrame, column: str) -> np.ndarray:
+    slot = f"shiftrightunsigned({column}, {64 - FILTER_BITS})"
+    pages = hashes.groupBy(F.expr(f"{slot} div 32768").alias("page")) \
         .agg(F.bitmap_construct_agg(F.expr(f"{slot} % 32768")).alias("bits")).toArrow()
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for page, part in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
@@ -164,22 +169,46 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
     for k in range(batches):
         index.add(named.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k) if batches > 1 else named)
     shared = index.shared().checkpoint()
-    filters = spark.sparkContext.broadcast((_bitmap(shared.select("seed")), _bitmap(shared.where("differs").select("seed"))))
+    filters = spark.sparkContext.broadcast(
+        (_bitmap(shared.select("seed"), "seed"), _bitmap(shared.where("differs").select("seed"), "seed")))
 
-    def match(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """``key, start, n`` of what can be in several documents: whole runs, and windows where runs differ."""
         in_several, in_parts = filters.value
+        for offset, words, seed, around, start, count in pieces(text):
+            use = _holds(in_several, seed & SHORT)
+            split = use & _holds(in_parts, seed & SHORT)
+            whole = use & ~split
+            n = count[split]
+            each = np.repeat(start[split], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield (np.r_[around[whole], _mix(_window_hash(words, each))], offset + np.r_[start[whole], each],
+                   np.r_[count[whole], np.ones(len(each), np.int64)])
+
+    def count(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in found:
+            rows = [(key & SHORT, np.full(len(key), doc)) for doc, text in
+                    zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) for key, _, _ in keys(text.as_py())]
+            if rows:
+                key, doc = (np.concatenate(c) for c in zip(*rows, strict=True))
+                order = np.argsort(key, kind="stable")
+                key, doc = key[order], doc[order]
+                at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
+                if len(at):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(key[at].view(np.int64)), pa.array(np.minimum.reduceat(doc, at)),
+                         pa.array(np.maximum.reduceat(doc, at))], ["key", "low", "high"])
+
+    several = (named.mapInArrow(count, "key bigint, low bigint, high bigint").groupBy("key")
+               .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
+    repeats = spark.sparkContext.broadcast(_bitmap(several.select("key"), "key"))
+
+    def match(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
             rows = []
             for doc, row, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
-                for offset, words, seed, around, start, count in pieces(text.as_py()):
-                    use = _holds(in_several, seed)
-                    split = use & _holds(in_parts, seed)
-                    whole = use & ~split
-                    n = count[split]
-                    each = np.repeat(start[split], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    key = np.r_[around[whole], _window_hash(words, each)]
-                    rows.append((key.view(np.int64), np.full(len(key), doc), np.full(len(key), row),
-                                 offset + np.r_[start[whole], each], np.r_[count[whole], np.ones(len(each), np.int64)]))
+                for key, start, n in keys(text.as_py()):
+                    use = _holds(repeats.value, key)
+                    rows.append((key[use].view(np.int64), np.full(use.sum(), doc), np.full(use.sum(), row), start[use], n[use]))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)],
                                                  ["key", "doc_id", "row", "start", "n"])
