@@ -34,6 +34,7 @@ SHINGLE_WORDS, MAX_BITS, HASH_SEED = 3, 3, 42
 NODE_ROWS = 4096  # members of an upper node before it is divided
 FAN = 16          # members of a lower node
 CHUNK = 1 << 16   # shingles, or pairs of nodes, in memory at once
+PAIRS = 1 << 19   # close pairs held before they are thinned out to what connects the same members
 ALL_BITS = np.uint64(0xFFFFFFFFFFFFFFFF)
 LOWER_CASE = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -74,8 +75,21 @@ def gray_rank(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def thinned(n: int, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer than ``n`` pairs that connect what the pairs ``i, j`` of numbers below ``n`` connect."""
+    root = np.arange(n)
+    while True:
+        before, low = root.copy(), np.minimum(root[i], root[j])
+        for ends in (i, j, before[i], before[j]):
+            np.minimum.at(root, ends, low)
+        root = root[root]
+        if (root == before).all():
+            moved = np.flatnonzero(root != np.arange(n))
+            return moved, root[moved]
+
+
 def close_pairs(node: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions ``i, j`` of all members of one node within ``max_bits`` of each other."""
+    """Positions ``i, j`` that connect all members of a node within ``max_bits`` of each other."""
     order = np.lexsort((gray_rank(bits), node))
     node, value, mask = node[order], bits[order], np.full(len(bits), ALL_BITS)
     levels = []  # from the members up: value, mask, first child, number of children
@@ -99,6 +113,8 @@ def close_pairs(node: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.n
         i, j = i[near], j[near]
         if level == 0:
             found.append((i[i < j], j[i < j]))
+            if sum(len(a) for a, _ in found) > PAIRS + len(bits):
+                found[:] = [thinned(len(bits), *(np.concatenate(x) for x in zip(*found, strict=True)))]
             return
         for k in range(0, len(i), CHUNK // FAN):
             a, b = i[k:k + CHUNK // FAN], j[k:k + CHUNK // FAN]
@@ -119,15 +135,8 @@ def close_pairs(node: np.ndarray, bits: np.ndarray, max_bits: int) -> tuple[np.n
 def star_links(bits: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """At most one link for each value of ``bits`` that connect what the pairs ``i, j`` connect."""
     values, at = np.unique(bits, return_inverse=True)
-    i, j, root = at[i], at[j], np.arange(len(values))
-    while True:
-        before, low = root.copy(), np.minimum(root[i], root[j])
-        for ends in (i, j, before[i], before[j]):
-            np.minimum.at(root, ends, low)
-        root = root[root]
-        if (root == before).all():
-            moved = np.flatnonzero(root != np.arange(len(root)))
-            return values[moved], values[root[moved]]
+    moved, root = thinned(len(values), at[i], at[j])
+    return values[moved], values[root]
 
 
 def _parts(free: list[int], n: int) -> list[int]:
