@@ -65,21 +65,29 @@ def high_readings_table(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def resumable_key_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Running count per sensor in update mode into an idempotent keyed table."""
+def resumable_key_counts(spark: SparkSession, folder: str, base: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Running count per sensor in update mode into an idempotent keyed table.
+
+    ``base`` holds the table and its checkpoint; a run with the base of an
+    earlier one goes on where that ended.
+    """
+    base = base or work_path(spark, "resumable_key_counts")
     readings = S.unique_by_arrival(stream_table(spark, folder, "readings"), ORDER)
     readings = readings.where(F.col(KEY).isNotNull())
-    table = KeyedTable(work_path(spark, "resumable_key_counts"), [KEY])
-    q = S.start_keyed_counts(readings, KEY, table, work_path(spark, "resumable_key_counts-checkpoint"))
+    table = KeyedTable(f"{base}/table", [KEY], schema=f"{KEY} STRING, count BIGINT")
+    q = S.start_keyed_counts(readings, KEY, table, f"{base}/checkpoint", trigger)
     q.awaitTermination()
     return table.read(spark)
 
 
-def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts of non-empty tokens over a stream of text lines."""
+def streaming_word_count(spark: SparkSession, folder: str, base: str | None = None,
+                         trigger: dict | None = None) -> DataFrame:
+    """Running counts of non-empty tokens over a stream of text lines; resumes from ``base``."""
+    base = base or work_path(spark, "streaming_word_count")
     words = S.stream_words(stream_table(spark, folder, "text_lines"))
-    table = KeyedTable(work_path(spark, "streaming_word_count"), ["word"])
-    q = S.start_keyed_counts(words, "word", table, work_path(spark, "streaming_word_count-checkpoint"))
+    table = KeyedTable(f"{base}/table", ["word"], schema="word STRING, count BIGINT")
+    q = S.start_keyed_counts(words, "word", table, f"{base}/checkpoint", trigger)
     q.awaitTermination()
     return table.read(spark)
 

@@ -11,6 +11,7 @@ latest batch. A replayed micro-batch therefore leaves the table unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,14 +34,16 @@ class KeyedTable:
     appended under ``<path>-snapshots/batch_id=<n>``; a read takes the newest
     snapshot and only the batches after it, so reading stays bounded while a
     stream runs on. A replayed snapshot repeats identical rows, which the
-    read collapses.
+    read collapses. With a ``schema`` (DDL of keys and values) a table that no
+    row was written to yet reads as empty.
     """
 
-    def __init__(self, path: str, keys: list[str], snapshot_every: int = 100):
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 100, schema: str | None = None):
         self.path = path.rstrip("/")
         self.snapshots = self.path + "-snapshots"
         self.keys = list(keys)
         self.snapshot_every = int(snapshot_every)
+        self.schema = schema
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch (at most one per key)."""
@@ -61,7 +64,12 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Each key's row from its latest batch."""
-        log = spark.read.parquet(self.path)
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException as error:
+            if self.schema and error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return spark.createDataFrame([], self.schema)
+            raise
         snaps, last = self._latest_snapshot(spark)
         if last is not None:
             log = snaps.where(F.col("batch_id") == last).unionByName(

@@ -38,14 +38,16 @@ def kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str,
     return reader.load()
 
 
-def unique_records(records: DataFrame, horizon: str = "1 hour") -> DataFrame:
+def unique_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
     """One row per (topic, partition, offset).
 
     A consumer restart can deliver a record again, identical in every column.
-    On a stream the dedup state is bounded by a watermark on the producer
-    time: copies arriving within ``horizon`` of the newest record are dropped.
+    By default every record's position is remembered, which is exact on a
+    stream however its files are split and ordered. If the source keeps the
+    order of producer times, ``horizon`` bounds that state: copies within it of
+    the newest record are dropped, and records that are later still are lost.
     """
-    if records.isStreaming:
+    if records.isStreaming and horizon:
         return (records.withWatermark("timestamp", horizon)
                 .dropDuplicatesWithinWatermark(RECORD_ID))
     return records.dropDuplicates(RECORD_ID)
@@ -65,7 +67,9 @@ def decode_readings(records: DataFrame, topic: str | None = "sensor-readings",
 
     Null and empty payloads, JSON and fractional times are malformed. ``fail``
     stops at the first one, naming partition and offset; ``quarantine``
-    appends them to ``quarantine_path`` and leaves them out.
+    appends them to ``quarantine_path`` and leaves them out. A stream can't write
+    aside while it is read: with a path it is refused, and its jobs quarantine
+    each micro-batch instead.
     """
     texts = message_strings(records, topic)
     parsed = with_parsed_reading(texts, "value")
@@ -73,7 +77,9 @@ def decode_readings(records: DataFrame, topic: str | None = "sensor-readings",
     if mode == "fail":
         valid = fail_on_reason(parsed, where)
     elif mode == "quarantine":
-        if quarantine_path and not texts.isStreaming:
+        if quarantine_path and texts.isStreaming:
+            raise ValueError("a stream quarantines in its micro-batches, not by quarantine_path")
+        if quarantine_path:
             (parsed.where(F.col("reason").isNotNull())
              .select(*where, "value", "reason").write.mode("append").parquet(quarantine_path))
         valid = parsed.where(F.col("reason").isNull())

@@ -19,13 +19,21 @@ READINGS = "seq BIGINT, field_1 STRING, field_2 BIGINT, field_3 DOUBLE"
 
 # made-up sample: ten readings of six sensors, in arrival order
 SAMPLE = [
-    (1, "test_1", 11, 143.4), (2, "test_2", 13, 123.4), (3, "test_4", 11, 532.4),
-    (4, "test_1", 14, 61.12), (5, "test_5", 15, 231.54), (6, "test_1", 16, 102.66),
-    (7, "test_2", 17, 313.76), (8, "test_1", 11, 91.87), (9, "test_15", 180, 123.9),
-    (10, "test_3", 12, 141.01),
+    (1, "oven_1", 31, 150.5), (2, "oven_2", 33, 120.5), (3, "oven_4", 31, 480.0),
+    (4, "oven_1", 34, 60.0), (5, "oven_5", 35, 210.5), (6, "oven_1", 36, 101.5),
+    (7, "oven_2", 37, 300.5), (8, "oven_1", 31, 90.0), (9, "oven_15", 200, 125.0),
+    (10, "oven_3", 32, 140.0),
 ]
 
 
+def java_hash(text):
+    """``String.hashCode`` of an ASCII text."""
+    h = 0
+    for c in text:
+        h = (31 * h + ord(c)) % 2**32
+    return h
+
+
 @pytest.fixture()
 def sample(spark):
     return spark.createDataFrame(SAMPLE, READINGS)
@@ -40,7 +48,7 @@ def test_routes_and_filters(sample):
     assert [tags[i][0][0] for i in range(1, 11)] == ["high", "high", "high", "low", "high",
                                                      "high", "high", "low", "high", "high"]
     assert filter_threshold(sample).count() == 8
-    assert sorted(r.seq for r in filter_key(sample, "test_1").collect()) == [1, 4, 6, 8]
+    assert sorted(r.seq for r in filter_key(sample, "oven_1").collect()) == [1, 4, 6, 8]
     routed = route_by_threshold(sample)
     assert sorted(r.seq for r in select_routes(routed, ["all", "low"]).collect()) == [4, 8]
 
@@ -49,42 +57,42 @@ def test_rolling_min_and_reduce(sample):
     mins = _by_seq(ordered.rolling_min_record(sample), "min_seq")
     assert [mins[i][0] for i in range(1, 11)] == [1, 2, 3, 4, 5, 4, 2, 4, 9, 10]
     red = _by_seq(ordered.rolling_reduce_max_min(sample), "max_field_2", "min_field_3")
-    assert red[6] == (16, 61.12) and red[8] == (16, 61.12) and red[7] == (17, 123.4)
+    assert red[6] == (36, 60.0) and red[8] == (36, 60.0) and red[7] == (37, 120.5)
 
 
 def test_jump_alerts_initial_and_skip_first(sample):
     alerts = _by_seq(ordered.jump_alerts(sample, initial=0.0), "previous")
     assert sorted(alerts) == list(range(1, 11))
-    assert alerts[4] == (143.4,) and alerts[8] == (102.66,)
+    assert alerts[4] == (150.5,) and alerts[8] == (101.5,)
     skip = ordered.jump_alerts(sample, initial=None)
     assert sorted(r.seq for r in skip.collect()) == [4, 6, 7, 8]
 
 
 def test_moving_stats(sample):
     got = _by_seq(ordered.moving_stats(sample), "cnt", "mean")
-    assert got[4][0] == 3 and math.isclose(got[4][1], 98.796667, rel_tol=1e-6)
-    assert got[6][0] == 3 and math.isclose(got[6][1], 85.216667, rel_tol=1e-6)
-    for seq, (cnt, mean) in {8: (2, 117.635), 7: (2, 218.58), 1: (1, 143.4)}.items():
+    assert got[4][0] == 3 and math.isclose(got[4][1], 100.166667, rel_tol=1e-6)
+    assert got[6][0] == 3 and math.isclose(got[6][1], 83.833333, rel_tol=1e-6)
+    for seq, (cnt, mean) in {8: (2, 120.25), 7: (2, 210.5), 1: (1, 150.5)}.items():
         assert got[seq][0] == cnt and math.isclose(got[seq][1], mean, rel_tol=1e-12)
 
 
 def test_final_results_per_key(sample):
     counts = {r.field_1: r["count"] for r in agg.group_count(sample).collect()}
-    assert counts == {"test_1": 4, "test_2": 2, "test_3": 1, "test_4": 1, "test_5": 1, "test_15": 1}
+    assert counts == {"oven_1": 4, "oven_2": 2, "oven_3": 1, "oven_4": 1, "oven_5": 1, "oven_15": 1}
     means = {r.field_1: r.mean for r in agg.keyed_mean(sample).collect()}
-    assert math.isclose(means["test_1"], 99.7625) and math.isclose(means["test_2"], 218.58)
+    assert math.isclose(means["oven_1"], 100.5) and math.isclose(means["oven_2"], 210.5)
     windows = {r.field_1: r.window_end for r in agg.window_stats(sample, 10).collect()}
-    assert windows["test_15"] == 190 and windows["test_1"] == 20
+    assert windows["oven_15"] == 210 and windows["oven_1"] == 40
     latest = {r.field_1: r.field_3 for r in agg.latest_per_key(sample, ["field_1"]).collect()}
-    assert latest["test_1"] == 91.87 and latest["test_2"] == 313.76
+    assert latest["oven_1"] == 90.0 and latest["oven_2"] == 300.5
     top = agg.top_n_per_key(sample, n=2)
     assert top.count() == 8 and agg.top_n_per_key(sample, n=2, pad=True).count() == 12
     hashes = {r.field_1: r.h for r in sample.select("field_1", scaled_key_hash("field_1").alias("h"))
               .distinct().collect()}
-    assert hashes == {"test_1": 1299922828, "test_2": 1299922851, "test_3": 1299922874,
-                      "test_4": 1299922897, "test_5": 1299922920, "test_15": 1643203223}
+    assert {k: h % 2**32 for k, h in hashes.items()} == {
+        k: (23 * java_hash(k) - 10000) % 2**32 for k in {r[1] for r in SAMPLE}}
     timers = {(r.field_1, r.fire_time) for r in agg.distinct_timers(sample).collect()}
-    assert {t for k, t in timers if k == "test_1"} == {21, 24, 26}
+    assert {t for k, t in timers if k == "oven_1"} == {41, 44, 46}
     assert len(timers) == 9
 
 

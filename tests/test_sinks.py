@@ -146,10 +146,10 @@ def test_csv_reading_table_from_files(spark, tmp_folder):
     os.makedirs(folder)
     # made-up readings file, one malformed line
     with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
-        f.write("test_1,11,143.4\ntest_2,x,1.0\ntest_1,14,61.12\n")
+        f.write("oven_1,31,150.5\noven_2,x,1.0\noven_1,34,60.0\n")
     table = csv_reading_table(spark, folder, name="file_readings", mode="quarantine")
     rows = sorted((r.line_no, r.field_1, r.field_2, r.field_3) for r in table.collect())
-    assert rows == [(1, "test_1", 11, 143.4), (3, "test_1", 14, 61.12)]
+    assert rows == [(1, "oven_1", 31, 150.5), (3, "oven_1", 34, 60.0)]
     assert spark.sql("SELECT count(*) AS n FROM file_readings").collect()[0].n == 2
     with pytest.raises(PySparkException, match="line_no=2"):
         csv_reading_table(spark, folder, mode="fail").collect()
@@ -161,10 +161,10 @@ def test_csv_reading_table_as_stream(spark, tmp_folder):
     os.makedirs(folder)
     # made-up readings file, one malformed line
     with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
-        f.write("test_1,11,143.4\ntest_2,x,1.0\ntest_1,14,61.12\n")
+        f.write("oven_1,31,150.5\noven_2,x,1.0\noven_1,34,60.0\n")
     stream = csv_reading_table(spark, folder, mode="quarantine", streaming=True)
     q = (stream.writeStream.format("memory").queryName("csv_stream_rows")
          .option("checkpointLocation", f"{tmp_folder}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
     rows = sorted((r.field_1, r.field_2, r.field_3) for r in spark.table("csv_stream_rows").collect())
-    assert rows == [("test_1", 11, 143.4), ("test_1", 14, 61.12)]
+    assert rows == [("oven_1", 31, 150.5), ("oven_1", 34, 60.0)]

@@ -94,3 +94,37 @@ def test_jump_alerts_resume_from_checkpoint(spark, odd_dir, tmp_folder, first):
     expected = duck(odd_dir).execute(RESUMABLE_JUMP_ALERTS_SQL).fetchall()
     problem = diff_rows(rows_of(result), [tuple(r) for r in expected])
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_message_log_jobs_keep_every_record_and_resume(spark, small_dir, tmp_folder, order, monkeypatch):
+    """One file per partition and micro-batch, so that producer times jump back, in two runs."""
+    from sensorkit.plans import kafka_jobs
+    from sensorkit.plans.kafka_sql import KAFKA_MESSAGE_STRINGS_SQL, KAFKA_READING_DECODE_SQL
+    monkeypatch.setattr(kafka_jobs, "FILES_PER_BATCH", 1)
+    table = pq.read_table(os.path.join(small_dir, "kafka_messages.parquet"))
+    numbers = sorted(set(table["partition"].to_pylist()))[::order]
+    log = f"{tmp_folder}/kafka_messages.parquet"
+    os.makedirs(log)
+    for run in (numbers[:2], numbers[2:]):
+        for n in run:
+            part = table.filter([p == n for p in table["partition"].to_pylist()])
+            pq.write_table(part, f"{log}/part-{numbers.index(n)}.parquet")
+        texts = kafka_jobs.kafka_message_strings(spark, tmp_folder, base=f"{tmp_folder}/texts")
+        readings = kafka_jobs.kafka_reading_decode(spark, tmp_folder, base=f"{tmp_folder}/readings")
+    for result, sql in ((texts, KAFKA_MESSAGE_STRINGS_SQL), (readings, KAFKA_READING_DECODE_SQL)):
+        problem = diff_rows(rows_of(result), [tuple(r) for r in duck(small_dir).execute(sql).fetchall()])
+        assert problem is None, problem
+
+
+def test_merge_resumes_on_its_table(spark, tmp_folder):
+    from sensorkit.plans.kafka_jobs import merge_log_into_table
+    from sensorkit.sources.tables import KAFKA_DDL, stream_parquet
+    table = KeyedTable(f"{tmp_folder}/target", ["field_1"], schema="field_1 STRING, field_3 DOUBLE")
+    assert table.read(spark).collect() == []
+    for offset, value in enumerate(["1.0", "2.0", "3.0"]):  # made-up records
+        spark.sql(f"SELECT CAST('k' AS BINARY) key, CAST('k,1,{value}' AS BINARY) value, 'sensor-readings' topic, 0 partition, "
+                  f"CAST({offset} AS BIGINT) offset, TIMESTAMP'2026-03-02' - make_dt_interval({offset}) timestamp, 0 timestampType"
+                  ).write.mode("append").parquet(f"{tmp_folder}/log")
+        merge_log_into_table(spark, stream_parquet(spark, f"{tmp_folder}/log", KAFKA_DDL), table).awaitTermination()
+        assert [tuple(r) for r in table.read(spark).collect()] == [("k", float(value))]
