@@ -150,22 +150,22 @@ def _common_start(a: str, b: str) -> int:
     return n
 
 
-def main_texts(paths: list[str], pages: list[str]) -> list[str]:
-    """Main text of pages of one host that are sorted by path."""
-    blocks = [text_blocks(p) for p in pages]
-    codes = [np.array([xxhash.xxh64_intdigest(t) for _, t in b], np.uint64) for b in blocks]
-    texts = []
-    for k, own in enumerate(blocks):
-        near = [j for j in (k - 1, k + 1) if 0 <= j < len(pages)]
-        keep = np.ones(len(own), bool)
-        if near:
-            nearest = max(near, key=lambda j: _common_start(paths[k], paths[j]))
-            keep = ~shared_blocks(codes[k], codes[nearest])
-        marked = np.array([article for article, _ in own], bool)
-        # a page that marks its article holds no main text beside it
-        keep = marked if marked.any() else keep
-        texts.append("\n\n".join(t for (_, t), stays in zip(own, keep, strict=True) if stays))
-    return texts
+def unshared_blocks(paths: list[str], codes: list[np.ndarray]) -> list[np.ndarray]:
+    """Which blocks of each page the page of the nearest path lacks; pages are sorted by path."""
+    kept = []
+    for k, own in enumerate(codes):
+        near = [j for j in (k - 1, k + 1) if 0 <= j < len(codes)]
+        nearest = max(near, key=lambda j: _common_start(paths[k], paths[j]), default=None)
+        kept.append(np.ones(len(own), bool) if nearest is None else ~shared_blocks(own, codes[nearest]))
+    return kept
+
+
+def main_text(html: str, unshared: list[bool]) -> str:
+    """A page's main text, given which of its blocks its neighbour lacks."""
+    blocks = text_blocks(html)
+    # a page that marks its article holds no main text beside it
+    marked = [article for article, _ in blocks]
+    return "\n\n".join(t for (_, t), stays in zip(blocks, marked if any(marked) else unshared, strict=True) if stays)
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -180,8 +180,15 @@ def page_texts(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     rows = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "html")
     address = F.regexp_replace(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://", "")
+
+    @F.arrow_udf("array<bigint>")
+    def block_codes(column: pa.Array) -> pa.Array:
+        return pa.array([np.array([xxhash.xxh64_intdigest(t) for _, t in text_blocks(h.as_py() or "")], np.uint64)
+                         .view(np.int64) for h in column], pa.list_(pa.int64()))
+
     places = rows.select("row", "page_id", F.lower(F.substring_index(address, "/", 1)).alias("host"),
-                         F.regexp_replace(address, "^[^/]*/?|[?#].*$", "").alias("path"))
+                         F.regexp_replace(address, "^[^/]*/?|[?#].*$", "").alias("path"),
+                         block_codes("html").alias("codes")).checkpoint()
     order = ["path", "page_id", "row"]
     # pages of a large host are numbered in ranges, so that no task sorts a whole host
     ranged = places.repartitionByRange("host", *order).withColumn("range", F.spark_partition_id()).checkpoint()
@@ -194,15 +201,18 @@ def page_texts(pages: DataFrame) -> DataFrame:
     # the last group takes the rest, so that no page of a larger host is alone
     last = F.greatest(F.lit(0), F.floor(F.col("total") / NEIGHBOURS) - 1)
     grouped = (ranged.withColumn("within", within).join(starts, ["host", "range"])
-               .select("row", "host", "path", place.alias("place"),
+               .select("row", "host", "path", "codes", place.alias("place"),
                        F.least(F.floor(place / NEIGHBOURS), last).alias("group")))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
-        texts = main_texts(table["path"].to_pylist(), [h or "" for h in table["html"].to_pylist()])
-        return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string()),
-                         "n_chars": pa.array(map(len, texts), pa.int64())})
+        kept = unshared_blocks(table["path"].to_pylist(), [c.values.to_numpy() for c in table["codes"]])
+        return pa.table({"row": table["row"], "unshared": pa.array(kept, pa.list_(pa.bool_()))})
+
+    @F.arrow_udf("string")
+    def text_of(column: pa.Array, unshared: pa.Array) -> pa.Array:
+        return pa.array([main_text(h.as_py() or "", u) for h, u in zip(column, unshared.to_pylist(), strict=True)], pa.string())
 
-    kind = dict(pages.dtypes)["page_id"]
-    return (rows.select("row", "page_id", "url", "html").join(grouped, "row").groupBy("host", "group")
-            .applyInArrow(compare, f"page_id {kind}, url string, text string, n_chars bigint"))
+    compared = grouped.groupBy("host", "group").applyInArrow(compare, "row bigint, unshared array<boolean>")
+    return (rows.join(compared, "row").select("page_id", "url", text_of("html", "unshared").alias("text"))
+            .select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")))
