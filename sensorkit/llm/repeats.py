@@ -1,23 +1,32 @@
 """Long passages that repeat across documents, by a logarithmic family of suffix tables.
 
 Any two equal windows of MATCH_BYTES bytes hold the same smallest short string,
-by hash. So it is enough to index the suffixes that begin there: a batch of
-documents gives a sorted table with a row for each such beginning, its
-surroundings and the documents that have it. Tables of a new batch are merged
-with an existing level of the same size, and the result with the next, so that
-a corpus that grows batch by batch is rewritten a logarithmic number of times.
-
-Merging the levels shows which beginnings several documents share, and which of
-them have differing surroundings. The texts are then read again. Where the
-surroundings never differ they are matched as one piece, elsewhere window by
-window, and every byte of a piece that an earlier document has too is removed.
-What one reading passes on to the next are bitmaps of fixed size; their errors
-add work, never results. Matches go by 64-bit hashes of the bytes.
+by hash. So it is enough to index the suffixes that begin there. A batch of
+documents gives a table of these beginnings, sorted and packed by hash range.
+Tables of a new batch are merged with an existing level of the same size, and
+the result with the next, so that a corpus that grows batch by batch is
+rewritten a logarithmic number of times.
+
+Merging the levels shows which beginnings several documents share. The texts
+are then read again, and each question below is answered for all documents at
+once by comparing packed hashes, range by range:
+
+1. A *run* is the windows around one beginning. Which document is the first to
+   have it? In all others it is removed whole.
+2. Where runs around one beginning differ, they may still share some windows.
+   Which document is the first to have each window?
+
+An answer comes back as a bitmap of fixed size that holds every first
+document. A document that it does not hold is certainly a later one. The few
+later ones that it holds by chance are listed exactly and joined to the texts.
+Fuller bitmaps add work and longer lists, never errors. Matches go by hashes of
+at least 61 bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,26 +36,53 @@ from pyspark.sql import functions as F
 from sensorkit.session import ensure_checkpoint_dir, ship_package, work_path
 
 MATCH_BYTES = 50
-SEED_BYTES = 16                            # length of the short strings
+SEED_BYTES = 24                            # length of the short strings, a multiple of 8
 SEEDS = MATCH_BYTES - SEED_BYTES + 1       # short strings in a window
-FILTER_BITS = 26                           # a bitmap has 2 ** 26 bits, 8 MB
-PIECE = 1 << 20                            # windows hashed at a time
-SHORT = np.uint64(0xFFFFFFFFFF000000)      # the part of a hash that is enough to fill a bitmap
-AROUND = np.uint64(0xFFFFFFFFFFFF0000)     # the part that tells surroundings apart
+RANGE_BITS = 13                            # hashes are compared in 2 ** 13 ranges
+PAGE_BITS = 15                             # bits that each range has in a bitmap, as a power of two
+PIECE = 1 << 16                            # windows hashed at a time
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PACKED = "range int, data binary"
+
+
+def _u(n: int) -> np.uint64:
+    return np.uint64(n)
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
     h = h * MIX
-    return h ^ (h >> np.uint64(29))
+    h ^= h >> _u(29)
+    return h
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """True where a row of sorted columns differs from the row before it."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return new
 
 
-def _words(text: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one number."""
-    v = text.astype(np.uint64)
-    for shift in (1, 2, 4):
-        v = v[:-shift] | (v[shift:] << np.uint64(8 * shift))
-    return v
+class Runs(NamedTuple):
+    """Windows that share their smallest short string, of one stretch of joined texts."""
+
+    words: np.ndarray   # the eight bytes from each position on
+    offset: int         # of the stretch
+    seed: np.ndarray    # hash of the short string
+    around: np.ndarray  # hash of all bytes of the run
+    start: np.ndarray   # first window, within the stretch
+    count: np.ndarray   # windows
+    row: np.ndarray     # number of the text
+
+    def where(self, use: np.ndarray) -> Runs:
+        return Runs(self.words, self.offset, *(c[use] for c in self[2:]))
+
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``hash, start, row`` of every single window."""
+        n = self.count
+        at = np.repeat(self.start - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return _mix(_window_hash(self.words, at)), at + self.offset, np.repeat(self.row, n)
 
 
 def _window_hash(words: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -56,97 +92,197 @@ def _window_hash(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return h
 
 
-def runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``seed, start, count``: runs of windows that share their smallest short string."""
-    h = _mix(_mix(words[:-8] ^ MIX) ^ words[8:])
-    least, width = h, 1
-    while 2 * width <= SEEDS:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    rest = SEEDS - width
-    least = np.minimum(least[:len(least) - rest], least[rest:])
-    start = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    count = np.diff(np.r_[start, len(least)])
-    if count.max() > MATCH_BYTES:  # a repeated short string; two windows must cover a piece
-        parts = -(-count // MATCH_BYTES)
-        k = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start, count = np.repeat(start, parts) + k * MATCH_BYTES, np.minimum(MATCH_BYTES, np.repeat(count, parts) - k * MATCH_BYTES)
-    return _mix(least[start] ^ MIX), start, count
-
-
-def pieces(text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """``offset, words, seed, surroundings, start, count`` for each stretch of a text."""
-    raw = np.frombuffer(text, np.uint8)
+def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a binary column, and where each value begins and the last one ends."""
+    column = column.cast(pa.large_binary())
+    cuts = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    raw = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return raw[cuts[0]:cuts[-1]], cuts - cuts[0]
+
+
+def runs(raw: np.ndarray, cuts: np.ndarray) -> Iterator[Runs]:
+    """The runs of joined texts, stretch by stretch; none crosses the end of a text."""
+    ends = cuts[1:]
     for offset in range(0, len(raw) - MATCH_BYTES + 1, PIECE):
-        words = _words(raw[offset:offset + PIECE + MATCH_BYTES - 1])
-        seed, start, count = runs(words)
+        words = raw[offset:offset + PIECE + MATCH_BYTES - 1].astype(np.uint64)
+        for shift in (1, 2, 4):
+            words = words[:-shift] | (words[shift:] << _u(8 * shift))
+        n = len(words) - SEED_BYTES + 8
+        least, width = np.full(n, MIX), 1
+        for k in range(0, SEED_BYTES, 8):
+            least = _mix(least ^ words[k:k + n])
+        while 2 * width <= SEEDS:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        rest = SEEDS - width
+        least = np.minimum(least[:len(least) - rest], least[rest:])
+        near = ends[np.searchsorted(ends, offset, "right"):np.searchsorted(ends, offset + PIECE + MATCH_BYTES, "right")] - offset
+        new = _changes(least)
+        for cut in (near, near - MATCH_BYTES + 1):
+            new[cut[(cut > 0) & (cut < len(new))]] = True
+        start = np.flatnonzero(new)
+        count = np.diff(np.r_[start, len(least)])
+        if count.max() > MATCH_BYTES:  # a repeated short string; two windows must cover a run
+            parts = -(-count // MATCH_BYTES)
+            k = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * MATCH_BYTES
+            start, count = np.repeat(start, parts) + k, np.minimum(MATCH_BYTES, np.repeat(count, parts) - k)
+        row = np.searchsorted(ends, start + offset, "right")
+        inside = start + offset + MATCH_BYTES <= ends[row]
+        start, count, row = start[inside], count[inside], row[inside]
         around = _mix(_window_hash(words, start) ^ _mix(_window_hash(words, start + count - 1) + count.astype(np.uint64)))
-        yield offset, words, seed, around, start, count
+        yield Runs(words, offset, _mix(least[start] ^ MIX), around, start, count, row)
+
+
+def packed(widths: tuple[int, ...], *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each range of the first column, which is sorted; ``widths`` are the bytes to keep of each column."""
+    first = columns[0]
+    low = (first << _u(RANGE_BITS)) >> _u(64 - 8 * widths[0])
+    planes = np.concatenate([np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8)[:, :w].T
+                             for c, w in zip((low, *columns[1:]), widths, strict=True)])
+    group = first >> _u(64 - RANGE_BITS)
+    at = np.flatnonzero(_changes(group))
+    data = [planes[:, a:z].tobytes() for a, z in zip(at, [*at[1:], len(first)], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(group[at].astype(np.int32)), pa.array(data, pa.binary())], ["range", "data"])
+
+
+def unpacked(widths: tuple[int, ...], batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """The columns that ``packed`` took, sorted by all of them."""
+    group, parts = [], []
+    for batch in batches:
+        group += batch["range"].to_pylist()
+        parts += [np.frombuffer(d.as_buffer(), np.uint8).reshape(sum(widths), -1) for d in batch["data"]]
+    planes = np.concatenate(parts, axis=1) if parts else np.zeros((sum(widths), 0), np.uint8)
+    columns, done = [], 0
+    for w in widths:
+        c = np.zeros((planes.shape[1], 8), np.uint8)
+        c[:, :w] = planes[done:done + w].T
+        columns.append(c.view(np.uint64).ravel())
+        done += w
+    ranges = np.repeat(np.array(group, np.uint64), [p.shape[1] for p in parts]) if parts else columns[0]
+    columns[0] = ranges << _u(64 - RANGE_BITS) | columns[0] << _u(64 - RANGE_BITS - 8 * widths[0])
+    order = np.lexsort(columns[::-1]) if len(columns) > 1 else np.argsort(columns[0])
+    return [c[order] for c in columns]
+
+
+def _slot(group: np.ndarray, within: np.ndarray) -> np.ndarray:
+    """Place in a bitmap: the page of the group's range, and a bit by ``within``."""
+    return (group >> _u(64 - RANGE_BITS)) << _u(PAGE_BITS) | _mix(within) >> _u(64 - PAGE_BITS)
+
+
+def _pair(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    return _mix(key ^ _mix(doc.view(np.uint64) + MIX))
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
-    """``seed`` with the range of documents and of surroundings that have it."""
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pages(name: str, slots: np.ndarray) -> pa.RecordBatch:
+    page, at = np.unique(slots >> _u(PAGE_BITS), return_inverse=True)
+    bits = np.zeros((len(page), (1 << PAGE_BITS) // 8), np.uint8)
+    bit = (slots & _u((1 << PAGE_BITS) - 1)).astype(np.int64)
+    np.bitwise_or.at(bits, (at, bit >> 3), np.uint8(1) << (bit & 7).astype(np.uint8))
+    return pa.RecordBatch.from_arrays([pa.array([name] * len(page), pa.string()), pa.array(page.astype(np.int32)),
+                                       pa.array([b.tobytes() for b in bits], pa.binary())], ["name", "page", "bits"])
+
+
+def _bitmap(pages: pa.Table, name: str) -> np.ndarray:
+    bits = np.zeros((1 << RANGE_BITS, (1 << PAGE_BITS) // 8), np.uint8)
+    for of, page, part in zip(*(pages[c].to_pylist() for c in ("name", "page", "bits")), strict=True):
+        if of == name:
+            bits[page] = np.frombuffer(part, np.uint8)
+    return bits.ravel()
+
+
+def _holds(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
+    return (bits[slot >> _u(3)] >> (slot & _u(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _packed_table(docs: DataFrame, widths: tuple[int, ...],
+                  columns: Callable[[Runs, np.ndarray], tuple[np.ndarray, ...]], copies: int = 1) -> DataFrame:
+    """Distinct rows of what ``columns`` finds in the runs of ``docs``; its last column is the document.
+
+    With ``copies=2`` the first column alone, twice if several documents of a batch have it.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(seed & SHORT, around & AROUND, np.full(len(seed), doc)) for doc, text in
-                     zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)
-                     for _, _, seed, around, _, _ in pieces(text.as_py())]
-            if found:
-                columns = [np.concatenate(c) for c in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], ["seed", "around", "doc"])
+            if batch.num_rows:
+                doc = batch["doc_id"].to_numpy()
+                found = [columns(r, doc) for r in runs(*joined(batch["text"]))]
+                if found:
+                    rows = [np.concatenate(c) for c in zip(*found, strict=True)]
+                    order = np.lexsort(rows[::-1])
+                    rows = [c[order] for c in rows]
+                    rows = [c[_changes(*rows)] for c in rows]
+                    if copies == 2:
+                        rows = [_at_most_two(rows[0])]
+                    if len(rows[0]):
+                        yield packed(widths, *rows)
+
+    return docs.mapInArrow(pack, PACKED)
 
-    return docs.mapInArrow(index, "seed bigint, around bigint, doc bigint").groupBy("seed").agg(
-        F.min("doc").alias("doc_low"), F.max("doc").alias("doc_high"),
-        F.min("around").alias("around_low"), F.max("around").alias("around_high"))
+
+def _at_most_two(key: np.ndarray) -> np.ndarray:
+    """Sorted keys without the third and later copies."""
+    keep = np.ones(len(key), bool)
+    keep[2:] = key[2:] != key[:-2]
+    return key[keep]
 
 
 class SuffixLevels:
-    """Suffix tables of 1, 2, 4, ... batches; each size occurs at most once."""
+    """Suffix tables of 1, 2, 4, ... batches; each size occurs at most once.
+
+    A table lists a beginning once if one document has it, twice if several have.
+    """
+
+    WIDTHS = (4,)
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
-    @staticmethod
-    def merged(tables: list[DataFrame]) -> DataFrame:
-        if len(tables) == 1:
-            return tables[0]
-        every = tables[0]
-        for t in tables[1:]:
-            every = every.unionByName(t)
-        return every.groupBy("seed").agg(F.min("doc_low").alias("doc_low"), F.max("doc_high").alias("doc_high"),
-                                         F.min("around_low").alias("around_low"), F.max("around_high").alias("around_high"))
+    @classmethod
+    def merged(cls, tables: list[DataFrame]) -> DataFrame:
+        widths = cls.WIDTHS
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            key, = unpacked(widths, batches)
+            if len(key):
+                yield packed(widths, _at_most_two(key))
+
+        return _union(tables).repartition("range").mapInArrow(merge, PACKED)
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch of documents (``doc_id``, ``text`` as bytes)."""
         if self.levels:  # the latest level is written once there is a batch to compare it with
             size, table = self.levels.pop()
             path = work_path(docs.sparkSession, f"suffixes-{size}")
-            table.sortWithinPartitions("seed").write.parquet(path)
+            table.write.parquet(path)
             self.levels.append((size, docs.sparkSession.read.parquet(path)))
-        size, tables = 1, [_suffixes(docs)]
+        size, tables = 1, [_packed_table(docs, self.WIDTHS, lambda r, doc: (r.seed, doc[r.row]), copies=2)]
         while self.levels and self.levels[-1][0] == size:
             tables.append(self.levels.pop()[1])
             size *= 2
-        self.levels.append((size, self.merged(tables)))
+        self.levels.append((size, self.merged(tables) if len(tables) > 1 else tables[0]))
+
+    def shared(self) -> np.ndarray:
+        """Bitmap of the beginnings that several documents have."""
+        widths = self.WIDTHS
 
-    def shared(self) -> DataFrame:
-        """``seed, differs`` for seeds of several documents; ``differs`` if their surroundings do."""
-        return (self.merged([t for _, t in self.levels]).where("doc_low < doc_high")
-                .select("seed", (F.col("around_low") != F.col("around_high")).alias("differs")))
+        def several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            key, = unpacked(widths, batches)
+            again = key[1:][key[1:] == key[:-1]]
+            yield _pages("shared", _slot(again, _short(again)))
 
+        tables = _union([t for _, t in self.levels]).repartition("range")
+        return _bitmap(tables.mapInArrow(several, "name string, page int, bits binary").toArrow(), "shared")
 
-def _bitmap(hashes: DataFrame, column: str) -> np.ndarray:
-    slot = f"shiftrightunsigned({column}, {64 - FILTER_BITS})"
-    pages = hashes.groupBy(F.expr(f"{slot} div 32768").alias("page")) \
-        .agg(F.bitmap_construct_agg(F.expr(f"{slot} % 32768")).alias("bits")).toArrow()
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for page, part in zip(pages["page"].to_pylist(), pages["bits"].to_pylist(), strict=True):
-        bits[page * 4096:(page + 1) * 4096] = np.frombuffer(part, np.uint8)
-    return bits
 
+def _union(tables: list[DataFrame]) -> DataFrame:
+    every = tables[0]
+    for t in tables[1:]:
+        every = every.unionByName(t)
+    return every
 
-def _holds(bits: np.ndarray, seed: np.ndarray) -> np.ndarray:
-    slot = seed >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+def _short(seed: np.ndarray) -> np.ndarray:
+    """The part of a beginning's hash that packed tables keep."""
+    return seed >> _u(64 - RANGE_BITS - 32)
 
 
 def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
@@ -162,80 +298,110 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"),
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"),
                         F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     named = texts.where("doc_id is not null")
     index = SuffixLevels()
     for k in range(batches):
         index.add(named.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k) if batches > 1 else named)
-    shared = index.shared().checkpoint()
-    filters = spark.sparkContext.broadcast(
-        (_bitmap(shared.select("seed"), "seed"), _bitmap(shared.where("differs").select("seed"), "seed")))
-
-    def keys(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """``key, start, n`` of what can be in several documents: whole runs, and windows where runs differ."""
-        in_several, in_parts = filters.value
-        for offset, words, seed, around, start, count in pieces(text):
-            use = _holds(in_several, seed & SHORT)
-            split = use & _holds(in_parts, seed & SHORT)
-            whole = use & ~split
-            n = count[split]
-            each = np.repeat(start[split], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield (np.r_[around[whole], _mix(_window_hash(words, each))], offset + np.r_[start[whole], each],
-                   np.r_[count[whole], np.ones(len(each), np.int64)])
-
-    def count(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in found:
-            rows = [(key & SHORT, np.full(len(key), doc)) for doc, text in
-                    zip(batch["doc_id"].to_pylist(), batch["text"], strict=True) for key, _, _ in keys(text.as_py())]
-            if rows:
-                key, doc = (np.concatenate(c) for c in zip(*rows, strict=True))
-                order = np.argsort(key, kind="stable")
-                key, doc = key[order], doc[order]
-                at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][:len(key)])
-                if len(at):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key[at].view(np.int64)), pa.array(np.minimum.reduceat(doc, at)),
-                         pa.array(np.maximum.reduceat(doc, at))], ["key", "low", "high"])
-
-    several = (named.mapInArrow(count, "key bigint, low bigint, high bigint").groupBy("key")
-               .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
-    repeats = spark.sparkContext.broadcast(_bitmap(several.select("key"), "key"))
-
-    def match(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shared = spark.sparkContext.broadcast(index.shared())
+
+    def in_several(r: Runs) -> Runs:
+        return r.where(_holds(shared.value, _slot(r.seed, _short(r.seed))))
+
+    def run_columns(r: Runs, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+        r = in_several(r)
+        return r.seed, r.around, doc[r.row]
+
+    run_widths, window_widths = (4, 8, 8), (6, 8)
+
+    def first_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed, around, doc = unpacked(run_widths, found)
+        doc = doc.view(np.int64)
+        new = _changes(seed, around)
+        at = np.flatnonzero(new)
+        low = np.minimum.reduceat(doc, at) if len(at) else doc
+        slots = _slot(seed[at], _pair(around[at], low))
+        yield _pages("first", slots)
+        later = doc != np.repeat(low, np.diff(np.r_[at, len(doc)]))
+        chance = later & np.isin(_slot(seed, _pair(around, doc)), slots)
+        differs = new & ~_changes(seed)
+        part = np.r_[seed[chance], seed[differs]]
+        yield _pages("part", _slot(part, _short(part)))
+
+    pages = (_packed_table(named, run_widths, run_columns).repartition("range")
+             .mapInArrow(first_runs, "name string, page int, bits binary").toArrow())
+    of_runs = spark.sparkContext.broadcast((_bitmap(pages, "first"), _bitmap(pages, "part")))
+
+    def whole_and_parts(r: Runs, doc: np.ndarray) -> tuple[Runs, Runs]:
+        """Runs that an earlier document has, and those to compare window by window."""
+        first, part = of_runs.value
+        r = in_several(r)
+        may_be_first = _holds(first, _slot(r.seed, _pair(r.around, doc[r.row])))
+        return r.where(~may_be_first), r.where(may_be_first & _holds(part, _slot(r.seed, _short(r.seed))))
+
+    def window_columns(r: Runs, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+        key, _, row = whole_and_parts(r, doc)[1].windows()
+        return key & WINDOW, doc[row]
+
+    def first_windows(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, doc = unpacked(window_widths, found)
+        doc = doc.view(np.int64)
+        at = np.flatnonzero(_changes(key))
+        low = np.minimum.reduceat(doc, at) if len(at) else doc
+        slots = _slot(key[at], _pair(key[at], low))
+        pages = _pages("first", slots)
+        none = pa.nulls(pages.num_rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([*pages.columns[1:], none, none], ["page", "bits", "doc", "key"])
+        later = doc != np.repeat(low, np.diff(np.r_[at, len(doc)]))
+        chance = later & np.isin(_slot(key, _pair(key, doc)), slots)
+        n = int(chance.sum())
+        yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(doc[chance]),
+                                          pa.array(key[chance].view(np.int64))], ["page", "bits", "doc", "key"])
+
+    path = work_path(spark, "repeated-windows")
+    (_packed_table(named, window_widths, window_columns).repartition("range")
+     .mapInArrow(first_windows, "page int, bits binary, doc bigint, key bigint").write.parquet(path))
+    answers = spark.read.parquet(path)
+    of_windows = spark.sparkContext.broadcast(_bitmap(
+        answers.where("page is not null").select(F.lit("first").alias("name"), "page", "bits").toArrow(), "first"))
+    listed = answers.where("doc is not null").groupBy("doc").agg(F.collect_set("key").alias("later"))
+
+    def remove(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in found:
-            rows = []
-            for doc, row, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
-                for key, start, n in keys(text.as_py()):
-                    use = _holds(repeats.value, key)
-                    rows.append((key[use].view(np.int64), np.full(use.sum(), doc), np.full(use.sum(), row), start[use], n[use]))
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)],
-                                                 ["key", "doc_id", "row", "start", "n"])
-
-    matched = named.mapInArrow(match, "key bigint, doc_id bigint, row bigint, start bigint, n bigint")
-    firsts = matched.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = (matched.join(firsts.select("key", "first"), "key").where("doc_id > first").groupBy("row")
-                .agg(F.collect_set(F.struct("start", "n")).alias("spans")))
-
-    @F.arrow_udf("n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
-    def remove(column: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for text, found in zip(column, spans, strict=True):
-            text = text.as_py()
-            if not found.is_valid:
-                out.append((len(text), 0, 0, text))
+            if not batch.num_rows:
                 continue
-            start, n = (found.values.field(k).to_numpy() for k in ("start", "n"))
-            edge = np.zeros(len(text) + 1, np.int64)
-            np.add.at(edge, start, 1)
-            np.add.at(edge, start + n - 1 + MATCH_BYTES, -1)
-            gone = np.cumsum(edge[:-1]) > 0
-            begins = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-            out.append((len(text), int(gone.sum()), begins, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-        columns = zip(*out, strict=True) if out else ((), (), (), ())
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                          ["n_bytes", "n_removed", "n_spans", "kept"])
-
-    return texts.join(repeated, "row", "left").select("doc_id", remove("text", "spans").alias("r")).select("doc_id", "r.*")
+            raw, cuts = joined(batch["text"])
+            known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+            doc = batch["doc_id"].fill_null(0).to_numpy()
+            exact = _pair(batch["later"].flatten().to_numpy().view(np.uint64),
+                          np.repeat(doc, batch["later"].value_lengths().fill_null(0).to_numpy()))
+            edge = np.zeros(len(raw) + 1, np.int32)
+            for r in runs(raw, cuts):
+                whole, parts = whole_and_parts(r.where(known[r.row]), doc)
+                np.add.at(edge, whole.start + r.offset, 1)
+                np.add.at(edge, whole.start + r.offset + whole.count - 1 + MATCH_BYTES, -1)
+                key, start, row = parts.windows()
+                key &= WINDOW
+                pair = _pair(key, doc[row])
+                later = ~_holds(of_windows.value, _slot(key, pair)) | np.isin(pair, exact)
+                np.add.at(edge, start[later], 1)
+                np.add.at(edge, start[later] + MATCH_BYTES, -1)
+            gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
+            begins = gone.copy()
+            begins[1:] &= ~gone[:-1]
+            inner = cuts[:-1][cuts[:-1] < cuts[1:]]
+            begins[inner] = gone[inner]
+            removed, spans = (np.r_[0, np.cumsum(x)][cuts] for x in (gone, begins))
+            left = cuts - removed
+            kept = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(left.astype(np.int64)),
+                                                                      pa.py_buffer(raw[~gone])]).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array(np.diff(c).astype(np.int64)) for c in (cuts, removed, spans)), kept],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return (texts.join(listed, texts["doc_id"] == listed["doc"], "left").select("doc_id", "text", "later")
+            .mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+
+
+WINDOW = np.uint64((1 << 64) - 8)  # the part of a window's hash that packed tables keep: 61 bits
