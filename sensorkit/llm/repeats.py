@@ -25,7 +25,9 @@ at least 61 bits.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +44,7 @@ RANGE_BITS = 13                            # hashes are compared in 2 ** 13 rang
 PAGE_BITS = 15                             # bits that each range has in a bitmap, as a power of two
 PIECE = 1 << 16                            # windows hashed at a time
 MIX = np.uint64(0x9E3779B97F4A7C15)
+WINDOW = np.uint64((1 << 64) - 8)          # the part of a window's hash that packed tables keep: 61 bits
 PACKED = "range int, data binary"
 
 
@@ -182,16 +185,29 @@ def _pages(name: str, slots: np.ndarray) -> pa.RecordBatch:
                                        pa.array([b.tobytes() for b in bits], pa.binary())], ["name", "page", "bits"])
 
 
-def _bitmap(pages: pa.Table, name: str) -> np.ndarray:
+class Bitmap:
+    """A bitmap that travels compressed and is unpacked once in each Python process."""
+
+    def __init__(self, bits: np.ndarray) -> None:
+        self.data = zlib.compress(bits, 1)
+
+    def __getstate__(self) -> dict:
+        return {"data": self.data}
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(self.data), np.uint8)
+
+    def holds(self, slot: np.ndarray) -> np.ndarray:
+        return (self.bits[slot >> _u(3)] >> (slot & _u(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _bitmap(pages: pa.Table, name: str) -> Bitmap:
     bits = np.zeros((1 << RANGE_BITS, (1 << PAGE_BITS) // 8), np.uint8)
     for of, page, part in zip(*(pages[c].to_pylist() for c in ("name", "page", "bits")), strict=True):
         if of == name:
             bits[page] = np.frombuffer(part, np.uint8)
-    return bits.ravel()
-
-
-def _holds(bits: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    return (bits[slot >> _u(3)] >> (slot & _u(7)).astype(np.uint8) & 1).astype(bool)
+    return Bitmap(bits)
 
 
 def _packed_table(docs: DataFrame, widths: tuple[int, ...],
@@ -260,7 +276,7 @@ class SuffixLevels:
             size *= 2
         self.levels.append((size, self.merged(tables) if len(tables) > 1 else tables[0]))
 
-    def shared(self) -> np.ndarray:
+    def shared(self) -> Bitmap:
         """Bitmap of the beginnings that several documents have."""
         widths = self.WIDTHS
 
@@ -307,7 +323,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
     shared = spark.sparkContext.broadcast(index.shared())
 
     def in_several(r: Runs) -> Runs:
-        return r.where(_holds(shared.value, _slot(r.seed, _short(r.seed))))
+        return r.where(shared.value.holds(_slot(r.seed, _short(r.seed))))
 
     def run_columns(r: Runs, doc: np.ndarray) -> tuple[np.ndarray, ...]:
         r = in_several(r)
@@ -337,8 +353,8 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
         """Runs that an earlier document has, and those to compare window by window."""
         first, part = of_runs.value
         r = in_several(r)
-        may_be_first = _holds(first, _slot(r.seed, _pair(r.around, doc[r.row])))
-        return r.where(~may_be_first), r.where(may_be_first & _holds(part, _slot(r.seed, _short(r.seed))))
+        may_be_first = first.holds(_slot(r.seed, _pair(r.around, doc[r.row])))
+        return r.where(~may_be_first), r.where(may_be_first & part.holds(_slot(r.seed, _short(r.seed))))
 
     def window_columns(r: Runs, doc: np.ndarray) -> tuple[np.ndarray, ...]:
         key, _, row = whole_and_parts(r, doc)[1].windows()
@@ -384,7 +400,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
                 key, start, row = parts.windows()
                 key &= WINDOW
                 pair = _pair(key, doc[row])
-                later = ~_holds(of_windows.value, _slot(key, pair)) | np.isin(pair, exact)
+                later = ~of_windows.value.holds(_slot(key, pair)) | np.isin(pair, exact)
                 np.add.at(edge, start[later], 1)
                 np.add.at(edge, start[later] + MATCH_BYTES, -1)
             gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
@@ -402,6 +418,3 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
 
     return (texts.join(listed, texts["doc_id"] == listed["doc"], "left").select("doc_id", "text", "later")
             .mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
-
-
-WINDOW = np.uint64((1 << 64) - 8)  # the part of a window's hash that packed tables keep: 61 bits
