@@ -32,6 +32,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,7 @@ SEEDS = MATCH_BYTES - SEED_BYTES + 1       # short strings in a window
 RANGE_BITS = 13                            # hashes are compared in 2 ** 13 ranges
 PAGE_BITS = 15                             # bits that each range has in a bitmap, as a power of two
 PIECE = 1 << 16                            # windows hashed at a time
+PORTION = 1 << 24                          # bytes of text packed at a time, where texts are not longer
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WINDOW = np.uint64((1 << 64) - 8)          # the part of a window's hash that packed tables keep: 61 bits
 PACKED = "range int, data binary"
@@ -95,6 +97,16 @@ def _window_hash(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return h
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in portions of about ``size`` bytes of text, or of one longer text."""
+    for batch in batches:
+        if batch.num_rows:
+            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
+            at = np.flatnonzero(_changes(ends // size))
+            for a, z in zip(at, [*at[1:], batch.num_rows], strict=True):
+                yield batch.slice(a, z - a)
+
+
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary column, and where each value begins and the last one ends."""
     column = column.cast(pa.large_binary())
@@ -217,19 +229,19 @@ def _packed_table(docs: DataFrame, widths: tuple[int, ...],
     With ``copies=2`` the first column alone, twice if several documents of a batch have it.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                doc = batch["doc_id"].to_numpy()
-                found = [columns(r, doc) for r in runs(*joined(batch["text"]))]
-                if found:
-                    rows = [np.concatenate(c) for c in zip(*found, strict=True)]
-                    order = np.lexsort(rows[::-1])
-                    rows = [c[order] for c in rows]
-                    rows = [c[_changes(*rows)] for c in rows]
-                    if copies == 2:
-                        rows = [_at_most_two(rows[0])]
-                    if len(rows[0]):
-                        yield packed(widths, *rows)
+        for batch in portions(batches, PORTION):
+            doc = batch["doc_id"].to_numpy()
+            found = [columns(r, doc) for r in runs(*joined(batch["text"]))]
+            if found:
+                rows = [np.concatenate(c) for c in zip(*found, strict=True)]
+                order = np.lexsort(rows[::-1])
+                rows = [c[order] for c in rows]
+                new = _changes(*rows)
+                rows = [c[new] for c in rows]
+                if copies == 2:
+                    rows = [_at_most_two(rows[0])]
+                if len(rows[0]):
+                    yield packed(widths, *rows)
 
     return docs.mapInArrow(pack, PACKED)
 
@@ -384,9 +396,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
     listed = answers.where("doc is not null").groupBy("doc").agg(F.collect_set("key").alias("later"))
 
     def remove(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in found:
-            if not batch.num_rows:
-                continue
+        for batch in portions(found, PORTION // 4):
             raw, cuts = joined(batch["text"])
             known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             doc = batch["doc_id"].fill_null(0).to_numpy()
