@@ -16,10 +16,11 @@ once by comparing packed hashes, range by range:
 2. Where runs around one beginning differ, they may still share some windows.
    Which document is the first to have each window?
 
-An answer comes back as a bitmap of fixed size that holds every first
-document. A document that it does not hold is certainly a later one. The few
-later ones that it holds by chance are listed exactly and joined to the texts.
-Fuller bitmaps add work and longer lists, never errors. Matches go by hashes of
+The first answer comes back as a bitmap of fixed size that holds every first
+document. A document that it does not hold is certainly a later one; runs of
+documents that it holds by chance are compared window by window too, so a
+fuller bitmap adds work, never errors. The second answer is exact: the windows
+that each later document must lose, joined to its text. Matches go by hashes of
 at least 61 bits.
 """
 
@@ -372,36 +373,30 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
         key, _, row = whole_and_parts(r, doc)[1].windows()
         return key & WINDOW, doc[row]
 
-    def first_windows(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def later_windows(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, doc = unpacked(window_widths, found)
         doc = doc.view(np.int64)
         at = np.flatnonzero(_changes(key))
         low = np.minimum.reduceat(doc, at) if len(at) else doc
-        slots = _slot(key[at], _pair(key[at], low))
-        pages = _pages("first", slots)
-        none = pa.nulls(pages.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([*pages.columns[1:], none, none], ["page", "bits", "doc", "key"])
         later = doc != np.repeat(low, np.diff(np.r_[at, len(doc)]))
-        chance = later & np.isin(_slot(key, _pair(key, doc)), slots)
-        n = int(chance.sum())
-        yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(doc[chance]),
-                                          pa.array(key[chance].view(np.int64))], ["page", "bits", "doc", "key"])
-
-    path = work_path(spark, "repeated-windows")
-    (_packed_table(named, window_widths, window_columns).repartition("range")
-     .mapInArrow(first_windows, "page int, bits binary, doc bigint, key bigint").write.parquet(path))
-    answers = spark.read.parquet(path)
-    of_windows = spark.sparkContext.broadcast(_bitmap(
-        answers.where("page is not null").select(F.lit("first").alias("name"), "page", "bits").toArrow(), "first"))
-    listed = answers.where("doc is not null").groupBy("doc").agg(F.collect_set("key").alias("later"))
+        key, doc = key[later], doc[later]
+        order = np.argsort(doc, kind="stable")
+        key, doc = key[order], doc[order]
+        at = np.flatnonzero(_changes(doc))
+        keys = pa.ListArray.from_arrays(pa.array(np.r_[at, len(doc)], pa.int32()), pa.array(key.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array(doc[at]), keys], ["doc", "later"])
+
+    listed = (_packed_table(named, window_widths, window_columns).repartition("range")
+              .mapInArrow(later_windows, "doc bigint, later array<bigint>")
+              .groupBy("doc").agg(F.flatten(F.collect_list("later")).alias("later")))
 
     def remove(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(found, PORTION // 4):
             raw, cuts = joined(batch["text"])
             known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             doc = batch["doc_id"].fill_null(0).to_numpy()
-            exact = _pair(batch["later"].flatten().to_numpy().view(np.uint64),
-                          np.repeat(doc, batch["later"].value_lengths().fill_null(0).to_numpy()))
+            listed_pairs = np.sort(_pair(batch["later"].flatten().to_numpy().view(np.uint64),
+                                         np.repeat(doc, batch["later"].value_lengths().fill_null(0).to_numpy())))
             edge = np.zeros(len(raw) + 1, np.int32)
             for r in runs(raw, cuts):
                 whole, parts = whole_and_parts(r.where(known[r.row]), doc)
@@ -410,7 +405,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
                 key, start, row = parts.windows()
                 key &= WINDOW
                 pair = _pair(key, doc[row])
-                later = ~of_windows.value.holds(_slot(key, pair)) | np.isin(pair, exact)
+                later = np.searchsorted(listed_pairs, pair, "right") > np.searchsorted(listed_pairs, pair)
                 np.add.at(edge, start[later], 1)
                 np.add.at(edge, start[later] + MATCH_BYTES, -1)
             gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
