@@ -20,8 +20,8 @@ The first answer comes back as a bitmap of fixed size that holds every first
 document. A document that it does not hold is certainly a later one; runs of
 documents that it holds by chance are compared window by window too, so a
 fuller bitmap adds work, never errors. The second answer is exact: the windows
-that each later document must lose, joined to its text. Matches go by hashes of
-at least 61 bits.
+that later documents must lose, in lists that meet the texts of the same
+documents in one task. Matches go by hashes of at least 61 bits.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ MATCH_BYTES = 50
 SEED_BYTES = 24                            # length of the short strings, a multiple of 8
 SEEDS = MATCH_BYTES - SEED_BYTES + 1       # short strings in a window
 RANGE_BITS = 13                            # hashes are compared in 2 ** 13 ranges
+PARTS = 8191                               # parts of the documents that share a list of windows; a prime
 PAGE_BITS = 15                             # bits that each range has in a bitmap, as a power of two
 PIECE = 1 << 16                            # windows hashed at a time
 PORTION = 1 << 24                          # bytes of text packed at a time, where texts are not longer
@@ -379,24 +380,38 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
         at = np.flatnonzero(_changes(key))
         low = np.minimum.reduceat(doc, at) if len(at) else doc
         later = doc != np.repeat(low, np.diff(np.r_[at, len(doc)]))
-        key, doc = key[later], doc[later]
-        order = np.argsort(doc, kind="stable")
-        key, doc = key[order], doc[order]
-        at = np.flatnonzero(_changes(doc))
-        keys = pa.ListArray.from_arrays(pa.array(np.r_[at, len(doc)], pa.int32()), pa.array(key.view(np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(doc[at]), keys], ["doc", "later"])
-
-    listed = (_packed_table(named, window_widths, window_columns).repartition("range")
-              .mapInArrow(later_windows, "doc bigint, later array<bigint>")
-              .groupBy("doc").agg(F.flatten(F.collect_list("later")).alias("later")))
+        pair, part = _pair(key, doc)[later], doc[later] % PARTS
+        order = np.argsort(part, kind="stable")
+        pair, part = pair[order], part[order]
+        at = np.flatnonzero(_changes(part))
+        if len(at):
+            lists = [pair[a:z].tobytes() for a, z in zip(at, [*at[1:], len(pair)], strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(part[at]), pa.array(lists, pa.binary())], ["part", "text"])
+
+    lists = (_packed_table(named, window_widths, window_columns).repartition("range")
+             .mapInArrow(later_windows, "part bigint, text binary")
+             .select("part", F.lit(False).alias("is_text"), F.lit(None).cast("bigint").alias("doc_id"), "text"))
+    part = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(PARTS)).cast("bigint")
+    dealt = (texts.select(part.alias("part"), F.lit(True).alias("is_text"), "doc_id", "text").unionByName(lists)
+             .repartition("part").sortWithinPartitions("part", "is_text"))
 
     def remove(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, listed_part = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in portions(found, PORTION // 4):
+            needed = listed_part >= batch["part"][0].as_py()  # parts come in order, each with its lists first
+            listed, listed_part = listed[needed], listed_part[needed]
+            lists, batch = batch.filter(pc.invert(batch["is_text"])), batch.filter(batch["is_text"])
+            if lists.num_rows:
+                raw, cuts = joined(lists["text"])
+                listed = np.r_[listed, raw.view(np.uint64)]
+                listed_part = np.r_[listed_part, np.repeat(lists["part"].to_numpy(), np.diff(cuts) // 8)]
+                order = np.argsort(listed)
+                listed, listed_part = listed[order], listed_part[order]
+            if not batch.num_rows:
+                continue
             raw, cuts = joined(batch["text"])
             known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
             doc = batch["doc_id"].fill_null(0).to_numpy()
-            listed_pairs = np.sort(_pair(batch["later"].flatten().to_numpy().view(np.uint64),
-                                         np.repeat(doc, batch["later"].value_lengths().fill_null(0).to_numpy())))
             edge = np.zeros(len(raw) + 1, np.int32)
             for r in runs(raw, cuts):
                 whole, parts = whole_and_parts(r.where(known[r.row]), doc)
@@ -405,7 +420,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
                 key, start, row = parts.windows()
                 key &= WINDOW
                 pair = _pair(key, doc[row])
-                later = np.searchsorted(listed_pairs, pair, "right") > np.searchsorted(listed_pairs, pair)
+                later = np.searchsorted(listed, pair, "right") > np.searchsorted(listed, pair)
                 np.add.at(edge, start[later], 1)
                 np.add.at(edge, start[later] + MATCH_BYTES, -1)
             gone = np.cumsum(edge[:-1], dtype=np.int32) > 0
@@ -421,5 +436,4 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
                 [batch["doc_id"], *(pa.array(np.diff(c).astype(np.int64)) for c in (cuts, removed, spans)), kept],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (texts.join(listed, texts["doc_id"] == listed["doc"], "left").select("doc_id", "text", "later")
-            .mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
+    return dealt.mapInArrow(remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
