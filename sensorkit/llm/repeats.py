@@ -43,7 +43,8 @@ MATCH_BYTES = 50
 SEED_BYTES = 24                            # length of the short strings, a multiple of 8
 SEEDS = MATCH_BYTES - SEED_BYTES + 1       # short strings in a window
 RANGE_BITS = 13                            # hashes are compared in 2 ** 13 ranges
-PARTS = 8191                               # parts of the documents that share a list of windows; a prime
+LISTS = 4                                  # parts of the documents for each shuffle partition; a part has its own lists
+STRIDE = 1_000_003                         # a prime, so that ids in even steps reach all parts
 PAGE_BITS = 15                             # bits that each range has in a bitmap, as a power of two
 PIECE = 1 << 16                            # windows hashed at a time
 PORTION = 1 << 24                          # bytes of text packed at a time, where texts are not longer
@@ -344,6 +345,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
         return r.seed, r.around, doc[r.row]
 
     run_widths, window_widths = (4, 8, 8), (6, 8)
+    parts = LISTS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def first_runs(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, around, doc = unpacked(run_widths, found)
@@ -380,7 +382,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
         at = np.flatnonzero(_changes(key))
         low = np.minimum.reduceat(doc, at) if len(at) else doc
         later = doc != np.repeat(low, np.diff(np.r_[at, len(doc)]))
-        pair, part = _pair(key, doc)[later], doc[later] % PARTS
+        pair, part = _pair(key, doc)[later], doc[later] % STRIDE % parts
         order = np.argsort(part, kind="stable")
         pair, part = pair[order], part[order]
         at = np.flatnonzero(_changes(part))
@@ -391,7 +393,7 @@ def without_repeats(docs: DataFrame, batches: int = 1) -> DataFrame:
     lists = (_packed_table(named, window_widths, window_columns).repartition("range")
              .mapInArrow(later_windows, "part bigint, text binary")
              .select("part", F.lit(False).alias("is_text"), F.lit(None).cast("bigint").alias("doc_id"), "text"))
-    part = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(PARTS)).cast("bigint")
+    part = F.pmod(F.coalesce("doc_id", F.xxhash64("text")), F.lit(STRIDE)).cast("bigint") % parts
     dealt = (texts.select(part.alias("part"), F.lit(True).alias("is_text"), "doc_id", "text").unionByName(lists)
              .repartition("part").sortWithinPartitions("part", "is_text"))
 
