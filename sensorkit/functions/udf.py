@@ -155,7 +155,8 @@ def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl
     group into an accumulator (a map-side combine: a hot group is
     accumulated by every task that reads it). Phase two shuffles only those
     accumulators by group, sorts them within each task, and merges and emits
-    group after group in one pass over Arrow batches.
+    group after group in one pass over Arrow batches, holding one merged
+    accumulator. Null keys form one group.
     ``out_ddl`` is the schema of the emitted rows, without the keys.
     """
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -171,36 +172,31 @@ def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl
                 rows["_acc"].append(pickle.dumps(acc))
             yield pd.DataFrame(rows)
 
-    def emit_groups(part: pd.DataFrame) -> pd.DataFrame:
-        outs = []
-        for group, rows in part.groupby(keys, sort=False, dropna=False):
-            group = group if isinstance(group, tuple) else (group,)
-            acc = agg.create()
-            for blob in rows["_acc"]:
-                acc = agg.merge(acc, pickle.loads(blob))
-            out = agg.emit(acc)
-            for i, k in enumerate(keys):
-                out.insert(i, k, group[i])
-            outs.append(out)
-        return pd.concat(outs, ignore_index=True) if outs else pd.DataFrame(columns=out_cols)
+    def emitted(group: tuple, acc: object) -> pd.DataFrame:
+        out = agg.emit(acc)
+        for i, k in enumerate(keys):
+            out.insert(i, k, [group[i]] * len(out))
+        return out
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # partials arrive sorted by key; a key may continue in the next batch
-        carry = None
+        # partials arrive sorted by key; the latest group may continue in the next batch
+        latest, acc = None, None
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            ids = list(zip(*[pdf[k] for k in keys]))
-            last = ids[-1]
-            tail = pd.Series([i == last for i in ids], index=pdf.index)
-            carry = pdf[tail]
-            if (~tail).any():
-                yield emit_groups(pdf[~tail])
-        if carry is not None and len(carry):
-            yield emit_groups(carry)
+            outs = []
+            for group, rows in pdf.groupby(keys, sort=False, dropna=False):
+                group = tuple(None if pd.isna(k) else k for k in (group if isinstance(group, tuple) else (group,)))
+                if group != latest:
+                    if latest is not None:
+                        outs.append(emitted(latest, acc))
+                    latest, acc = group, agg.create()
+                for blob in rows["_acc"]:
+                    acc = agg.merge(acc, pickle.loads(blob))
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+        if latest is not None:
+            yield emitted(latest, acc)
 
     out_schema = f"{key_ddl}, {out_ddl}"
-    out_cols = keys + [f.strip().split(" ")[0] for f in out_ddl.split(",")]
     ship_package(df.sparkSession)
     partials = df.mapInPandas(accumulate, f"{key_ddl}, _acc BINARY")
     return (partials.repartition(*keys).sortWithinPartitions(*keys)

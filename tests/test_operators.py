@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorkit.functions.jvm import jvm_split, scaled_key_hash, utf16_length
+from sensorkit.functions.udf import TopN, table_aggregate
 from sensorkit.operators import aggregates as agg
 from sensorkit.operators import changelog, ordered
 from sensorkit.operators.routing import filter_key, filter_threshold, route_by_threshold, select_routes
@@ -149,3 +150,15 @@ def test_empty_input_keeps_schema(spark):
                 changelog.top_two_changelog(empty), agg.top_n_per_key(empty)]:
         assert out.count() == 0
         assert len(out.columns) > 0
+
+
+def test_table_aggregate_merges_a_group_over_many_batches(spark):
+    rows = [(k, float(v)) for v in range(40) for k in (None, 1, 2)]
+    df = spark.createDataFrame(rows, "k int, v double").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        got = table_aggregate(df, ["k"], TopN("v", 2), "rank int, tmp double").collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = [(k, rank, tmp) for k in (None, 1, 2) for rank, tmp in ((1, 39.0), (2, 38.0))]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
