@@ -1,10 +1,11 @@
-"""Benchmark passages inside documents: rare n-gram seeds, then Smith-Waterman alignment.
-
-Every n-gram of words in a benchmark item is a seed, unless the corpus uses it
-far more often than the item's other n-grams. Documents that hold a seed are
-joined to its item, and the words around the seeds are aligned with the item,
-which finds copies with words changed, added or left out. The score is the
-share of the best possible alignment that was reached.
+"""Benchmark passages inside documents: n-gram seeds, then Smith-Waterman alignment.
+
+Every n-gram of words in a benchmark item is a seed, however often the corpus
+uses it: an edited copy may hold no other. Equal passages around seeds are
+looked at once and joined to the items of their seeds. Pairs with too few words
+in common to reach the score are left out, the others are aligned, which finds
+copies with words changed, added or left out. The score is the share of the
+best possible alignment that was reached.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from sensorkit.session import ensure_checkpoint_dir, ship_package
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
-COMMON_FACTOR = 20   # a seed this many times more frequent than its item's median one is common
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 24     # the seed filter has 2 ** 24 bits, 2 MB, whatever the benchmark's size
 KNOWN_WORDS = 500_000
@@ -143,29 +143,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, n: int = SEED_WORDS,
     passages = (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("binary").alias("text"))
                 .where("doc_id is not null and text is not null")
                 .mapInArrow(search, "doc_id bigint, first_word bigint, passage array<bigint>, seeds array<bigint>")
-                .checkpoint())
-    hits = passages.select("doc_id", "first_word", F.explode("seeds").alias("seed"))
-    counts = hits.groupBy("seed").count()
-    used = seeds.select("item_id", "seed").join(counts, "seed")
-    usual = used.groupBy("item_id").agg(F.percentile("count", 0.5).alias("median"))
-    rare = used.join(usual, "item_id").where(F.col("count") <= COMMON_FACTOR * F.col("median")).select("seed", "item_id")
-    pairs = hits.join(rare, "seed").select("doc_id", "first_word", "item_id").distinct()
+                .withColumn("key", F.xxhash64("passage")).checkpoint())
+    texts = passages.select("key", "passage", "seeds").distinct()
+    pairs = (texts.select("key", F.explode("seeds").alias("seed")).join(seeds.select("item_id", "seed"), "seed")
+             .groupBy("key").agg(F.collect_set("item_id").alias("items")))
     items = seeds.select("item_id", F.col("words").alias("item")).dropDuplicates(["item_id"])
 
     @F.arrow_udf("score double, begin bigint, end bigint")
     def align(passage: pa.Array, item: pa.Array) -> pa.Array:
         rows = []
         for p, i in zip(passage, item, strict=True):
-            i = i.values.to_numpy()
-            score, begin, end = alignment(p.values.to_numpy(), i)
+            p, i = p.values.to_numpy(), i.values.to_numpy()
+            # each match takes a word that both hold, so their number bounds the score
+            within = np.isin(i, p).sum() >= min_score * len(i)
+            score, begin, end = alignment(p, i) if within else (0, 0, 0)
             rows.append((score / (MATCH * len(i)), begin, end))
         score, begin, end = zip(*rows, strict=True) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(score, pa.float64()), pa.array(begin, pa.int64()),
                                            pa.array(end, pa.int64())], ["score", "begin", "end"])
 
-    scored = (pairs.join(items, "item_id").join(passages.drop("seeds").distinct(), ["doc_id", "first_word"])
-              .select("doc_id", "item_id", "first_word", align("passage", "item").alias("a"))
+    scored = (texts.select("key", "passage").join(pairs, "key").select("key", "passage", F.explode("items").alias("item_id"))
+              .join(items, "item_id").select("key", "item_id", align("passage", "item").alias("a"))
               .where(F.col("a.score") >= min_score))
+    scored = passages.select("doc_id", "first_word", "key").join(scored, "key")
     best = F.max(F.struct("a.score", -(F.col("first_word") + F.col("a.begin")), F.col("first_word") + F.col("a.end")))
     return (scored.groupBy("doc_id", "item_id").agg(best.alias("b"))
             .select("doc_id", "item_id", "b.score", (-F.col("b.col2")).alias("start_word"), F.col("b.col3").alias("end_word")))
