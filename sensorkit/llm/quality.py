@@ -5,8 +5,10 @@ reference histograms per language, taken from all documents, hold the shares
 of character classes and of common words. A document fails if either of its
 own histograms is further from its language's reference, in Jensen-Shannon
 distance, than a threshold. Short documents have noisy histograms, so each
-distance has a minimum length below which it doesn't count. A few plain rules
-on length and repetition come first.
+distance has a minimum length below which it doesn't count. Nor does it count
+where the language is unknown or has too few words for a reference: another
+language's says nothing about it. A few plain rules on length and repetition
+come first.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorkit.session import ship_package
@@ -30,7 +32,8 @@ MIN_CHARS_FOR_CLASSES, MIN_WORDS_FOR_COMMON = 300, 50
 MAX_CLASS_DISTANCE, CLASS_NOISE = 0.22, 3.0
 MAX_WORD_DISTANCE, WORD_NOISE = 0.6, 1.4
 COMMON_SHARE = 0.002     # share of a language's words that makes a word common: at most 500 are
-LANGUAGE_SHARE = 0.001   # share of all words that gives a language a reference: at most 1000 do
+LANGUAGE_WORDS = 5_000    # words that give a language a reference
+SENT_LANGUAGES = 1_000    # references sent to every task; those of smaller languages are joined
 DISTINCT_WORDS = 200_000  # words counted in a task before it hands on its counts
 
 SYMBOLS = b"#*$%&|<>"
@@ -80,10 +83,11 @@ def repeated_words(codes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[bytes, int]]]:
-    """Per language: characters by class, and the common words with their counts.
+def language_references(docs: DataFrame) -> DataFrame:
+    """``lang, total, classes, common`` for each language of at least LANGUAGE_WORDS words.
 
-    The two shares above bound the size of the result. A task hands on counts
+    ``total`` counts its words, ``classes`` its characters by class, and
+    ``common`` holds its common words with their counts. A task hands on counts
     of words that make up at least a tenth of the common share in what it has
     counted, so a count is short by that much at most.
     """
@@ -117,26 +121,27 @@ def language_references(docs: DataFrame) -> dict[str, tuple[np.ndarray, dict[byt
     counted = (docs.where("lang is not null").select(F.col("text").cast("binary").alias("text"), "lang")
                .mapInArrow(count, "lang string, word binary, class int, n bigint")
                .groupBy("lang", "word", "class").agg(F.sum("n").alias("n")).checkpoint())
-    totals = counted.where("class = -1").select("lang", F.col("n").alias("total"))
-    every = totals.agg(F.sum("total")).first()[0] or 0
-    large = totals.where(F.col("total") >= LANGUAGE_SHARE * every).where("total > 0")
+    large = counted.where("class = -1").where(F.col("n") >= LANGUAGE_WORDS).select("lang", F.col("n").alias("total"))
     kept = counted.join(large, "lang").where(F.col("class").isNotNull() | (F.col("n") >= COMMON_SHARE * F.col("total")))
-    found: dict = {}
-    for r in kept.collect():  # at most 1000 languages with 500 words each
-        classes, words = found.setdefault(r.lang, (np.zeros(len(CLASSES) - 1), {}))
-        if r.word is not None:
-            words[bytes(r.word)] = r.n
-        elif r["class"] >= 0:
-            classes[r["class"]] = r.n
-    return {lang: (classes, dict(sorted(words.items()))) for lang, (classes, words) in found.items()}
+
+    def listed(key: str, condition: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.expr(condition), F.struct(key, "n"))))
+
+    return kept.groupBy("lang", "total").agg(listed("class", "class >= 0")["n"].alias("classes"),
+                                             listed("word", "word is not null").alias("common")).checkpoint()
+
+
+def reference(classes: list[int], common: list) -> tuple[np.ndarray, dict[bytes, int]]:
+    """A language's characters by class, and its common words with their counts."""
+    return np.array(classes, float), {bytes(c["word"]): c["n"] for c in common}
 
 
 VERDICT = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
            "base_failed boolean, kept boolean, class_distance double, word_distance double")
 
 
-def judge(text: bytes, lang: str | None, references: dict) -> tuple:
-    """The fields of VERDICT for one text."""
+def judge(text: bytes, known: tuple[np.ndarray, dict[bytes, int]] | None) -> tuple:
+    """The fields of VERDICT for one text, given its language's reference if there is one."""
     counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     words = text.split()
     number: dict[bytes, int] = {}
@@ -149,16 +154,13 @@ def judge(text: bytes, lang: str | None, references: dict) -> tuple:
     class_distance = word_distance = None
     own = class_histogram(counts)
     times = np.bincount(codes, minlength=len(number)) if words else codes
-    # a text without a reference for its language is held against the closest one
-    for classes, common in [references[lang]] if lang in references else references.values():
+    if known:
+        classes, common = known
         if chars >= MIN_CHARS_FOR_CLASSES:
-            d = distance(own, classes)
-            class_distance = d if class_distance is None else min(d, class_distance)
+            class_distance = distance(own, classes)
         if len(words) >= MIN_WORDS_FOR_COMMON and common:
             mine = np.array([times[number[w]] if w in number else 0 for w in common], float)
-            theirs = np.fromiter(common.values(), float)
-            d = distance(mine, theirs) if mine.any() else 1.0
-            word_distance = d if word_distance is None else min(d, word_distance)
+            word_distance = distance(mine, np.fromiter(common.values(), float)) if mine.any() else 1.0
     kept = (not base_failed and (class_distance or 0) <= MAX_CLASS_DISTANCE + CLASS_NOISE / max(chars, 1) ** 0.5
             and (word_distance or 0) <= MAX_WORD_DISTANCE + WORD_NOISE / len(words) ** 0.5)
     return (len(words), word_chars, n_symbols, len(lines) - len(set(lines)), n_repeat, base_failed, kept,
@@ -169,17 +171,37 @@ def with_verdict(docs: DataFrame, name: str = "verdict") -> DataFrame:
     """``docs`` (``text``, ``lang``) with a struct column of the VERDICT fields.
 
     A null text counts as empty and fails. A distance is null where the text
-    is too short for it. Every input row gives one row; other columns stay.
+    is too short for it or its language has no reference. Every input row gives
+    one row; other columns stay.
     """
-    ship_package(docs.sparkSession)
-    references = docs.sparkSession.sparkContext.broadcast(language_references(docs))
+    spark = docs.sparkSession
+    ship_package(spark)
+    references = language_references(docs)
+    first = references.orderBy(F.desc("total"), "lang").limit(SENT_LANGUAGES).collect()  # of 500 words each at most
+    sent = spark.sparkContext.broadcast({r.lang: reference(r.classes, r.common) for r in first})
 
-    @F.arrow_udf(VERDICT)
-    def verdict(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = [judge(t.as_py() or b"", lang, references.value) for t, lang in zip(texts, langs.to_pylist(), strict=True)]
+    def columns(rows: list[tuple]) -> pa.Array:
         names = [x.split()[0] for x in VERDICT.split(", ")]
         kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
-        columns = zip(*rows, strict=True) if rows else [()] * len(names)
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        found = zip(*rows, strict=True) if rows else [()] * len(names)
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(found, kinds, strict=True)], names)
 
-    return docs.withColumn(name, verdict(F.col("text").cast("binary"), F.col("lang")))
+    @F.arrow_udf(VERDICT)
+    def verdict(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return columns([judge(t.as_py() or b"", sent.value.get(lang))
+                        for t, lang in zip(texts, langs.to_pylist(), strict=True)])
+
+    @F.arrow_udf(VERDICT)
+    def verdict_of_joined(texts: pa.Array, classes: pa.Array, common: pa.Array) -> pa.Array:
+        return columns([judge(t.as_py() or b"", reference(k.as_py(), w.as_py()) if k.is_valid else None)
+                        for t, k, w in zip(texts, classes, common, strict=True)])
+
+    text = F.col("text").cast("binary")
+    if len(first) < SENT_LANGUAGES:
+        return docs.withColumn(name, verdict(text, "lang"))
+    # documents of the large languages aren't shuffled
+    large = F.coalesce(F.col("lang").isin([r.lang for r in first]), F.lit(True))
+    others = references.select(F.col("lang").alias("_lang"), "classes", "common")
+    joined = docs.where(~large).join(others, F.col("lang") == F.col("_lang"), "left")
+    return docs.where(large).withColumn(name, verdict(text, "lang")).unionByName(
+        joined.withColumn(name, verdict_of_joined(text, "classes", "common")).select(*docs.columns, name))
