@@ -27,7 +27,7 @@ ASSIGNS = r"[:=]\s*[\"'`]?$"
 SAMPLE_PATH = r"(?i)(test|example|sample|doc|fixture|mock)"
 SETTINGS_PATH = r"(?i)(\.env|conf|config|settings|secret|\.ya?ml|\.ini|\.properties)"
 COMMON_SHARE = 1e-5     # share of all words that puts a word in the dictionary: at most 100,000 are
-SAMPLE_ROWS = 20_000    # labelled findings that the forest is trained on at most
+SAMPLE_ROWS = 10_000    # different labelled findings of each kind that the forest is trained on at most
 MIN_PROBABILITY = 0.5
 MASK = "[SECRET]"
 
@@ -104,8 +104,8 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
 
     ``labelled`` holds findings with the columns of ``described`` and
     ``is_secret`` (1.0 or 0.0); without it those that ``labelled_by_context``
-    settles are used. The forest is trained on at most SAMPLE_ROWS of them, in
-    hash order. If they are all of one kind there is nothing to learn and
+    settles are used. The forest is trained on at most SAMPLE_ROWS different ones
+    of each kind, in hash order, so copies don't crowd out others. If they are all of one kind there is nothing to learn and
     every candidate is returned with that kind's probability. Null texts hold
     nothing; a null ``doc_id`` or ``source`` stays null; repeated rows repeat
     their findings.
@@ -114,8 +114,9 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
     docs = docs.select("doc_id", "text", "source")
     found = described(candidates(docs), dictionary(docs)).checkpoint()
     known = labelled_by_context(found) if labelled is None else labelled
-    sample = (known.select("is_secret", *features(), F.xxhash64("value", "before", "after").alias("h"))
-              .orderBy("h").limit(SAMPLE_ROWS).checkpoint())
+    different = known.select("is_secret", "value", *features()).distinct().withColumn("h", F.xxhash64("value", *features()))
+    secret, clean = (different.where(F.col("is_secret") == kind).orderBy("h").limit(SAMPLE_ROWS) for kind in (1.0, 0.0))
+    sample = secret.union(clean).checkpoint()
     kinds = {r.is_secret for r in sample.select("is_secret").distinct().collect()}
     if len(kinds) < 2:
         scored = found.withColumn("probability", F.lit(1.0 if not kinds else kinds.pop()))
