@@ -1,6 +1,7 @@
 """Secret scan: broad candidates, and a random forest that removes false positives.
 
-Candidates are long runs of key characters that hold a digit. Each is
+Candidates are long runs of key characters that hold a digit, keys of known
+formats, and shorter values assigned to a credential's name. Each is
 described by its length, the kinds of character that follow each other in it,
 how much of it common words cover, the path it was found under and the words
 beside it. A random forest learns from labelled findings which candidates are
@@ -12,23 +13,35 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorkit.session import ensure_checkpoint_dir
 
-KEY = "[A-Za-z0-9+/_=.@-]"
-#: A whole run of at least 16 key characters with a digit.
-CANDIDATE = rf"(?<!{KEY})(?=[A-Za-z+/_=.@-]*+[0-9]){KEY}{{16,}}+"
+KEY = "[A-Za-z0-9+/_.@-]"
+CREDENTIAL = "(?i:token|secret|passw|pwd|api.?key|access.?key|auth|credential|private)"
+#: Beginning, further characters and their least number, of keys that services hand out.
+KEY_FORMATS = [("AKIA", "A-Z0-9", 16), ("ASIA", "A-Z0-9", 16), ("AIza", "A-Za-z0-9_-", 35), ("ghp_", "A-Za-z0-9", 36),
+               ("gho_", "A-Za-z0-9", 36), ("ghs_", "A-Za-z0-9", 36), ("github_pat_", "A-Za-z0-9_", 50),
+               ("glpat-", "A-Za-z0-9_-", 20), ("sk_live_", "A-Za-z0-9", 24), ("rk_live_", "A-Za-z0-9", 24),
+               ("sk-", "A-Za-z0-9_-", 40), ("xoxb-", "A-Za-z0-9-", 40), ("xoxp-", "A-Za-z0-9-", 40),
+               ("npm_", "A-Za-z0-9", 36), ("hf_", "A-Za-z0-9", 34), ("SG.", "A-Za-z0-9_.-", 60), ("eyJ", "A-Za-z0-9_.-", 40)]
+KNOWN = "(?:" + "|".join(f"{start.replace('.', '[.]')}[{chars}]{{{n}}}" for start, chars, n in KEY_FORMATS) + ")"
+#: A value of at least 6 characters that is assigned to a credential's name. The first condition is the cheaper one.
+ASSIGNED = (rf"(?<=[:=]\s{{0,2}}[\"'`]?)(?<={CREDENTIAL}[A-Za-z0-9_.-]{{0,20}}[\"'`]?\s{{0,2}}[:=]\s{{0,2}}[\"'`]?)"
+            r"[^\s\"'`,;:=<>()\[\]{}\\][^\s\"'`,;<>()\[\]{}\\]{5,}+")
+#: A whole run of at least 16 key characters with a digit, or of a known format, that isn't itself a name before '='.
+RUN = rf"(?<!{KEY})(?=[A-Za-z+/_.@-]*+[0-9]|{KNOWN}){KEY}{{16,}}+(?!\s?=\s?[\"'`]?{KEY})(?:={{1,2}})?+"
+CANDIDATE = f"(?:{ASSIGNED}|{RUN})"
 #: The same after up to two words, from a word's start or the last candidate on; the next word isn't consumed.
 IN_CONTEXT = rf"(?:\G|(?<!\S))((?:\S++\s++){{0,2}}?\S*?)({CANDIDATE})(?=(\S*+(?:\s++\S++)?))"
-NAMES_SECRET = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|credential|private)"
 ASSIGNS = r"[:=]\s*[\"'`]?$"
 SAMPLE_PATH = r"(?i)(test|example|sample|doc|fixture|mock)"
 SETTINGS_PATH = r"(?i)(\.env|conf|config|settings|secret|\.ya?ml|\.ini|\.properties)"
 COMMON_SHARE = 1e-5     # share of all words that puts a word in the dictionary: at most 100,000 are
 SAMPLE_ROWS = 10_000    # different labelled findings of each kind that the forest is trained on at most
 MIN_PROBABILITY = 0.5
+EXAMPLES = 10           # made-up keys of each known format that the forest is trained on
 MASK = "[SECRET]"
 
 
@@ -49,10 +62,11 @@ def features() -> dict[str, Column]:
         "f_case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "f_vowel_to_consonant": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
         "f_only_hex": F.col("value").rlike("^[0-9a-fA-F]+$"),
+        "f_known": F.col("value").rlike(f"^{KNOWN}"),
         "f_covered": F.col("covered"),
         "f_sample_path": F.coalesce(F.col("path").rlike(SAMPLE_PATH), F.lit(False)),
         "f_settings_path": F.coalesce(F.col("path").rlike(SETTINGS_PATH), F.lit(False)),
-        "f_named": F.col("before").rlike(NAMES_SECRET),
+        "f_named": F.col("before").rlike(CREDENTIAL),
         "f_assigned": F.col("before").rlike(ASSIGNS),
         "f_quoted": F.col("after").rlike("^[\"'`]"),
     }
@@ -89,13 +103,39 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
 def labelled_by_context(found: DataFrame) -> DataFrame:
     """Findings that their context settles, with ``is_secret``.
 
-    A value of letters and digits that is assigned to a credential's name is a
-    secret; mail addresses and plain numbers are not. Others are left out.
+    A key of a known format is a secret, and so is a value of letters and digits
+    that is assigned to a credential's name. Mail addresses, plain numbers and
+    common words are not. Others are left out.
     """
-    mixed = F.col("value").rlike("[A-Za-z]") & ~F.col("value").contains("@")
-    secret = mixed & (F.col("f_named") == 1) & (F.col("f_assigned") == 1)
-    clean = F.col("value").contains("@") | F.col("value").rlike("^[0-9.=_/+-]+$")
-    return found.withColumn("is_secret", F.when(secret, 1.0).when(clean, 0.0)).where("is_secret is not null")
+    value, assigned = F.col("value"), (F.col("f_named") == 1) & (F.col("f_assigned") == 1)
+    mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & ~value.contains("@")
+    word = value.rlike("^[A-Za-z]?[a-z]+$") & (F.col("f_covered") == 1)
+    clean = value.contains("@") | value.rlike("^[0-9.=_/+-]+$") & ~assigned | word
+    return found.withColumn("is_secret", F.when((F.col("f_known") == 1) | mixed & assigned, 1.0).when(clean, 0.0)) \
+        .where("is_secret is not null")
+
+
+def made_up_findings(spark: SparkSession) -> DataFrame:
+    """Candidates as ``candidates`` gives them: keys of each known format, bare and assigned, and clean values.
+
+    A corpus may hold none of a format, or nothing clean, and the forest has to know both.
+    """
+    def listed(rows: list[tuple], *names: str) -> Column:
+        return F.explode(F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(r, names, strict=True))) for r in rows)))
+
+    around = [("it is ", ""), ("", " and"), ("API_KEY=", ""), ('secret_key = "', '"')]
+    text = F.concat(*(F.base64(F.unhex(F.sha2(F.concat(F.col("id").cast("string"), F.lit(k)), 512))) for k in "ab"))
+    ids = spark.range(EXAMPLES, numPartitions=1).withColumn("text", text)
+    fitting = F.when(F.col("f.chars").contains("a-z"), F.col("text")).otherwise(F.upper("text"))
+    chosen = F.regexp_replace(fitting, F.concat(F.lit("[^"), "f.chars", F.lit("]")), F.lit(""))
+    keys = (ids.select("text", listed(KEY_FORMATS, "start", "chars", "n").alias("f"))
+            .select(F.concat("f.start", F.substring(chosen, F.lit(1), F.col("f.n"))).alias("value"))
+            .select("value", listed(around, "before", "after").alias("c")))
+    number = F.rpad(F.regexp_replace("text", "[^0-9]", ""), 16, "0")
+    clean = (ids.select(F.explode(F.array(F.concat(F.lit("some.person"), number, F.lit("@mail.example")), number)).alias("value"))
+             .select("value", listed(around[:2], "before", "after").alias("c")))
+    return keys.union(clean).select(F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("path"),
+                                    "c.before", "value", "c.after")
 
 
 def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
@@ -104,7 +144,7 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
 
     ``labelled`` holds findings with the columns of ``described`` and
     ``is_secret`` (1.0 or 0.0); without it those that ``labelled_by_context``
-    settles are used. The forest is trained on at most SAMPLE_ROWS different ones
+    settles are used, with made-up keys of known formats. The forest is trained on at most SAMPLE_ROWS different ones
     of each kind, in hash order, so copies don't crowd out others. If they are all of one kind there is nothing to learn and
     every candidate is returned with that kind's probability. Null texts hold
     nothing; a null ``doc_id`` or ``source`` stays null; repeated rows repeat
@@ -112,11 +152,16 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text", "source")
-    found = described(candidates(docs), dictionary(docs)).checkpoint()
+    words = dictionary(docs).checkpoint()
+    found = described(candidates(docs), words).checkpoint()
     known = labelled_by_context(found) if labelled is None else labelled
     different = known.select("is_secret", "value", *features()).distinct().withColumn("h", F.xxhash64("value", *features()))
     secret, clean = (different.where(F.col("is_secret") == kind).orderBy("h").limit(SAMPLE_ROWS) for kind in (1.0, 0.0))
-    sample = secret.union(clean).checkpoint()
+    sample = secret.union(clean).drop("h")
+    if labelled is None:
+        made_up = labelled_by_context(described(made_up_findings(docs.sparkSession), words))
+        sample = sample.union(made_up.select(sample.columns))
+    sample = sample.checkpoint()
     kinds = {r.is_secret for r in sample.select("is_secret").distinct().collect()}
     if len(kinds) < 2:
         scored = found.withColumn("probability", F.lit(1.0 if not kinds else kinds.pop()))
@@ -130,7 +175,12 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
 
 
 def _masked(text: Column, values: Column) -> Column:
-    return F.aggregate(values, text, lambda t, v: F.replace(t, v, F.lit(MASK)))
+    def replaced(t: Column, v: Column) -> Column:
+        # a short value can be part of ordinary words
+        whole = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), v, F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(F.length(v) >= 16, F.replace(t, v, F.lit(MASK))).otherwise(F.regexp_replace(t, whole, F.lit(MASK)))
+
+    return F.aggregate(values, text, replaced)
 
 
 def without_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
