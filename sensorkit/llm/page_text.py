@@ -201,13 +201,17 @@ def page_texts(pages: DataFrame) -> DataFrame:
     # the last group takes the rest, so that no page of a larger host is alone
     last = F.greatest(F.lit(0), F.floor(F.col("total") / NEIGHBOURS) - 1)
     grouped = (ranged.withColumn("within", within).join(starts, ["host", "range"])
-               .select("row", "host", "path", "codes", place.alias("place"),
-                       F.least(F.floor(place / NEIGHBOURS), last).alias("group")))
+               .select("row", "host", "path", "codes", place.alias("place"), last.alias("last")))
+    # a group also gets the page before it and the page after it, for comparison only
+    group_of = [F.least(F.floor((F.col("place") + k) / NEIGHBOURS), F.col("last")) for k in (0, -1, 1)]
+    grouped = (grouped.withColumn("own", group_of[0])
+               .withColumn("group", F.explode(F.array_distinct(F.array(*group_of)))).where("group >= 0")
+               .select("row", "host", "path", "codes", "place", "group", (F.col("group") == F.col("own")).alias("own")))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("place")
         kept = unshared_blocks(table["path"].to_pylist(), [c.values.to_numpy() for c in table["codes"]])
-        return pa.table({"row": table["row"], "unshared": pa.array(kept, pa.list_(pa.bool_()))})
+        return pa.table({"row": table["row"], "unshared": pa.array(kept, pa.list_(pa.bool_()))}).filter(table["own"])
 
     @F.arrow_udf("string")
     def text_of(column: pa.Array, unshared: pa.Array) -> pa.Array:

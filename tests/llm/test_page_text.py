@@ -55,3 +55,11 @@ def test_large_host_and_empty_table(spark):
     frame = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
     assert {(r.page_id, r.text) for r in P.page_texts(frame).collect()} == {(k, f"Text {k}") for k in range(300)}
     assert P.page_texts(frame.limit(0)).collect() == []
+
+
+def test_nearest_page_across_a_group_border(spark):
+    # the notice of a section of two pages, whose places are the last of one group and the first of the next
+    rows = [(k, f"http://a.example/{'s/' if k in (63, 64) else 'a/' if k < 63 else 'z/'}{k:04}",
+             plain(f"<p>Text {k}" + ("<p>Notice of s" if k in (63, 64) else ""))) for k in range(192)]
+    frame = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+    assert sorted((r.page_id, r.text) for r in P.page_texts(frame).collect()) == [(k, f"Text {k}") for k in range(192)]
