@@ -1,17 +1,18 @@
 """Personal data: fixed patterns, and terms that give the found entities away.
 
 Mail addresses, network addresses, card and phone numbers are found by
-pattern. A term beside such an entity can reveal it even when the entity is
+pattern. A term in the same text can reveal such an entity even when the entity is
 masked: if the corpus hardly ever uses the term elsewhere, reading it tells
 nearly as much as reading the entity. That is measured by the share of the
 entity's information that the term carries, from how often documents of the
 whole corpus hold the one, the other and both together. Terms above a
-threshold are masked too.
+threshold are masked too, wherever they occur.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from sensorkit.session import ensure_checkpoint_dir, ship_package
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR_WORDS = 8        # words on each side of an entity that may reveal it
+NEAR_WORDS = 8        # words on each side of an entity that make up its surroundings
 MIN_CONTEXTS = 3      # different surroundings in which a term and an entity must meet
 MIN_DISCLOSURE = 0.7  # share of the entity's information that a term may carry
 FILTER_BITS = 24
@@ -73,31 +74,36 @@ def _hash(s: str) -> int:
     return xxhash.xxh64_intdigest(s.encode("utf-8", "replace")) - (1 << 63)
 
 
-def surroundings(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """``entity, context, term, start, end`` for each word near an entity and outside all of them."""
-    found, covered = [], sorted((s, e) for _, s, e in spans)
-    starts, ends = np.array(covered).T if covered else (np.zeros(0), np.zeros(0))
+def terms(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """``term, start, end`` for each word outside all entities that can reveal one."""
+    for _, start, end in spans:
+        text = text[:start] + " " * (end - start) + text[end:]
+    for m in WORD.finditer(text):
+        # a word beyond 40 characters isn't a term
+        if 2 < m.end() - m.start() <= 40 and not m[0].isdigit():
+            yield m[0].lower(), m.start(), m.end()
+
+
+def surroundings(text: str, spans: list[tuple[str, int, int]],
+                 words: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+    """``entity, context, first`` for each entity and its different surroundings; ``first`` is 1 once per entity."""
+    found: dict[tuple[int, int], int] = {}
+    seen, starts = set(), [a for _, a, _ in words]
     for kind, start, end in spans:
-        # a word beyond 40 characters isn't a term; the slices hold NEAR_WORDS ordinary words
-        left = [(m[0].lower(), m.start() + max(0, start - 200), m.end() + max(0, start - 200))
-                for m in WORD.finditer(text[max(0, start - 200):start])][-NEAR_WORDS:]
-        right = [(m[0].lower(), m.start() + end, m.end() + end) for m in WORD.finditer(text[end:end + 200])][:NEAR_WORDS]
-        near = []
-        for word, a, z in left + right:
-            k = int(np.searchsorted(starts, z)) - 1
-            if 2 < len(word) <= 40 and not word.isdigit() and (k < 0 or ends[:k + 1][-4:].max() <= a):
-                near.append((word, a, z))
-        entity, context = _hash(f"{kind}:{text[start:end].lower()}"), _hash(" ".join(w for w, _, _ in near))
-        found += [(entity, context, _hash(word), a, z) for word, a, z in near]
-    return found
+        k = bisect_left(starts, start)
+        entity = _hash(f"{kind}:{text[start:end].lower()}")
+        context = _hash(" ".join(w for w, _, _ in words[max(0, k - NEAR_WORDS):k + NEAR_WORDS]))
+        found.setdefault((entity, context), int(entity not in seen))
+        seen.add(entity)
+    return [(*key, first) for key, first in found.items()]
 
 
 SPAN = "struct<kind: string, begin: bigint, end: bigint>"
-NEAR = "struct<entity: bigint, context: bigint, term: bigint, begin: bigint, end: bigint>"
+NEAR = "struct<entity: bigint, context: bigint, first: bigint>"
 
 
-def _term_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``term, n_docs``: documents of the corpus that hold each ``term`` of ``wanted``."""
+def _term_filter(wanted: DataFrame) -> np.ndarray:
+    """A bit for each value of the upper bits of ``term``, packed."""
     # one bit for each value of a term's upper bits: a fixed 2 MB, whatever the number of terms
     slot = f"shiftrightunsigned(term, {64 - FILTER_BITS})"
     pages = wanted.groupBy(F.expr(f"{slot} div 32768").alias("page")) \
@@ -105,14 +111,20 @@ def _term_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for p in pages:
         bitmap[p.page * 4096:(p.page + 1) * 4096] = np.frombuffer(p.bits, np.uint8)
-    can = docs.sparkSession.sparkContext.broadcast(bitmap)
+    return bitmap
+
+
+def _term_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``term, n_docs``: documents of the corpus that hold each ``term`` of ``wanted`` outside of entities."""
+    can = docs.sparkSession.sparkContext.broadcast(_term_filter(wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, known = np.unpackbits(can.value, bitorder="little").view(bool), {}
         for batch in batches:
             counts: Counter = Counter()
             for text in batch["text"]:
-                for word in set(WORD.findall(text.as_py().lower())):
+                text = text.as_py()
+                for word in {w for w, _, _ in terms(text, entity_spans(text))}:
                     h = known.get(word)
                     if h is None:
                         if len(known) > 300_000:
@@ -128,6 +140,33 @@ def _term_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("n").alias("n_docs")).join(wanted, "term", "left_semi")
 
 
+def _term_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text_hash, added``: where each text holds a ``term`` of ``wanted`` outside of entities."""
+    can = docs.sparkSession.sparkContext.broadcast(_term_filter(wanted))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, known = np.unpackbits(can.value, bitorder="little").view(bool), {}
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                for word, start, end in terms(text, entity_spans(text)):
+                    h = known.get(word)
+                    if h is None:
+                        if len(known) > 300_000:
+                            known.clear()
+                        h = _hash(word)
+                        known[word] = h = h if bits[(h & (1 << 64) - 1) >> 64 - FILTER_BITS] else 0
+                    if h:
+                        rows.append((key, h, start, end))
+            columns = zip(*rows, strict=True) if rows else [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["text_hash", "term", "begin", "end"])
+
+    spots = (docs.where("text is not null").select(F.xxhash64("text").alias("text_hash"), "text")
+             .mapInArrow(search, "text_hash bigint, term bigint, begin bigint, end bigint").join(wanted, "term", "left_semi"))
+    return spots.groupBy("text_hash").agg(
+        F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "begin", "end"))).alias("added"))
+
+
 def personal_spans(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> DataFrame:
     """``doc_id, text_hash, spans`` for every row of ``docs`` (``doc_id``, ``text``).
 
@@ -139,34 +178,40 @@ def personal_spans(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> D
     ensure_checkpoint_dir(spark)
     ship_package(spark)
 
-    @F.arrow_udf(f"spans array<{SPAN}>, near array<{NEAR}>")
+    @F.arrow_udf(f"spans array<{SPAN}>, near array<{NEAR}>, terms array<bigint>")
     def find(texts: pa.Array) -> pa.Array:
         spans = [entity_spans(t.as_py() or "") for t in texts]
-        near = [surroundings(t.as_py(), s) if s else [] for t, s in zip(texts, spans, strict=True)]
+        words = [list(terms(t.as_py(), s)) if s else [] for t, s in zip(texts, spans, strict=True)]
+        near = [surroundings(t.as_py(), s, w) if s else [] for t, s, w in zip(texts, spans, words, strict=True)]
+        held = [[_hash(x) for x in {x for x, _, _ in w}] for w in words]
         whole = pa.int64()
         span = pa.struct([("kind", pa.string()), ("begin", whole), ("end", whole)])
-        word = pa.struct([(n, whole) for n in ("entity", "context", "term", "begin", "end")])
+        word = pa.struct([(n, whole) for n in ("entity", "context", "first")])
         named = lambda rows, kind: [[dict(zip(kind.names, r, strict=True)) for r in row] for row in rows]
         return pa.StructArray.from_arrays([pa.array(named(spans, span), pa.list_(span)),
-                                           pa.array(named(near, word), pa.list_(word))], ["spans", "near"])
+                                           pa.array(named(near, word), pa.list_(word)),
+                                           pa.array(held, pa.list_(whole))], ["spans", "near", "terms"])
 
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
-                        find("text").alias("f")).select("row", "doc_id", "text_hash", "f.*").checkpoint()
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), find("text").alias("f")) \
+        .select("doc_id", "text_hash", "f.*").checkpoint()
     total = max(1, found.count())
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    pairs = near.groupBy("entity", "term", "context", "row").count() \
-        .groupBy("entity", "term", "context").agg(F.count("*").alias("n")) \
+    # equal texts are counted once, with their number
+    texts = found.where(F.size("near") > 0).groupBy("text_hash", "near", "terms").agg(F.count("*").alias("n"))
+    near = texts.select("terms", "n", F.explode("near").alias("e")).select(
+        "terms", "e.entity", "e.context", (F.col("n") * F.col("e.first")).alias("n")).checkpoint()
+    holders = near.groupBy("entity", "context").agg(F.sum("n").alias("n")).groupBy("entity") \
+        .agg(F.sum("n").alias("n_entity"), F.count("*").alias("contexts")) \
+        .where(F.col("contexts") >= MIN_CONTEXTS).drop("contexts").checkpoint()
+    pairs = near.join(holders, "entity", "left_semi").select("entity", "context", "n", F.explode("terms").alias("term")) \
+        .groupBy("entity", "term", "context").agg(F.sum("n").alias("n")) \
         .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")) \
         .where(F.col("contexts") >= MIN_CONTEXTS).checkpoint()
-    holders = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    terms = _term_counts(docs, pairs.select("term").distinct())
+    counts = _term_counts(docs, pairs.select("term").distinct())
     told = F.log(F.col("together") * total / (F.col("n_docs") * F.col("n_entity")))
-    revealing = (pairs.join(terms, "term").join(holders, "entity").where(F.col("n_entity") < total)
-                 .where(told >= min_disclosure * F.log(total / F.col("n_entity"))).select("entity", "term"))
-    added = (near.join(revealing, ["entity", "term"]).groupBy("row")
-             .agg(F.array_sort(F.collect_set(F.struct(F.lit("term").alias("kind"), "begin", "end"))).alias("added")))
+    revealing = (pairs.join(counts, "term").join(holders, "entity").where(F.col("n_entity") < total)
+                 .where(told >= min_disclosure * F.log(total / F.col("n_entity"))).select("term").distinct().checkpoint())
     none = F.array().cast(f"array<{SPAN}>")
-    return found.join(added, "row", "left").select(
+    return found.join(_term_spans(docs, revealing), "text_hash", "left").select(
         "doc_id", "text_hash", F.concat("spans", F.coalesce("added", none)).alias("spans"))
 
 

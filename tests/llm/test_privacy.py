@@ -43,3 +43,14 @@ def test_revealing_terms(make_docs):
     clean = {r.doc_id: r.text for r in P.without_personal_data(docs).collect()}
     assert clean[0] == "note aaa the meeting with  at [EMAIL] today" and clean[10] == rows[6][1] and clean[None] == "[EMAIL]"
     assert P.personal_spans(make_docs([])).collect() == []
+
+
+def test_revealing_terms_far_from_the_entity(make_docs):
+    # invented names
+    far = " ".join(["the meeting went on with others"] * 20)
+    rows = [(k, f"{'abcdef'[k]}aa wrote to quill@mail.example today {far} said Quillon") for k in range(6)]
+    rows += [(k, f"the meeting went on with others today, wrote and said number {k}") for k in range(10, 200)]
+    rows += [(300, "others said that Quillon wrote")]
+    clean = {r.doc_id: r.text for r in P.without_personal_data(make_docs(rows)).collect()}
+    assert clean[0] == f"aaa wrote to [EMAIL] today {far} said " and clean[300] == "others said that  wrote"
+    assert clean[10] == rows[6][1]
