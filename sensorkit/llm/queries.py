@@ -1,12 +1,12 @@
-"""The corpus operators over whole tables: each job takes (spark, folder)."""
+"""The corpus operators over whole tables: each job takes (spark, folder), or the documents themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorkit.llm import (decontaminate, near_copies, page_text, privacy, quality, repeats, secrets, sharding,
-                           tokens, toxicity)
+from sensorkit.llm import (decontaminate, manifest, near_copies, packing, page_text, periodic, privacy, quality, repeats, secrets,
+                           sharding, tokens, toxicity)
 from sensorkit.sources.tables import read_table
 
 
@@ -75,3 +75,33 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes of every document that an earlier document has too, and a hash of the rest."""
     kept = repeats.without_repeats(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Passages that repeat periodically in every document, the one with the most repeats, and hashes of the rest."""
+    found = periodic.with_periodic_runs(docs.select("doc_id", "text"))
+    runs = F.col("periodic.runs")
+    # exact for texts below some 100 million words: fractions that differ then differ as doubles
+    ranked = F.transform(runs, lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r.alias("run")))
+    best = F.array_max(ranked)["run"]
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size(runs).cast("bigint").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.call_function("div", 1000 * best["length"], best["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
+
+
+def row_proofs(docs: DataFrame, received: Column) -> DataFrame:
+    """Hashes of every document up to the root of all, and whether the text ``received`` still leads to that root."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    rows = manifest.manifest(docs, [*columns, "text"], "lang", "doc_id",
+                             keep={"received_leaf": manifest.leaf_hash(*columns, received)})
+    rows = rows.withColumn("folded_root", manifest.fold(F.col("received_leaf"), F.col("path")))
+    return rows.select("doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+                       "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens go in training sequences of 2048 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.packed(docs, keep_ids=False).drop("ids")
