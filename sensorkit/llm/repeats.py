@@ -119,11 +119,27 @@ def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[cuts[0]:cuts[-1]], cuts - cuts[0]
 
 
+def stretches(cuts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where to cut joined texts: at their borders, and every PIECE bytes from a long text's own start.
+
+    So a text is cut alike whatever texts it is joined with, and gives the same runs.
+    """
+    long = np.flatnonzero(np.diff(cuts) > PIECE)
+    borders = np.unique(np.concatenate([cuts, *[np.arange(cuts[k], cuts[k + 1], PIECE) for k in long]]))
+    at = 0
+    while at < len(borders) - 1:
+        stop = int(np.searchsorted(borders, borders[at] + PIECE, "right")) - 1
+        yield int(borders[at]), int(borders[stop])
+        at = stop
+
+
 def runs(raw: np.ndarray, cuts: np.ndarray) -> Iterator[Runs]:
     """The runs of joined texts, stretch by stretch; none crosses the end of a text."""
     ends = cuts[1:]
-    for offset in range(0, len(raw) - MATCH_BYTES + 1, PIECE):
-        words = raw[offset:offset + PIECE + MATCH_BYTES - 1].astype(np.uint64)
+    for offset, stop in stretches(cuts):
+        if offset + MATCH_BYTES > len(raw):
+            break
+        words = raw[offset:stop + MATCH_BYTES - 1].astype(np.uint64)
         for shift in (1, 2, 4):
             words = words[:-shift] | (words[shift:] << _u(8 * shift))
         n = len(words) - SEED_BYTES + 8
@@ -134,7 +150,7 @@ def runs(raw: np.ndarray, cuts: np.ndarray) -> Iterator[Runs]:
             least, width = np.minimum(least[:-width], least[width:]), 2 * width
         rest = SEEDS - width
         least = np.minimum(least[:len(least) - rest], least[rest:])
-        near = ends[np.searchsorted(ends, offset, "right"):np.searchsorted(ends, offset + PIECE + MATCH_BYTES, "right")] - offset
+        near = ends[np.searchsorted(ends, offset, "right"):np.searchsorted(ends, stop + MATCH_BYTES, "right")] - offset
         new = _changes(least)
         for cut in (near, near - MATCH_BYTES + 1):
             new[cut[(cut > 0) & (cut < len(new))]] = True

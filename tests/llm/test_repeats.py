@@ -43,5 +43,17 @@ def test_equals_brute_force(make_docs, batches):
     assert got == plain(rows)
 
 
+@pytest.mark.parametrize("batches", [1, 3])
+def test_texts_longer_than_a_stretch(make_docs, batches):
+    """Texts give the same runs wherever they lie among others, so that none loses bytes of its own."""
+    rng = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz    "
+    texts = ["".join(rng.choices(letters, k=n)) for n in (150_000, 700, 150_000, 40_000, 65_536, 90, 30_000, 66_000)]
+    rows = list(enumerate(texts)) + [(10, texts[2][70_000:70_300] + texts[1]), (11, texts[0][60_000:80_000]), (12, texts[4][1:])]
+    docs = make_docs(rows[::-1]).coalesce(1)
+    got = sorted((tuple(r[:4]) + (bytes(r[4]),) for r in R.without_repeats(docs, batches).collect()), key=str)
+    assert got == plain(rows)
+
+
 def test_empty_table(make_docs):
     assert R.without_repeats(make_docs([])).collect() == []
