@@ -23,7 +23,7 @@ def _emit(rows: list[tuple[Column, Column, dict[str, Column]]]) -> Column:
 
 
 def count_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq",
-                    width: int = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                    width: int | Column = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Changelog of the count of non-null keys per key.
 
     The null key's count stays 0, so only its first reading adds a row.
@@ -41,29 +41,36 @@ def count_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq
 
 
 def mean_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq",
-                   value: str = "field_3", width: int = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   value: str = "field_3", width: int | Column = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Changelog of the mean of non-null values per key (null while none, NaN
-    once a NaN was seen). Null equals null and NaN equals NaN."""
+    once a NaN was seen). Null equals null and NaN equals NaN.
+
+    Changes are decided on exact sums of the values as decimals: a float round-off is not a change.
+    """
     base = readings.where(F.col(key).isNotNull())
-    runs = ordered.running_sums(base, key, order, value, width)
-    c = F.col
-    before = ordered.mean_of(c("num_before"), c("sum_before"), c("nan_before"))
-    after = ordered.mean_of(c("num_values"), c("sum_values"), c("nan_values"))
-    first = c("rows_before") == 0
-    # compared exactly: a float round-off is not a change
-    same = ordered.same_mean(c("num_before"), c("sum_before"), c("nan_before"),
-                             c("num_values"), c("sum_values"), c("nan_values"))
-    changed = first | ~same
+    adds = base.select(order, key, *[c.alias(n) for n, c in ordered.exact_sums(value).items()])
+    return mean_changes(adds, key, order, width)
+
+
+def mean_changes(adds: DataFrame, key: str, order: str, width: int | Column = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The changelog of the mean from rows that say what they add to the exact sums."""
+    runs = ordered.running_sums(adds, key, order, width)
+    before = [F.col(f"{n}_before") for n in ordered.SUMS]
+    after = [b + F.col(n) for b, n in zip(before, ordered.SUMS)]
+    num, whole, part, nans = before
+    first = F.col("rows_before") == 0
+    same = ((nans > 0) | ((F.col("num") == 0) & (F.col("nans") == 0))
+            | ((F.col("nans") == 0) & (num > 0) & ordered.keeps_mean(num, whole, part, F.col("whole"), F.col("part"))))
     changes = _emit([
-        (changed & ~first, F.lit(False), {"mean": before}),
-        (changed, F.lit(True), {"mean": after}),
+        (~first & ~same, F.lit(False), {"mean": ordered.mean_of(*before)}),
+        (first | ~same, F.lit(True), {"mean": ordered.mean_of(*after)}),
     ])
     return (runs.select(order, key, F.explode(changes).alias("c"))
             .select(order, "c.is_add", key, "c.mean"))
 
 
 def top_two_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq",
-                      value: str = "field_3", width: int = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                      value: str = "field_3", width: int | Column = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Changelog of the (rank, tmp) rows of each key's two largest values.
 
     Old rows not in the new set are retracted, then new rows not in the old

@@ -28,8 +28,10 @@ B = "_bucket"
 UNBOUNDED = Window.unboundedPreceding
 
 
-def seq_bucket(order: str, width: int) -> Column:
-    return F.expr(f"`{order}` div {int(width)}")
+def seq_bucket(order: str, width: int | Column) -> Column:
+    """Buckets of ``width`` values of ``order``. An order of several columns, in a
+    struct, brings its own bucket column, which must not fall along the order."""
+    return width if isinstance(width, Column) else F.expr(f"`{order}` div {int(width)}")
 
 
 def bucketed(df: DataFrame, keys: list[str], bucket: Column, order_cols: list[str],
@@ -200,66 +202,58 @@ def running_counts(readings: DataFrame, key: str, order: str = "seq",
             .drop("_local", "carry_n", "_kv", "_kn", B))
 
 
-# Exact running sums: Spark keeps the scale of decimal(38, s) through sums and
-# additions when s <= 6, so prefixes and carries add up without rounding.
-EXACT = "decimal(38,6)"
+# Exact sums of doubles as decimals: whole units and 10^-27 parts are summed
+# apart, as whole numbers, so that no addition rounds. Sums hold 10^11 values.
+PARTS = 27
+WHOLE = "decimal(38,0)"
+SUMS = ["num", "whole", "part", "nans"]
 
 
-def running_sums(readings: DataFrame, key: str, order: str, value: str,
-                 width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Each reading (once per ``order`` value) with its key's running sums, exact.
+def exact_sums(value: str) -> dict[str, Column]:
+    """What one value adds to each of SUMS; null adds nothing.
 
-    Numeric values are summed as ``decimal(38,6)``, so results do not depend
-    on the order of additions or on bucket boundaries. NaN values are counted
-    apart. For the prefix before the row and the prefix up to it, adds
-    ``rows_before``; ``num_before``/``num_values`` (numeric values);
-    ``sum_before``/``sum_values``; ``nan_before``/``nan_values``.
+    Digits are those of the shortest decimal that gives the double. Digits after the
+    27th decimal place are rounded off; a value of 10^27 or more counts as NaN.
     """
-    rows, w = bucketed(readings, [key], seq_bucket(order, width), [order], unique=order)
     v = F.col(value)
-    rows = (rows.withColumn("_d", F.when(~F.isnan(v), v.cast(EXACT)))
-            .withColumn("_nan", F.when(F.isnan(v), F.lit(1)).otherwise(F.lit(0))))
-    run = w.rowsBetween(UNBOUNDED, 0)
+    text = F.when(~F.isnan(v), F.format_string(f"%.{PARTS}f", v))
+    whole = F.substring_index(text, ".", 1).try_cast("decimal(27,0)").cast(WHOLE)
+    part = F.substring_index(text, ".", -1).try_cast(WHOLE)
+    part = F.when(whole.isNotNull(), F.when(v < 0, -part).otherwise(part).cast(WHOLE))
+    is_number = whole.isNotNull()
+    return {"num": is_number.cast("bigint"), "whole": F.coalesce(whole, F.lit(0).cast(WHOLE)),
+            "part": F.coalesce(part, F.lit(0).cast(WHOLE)), "nans": (v.isNotNull() & ~is_number).cast("bigint")}
+
+
+def running_sums(rows: DataFrame, key: str, order: str, width: int | Column = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Each row (once per ``order`` value) with its key's sums before it, as ``<name>_before`` for
+    each of SUMS, and ``rows_before``. ``rows`` hold what each row adds to SUMS."""
+    rows, w = bucketed(rows, [key], seq_bucket(order, width), [order], unique=order)
+    names = ["rows", *SUMS]
+    rows = rows.withColumn("rows", F.lit(1).cast("bigint"))
     before = w.rowsBetween(UNBOUNDED, -1)
-    rows = (rows.withColumn("_lrn", F.row_number().over(w))
-            .withColumn("_ln", F.count("_d").over(run))
-            .withColumn("_ls", F.sum("_d").over(run))
-            .withColumn("_lnan", F.sum("_nan").over(run))
-            .withColumn("_lsb", F.sum("_d").over(before)))
-    carry = carry_in(rows, [key], {"n": F.count("_d"), "s": F.sum("_d"), "nan": F.sum("_nan"),
-                                   "r": F.count(F.lit(1))},
-                     {"n": "sum", "s": "sum", "nan": "sum", "r": "sum"})
-    out = join_carry(rows, carry, [key])
-    zero = F.lit(0)
-    cn, cnan = F.coalesce(F.col("carry_n"), zero), F.coalesce(F.col("carry_nan"), zero)
-    has_num = F.col("_d").isNotNull().cast("long")
-    out = (out.withColumn("num_values", F.col("_ln") + cn)
-           .withColumn("num_before", F.col("_ln") + cn - has_num)
-           .withColumn("sum_values", _add(F.col("carry_s"), F.col("_ls")))
-           .withColumn("sum_before", _add(F.col("carry_s"), F.col("_lsb")))
-           .withColumn("nan_values", F.col("_lnan") + cnan)
-           .withColumn("nan_before", F.col("_lnan") + cnan - F.col("_nan"))
-           .withColumn("rows_before", F.col("_lrn") - 1 + F.coalesce(F.col("carry_r"), zero)))
-    return out.drop("_d", "_nan", "_lrn", "_ln", "_ls", "_lnan", "_lsb", "carry_n", "carry_s",
-                    "carry_nan", "carry_r", B)
-
-
-def mean_of(num: Column, total: Column, nans: Column) -> Column:
-    """Mean from an exact state: NaN once a NaN was seen, null while no value.
-    The exact sum is rounded to a double once, then divided."""
-    return (F.when(nans > 0, F.lit(float("nan")))
-            .when(num > 0, total.cast("double") / num))
-
-
-def same_mean(num_a: Column, total_a: Column, nans_a: Column,
-              num_b: Column, total_b: Column, nans_b: Column) -> Column:
-    """Exact equality of two means (NaN equals NaN, null equals null), by
-    cross-multiplying the exact sums instead of dividing."""
-    nan_a, nan_b = nans_a > 0, nans_b > 0
-    both_num = ~nan_a & ~nan_b
-    return ((nan_a & nan_b)
-            | (both_num & (num_a == 0) & (num_b == 0))
-            | (both_num & (num_a > 0) & (num_b > 0) & (total_a * num_b == total_b * num_a)))
+    carry = carry_in(rows, [key], {n: F.sum(n) for n in names}, dict.fromkeys(names, "sum"))
+    out = rows.select("*", *[F.sum(n).over(before).alias(f"_local_{n}") for n in names])
+    out = join_carry(out, carry, [key])
+    for n in names:
+        both = F.coalesce(F.col(f"_local_{n}"), F.lit(0)) + F.coalesce(F.col(f"carry_{n}"), F.lit(0))
+        out = out.withColumn(f"{n}_before", both.cast(WHOLE if n in ("whole", "part") else "bigint"))
+    return out.drop("rows", B, *[f"_local_{n}" for n in names], *[f"carry_{n}" for n in names])
+
+
+def mean_of(num: Column, whole: Column, part: Column, nans: Column) -> Column:
+    """Mean from exact sums: NaN once a NaN was seen, null while no value."""
+    total = whole.cast("double") + part.cast("double") / F.lit(10.0 ** PARTS)
+    return F.when(nans > 0, F.lit(float("nan"))).when(num > 0, total / num)
+
+
+def keeps_mean(num: Column, whole: Column, part: Column, next_whole: Column, next_part: Column) -> Column:
+    """Whether one more value leaves the exact mean of ``num`` values as it is: it does if the
+    value, ``num`` times, is their sum."""
+    wholes, parts = next_whole * num - whole, part - next_part * num
+    unit = F.lit(f"1{'0' * PARTS}").cast("decimal(28,0)")
+    # parts of num values make up no more than num whole units
+    return F.when(F.abs(wholes) <= num + 1, wholes.cast("decimal(11,0)") * unit == parts).otherwise(False)
 
 
 def running_top2(readings: DataFrame, key: str, order: str, value: str,

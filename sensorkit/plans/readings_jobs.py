@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorkit.functions.common import epoch_window_end
 from sensorkit.functions.jvm import jvm_split, scaled_key_hash, utf16_length
 from sensorkit.operators import aggregates as agg
-from sensorkit.operators import changelog, ordered
+from sensorkit.operators import changelog, ordered, periods
 from sensorkit.operators.routing import route_by_threshold
 from sensorkit.session import work_path
 from sensorkit.sources.tables import read_table
@@ -163,6 +163,23 @@ def late_rows_per_key(spark: SparkSession, folder: str) -> DataFrame:
                                  F.count(F.lit(1)).alias("total"))
 
 
+# -- periods in event time ------------------------------------------------------
+
+def high_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a sensor stayed above 100: start, end, number of readings and peak."""
+    return periods.high_episodes(_readings(spark, folder), KEY, TIME, ORDER, VALUE, 100.0)
+
+
+def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of more than a day in which a sensor sent nothing, also those still open at the end."""
+    return periods.outages(_readings(spark, folder), KEY, TIME, 86400)
+
+
+def late_window_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten-second windows that a live job closes too early, with what they miss."""
+    return periods.late_window_losses(_readings(spark, folder), KEY, TIME, ORDER, VALUE, size=10, delay=1)
+
+
 # -- top n and quantiles ------------------------------------------------------
 
 def top_two_per_key(spark: SparkSession, folder: str) -> DataFrame:

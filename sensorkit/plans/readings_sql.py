@@ -294,3 +294,29 @@ SELECT coalesce(l.field_1, t.field_1) AS field_1,
        CASE WHEN l.field_1 IS NOT NULL THEN l.field_3 ELSE t.field_3 END AS field_3
 FROM temp_current t FULL OUTER JOIN latest l ON t.field_1 = l.field_1
 """
+
+HIGH_EPISODES_SQL = f"""
+WITH {_ONCE},
+r AS (SELECT *, coalesce(field_3 > 100 AND NOT isnan(field_3), false) AS high FROM once WHERE field_1 IS NOT NULL),
+e AS (SELECT *, count(*) FILTER (NOT high) OVER (PARTITION BY field_1 ORDER BY field_2, seq) AS breaks FROM r)
+SELECT field_1, arg_min(seq, (field_2, seq)) AS first_seq, min(field_2) AS start_time, max(field_2) AS end_time,
+       count(*) AS cnt, max(field_3) AS peak
+FROM e WHERE high GROUP BY field_1, breaks
+"""
+
+SENSOR_OUTAGES_SQL = """
+WITH t AS (SELECT DISTINCT field_1, field_2 FROM readings WHERE field_1 IS NOT NULL),
+n AS (SELECT field_1, field_2 AS last_seen, lead(field_2) OVER (PARTITION BY field_1 ORDER BY field_2) AS next_seen FROM t),
+s AS (SELECT *, coalesce(next_seen, (SELECT max(field_2) FROM readings)) - last_seen AS silent_seconds FROM n)
+SELECT * FROM s WHERE silent_seconds > 86400
+"""
+
+LATE_WINDOW_LOSSES_SQL = f"""
+WITH {_ONCE},
+m AS (SELECT *, field_2 - field_2 % 10 + 10 AS window_end,
+             max(field_2) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM once),
+l AS (SELECT *, coalesce(window_end <= newest - 1, false) AS late FROM m WHERE field_1 IS NOT NULL)
+SELECT field_1, window_end, count(*) FILTER (NOT late) AS cnt_on_time, avg(field_3) FILTER (NOT late) AS mean_on_time,
+       count(*) AS cnt_all, avg(field_3) AS mean_all
+FROM l GROUP BY field_1, window_end HAVING bool_or(late)
+"""

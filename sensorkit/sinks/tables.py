@@ -54,23 +54,27 @@ class KeyedTable:
             current = self.read(updates.sparkSession).withColumn("batch_id", F.lit(int(batch_id)))
             current.write.mode("append").partitionBy("batch_id").parquet(self.snapshots)
 
-    def _latest_snapshot(self, spark: SparkSession):
+    def _latest_snapshot(self, spark: SparkSession, before: int | None):
         try:
             snaps = spark.read.parquet(self.snapshots)
         except Exception:
             return None, None
+        if before is not None:
+            snaps = snaps.where(F.col("batch_id") < before)
         last = snaps.agg(F.max("batch_id").alias("s")).collect()[0]["s"]
         return snaps, last
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Each key's row from its latest batch."""
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Each key's row from its latest batch, of the batches ``before`` one if given."""
         try:
             log = spark.read.parquet(self.path)
         except AnalysisException as error:
             if self.schema and error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return spark.createDataFrame([], self.schema)
             raise
-        snaps, last = self._latest_snapshot(spark)
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        snaps, last = self._latest_snapshot(spark, before)
         if last is not None:
             log = snaps.where(F.col("batch_id") == last).unionByName(
                 log.where(F.col("batch_id") > last))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import random
+from fractions import Fraction
 
 import pytest
 
@@ -70,6 +71,27 @@ def brute_top_two_changelog(rows):
     return out
 
 
+def brute_mean_changelog(rows):
+    sums, out = {}, []
+    for seq, key, _, value in once_in_order(rows):
+        if key is None:
+            continue
+        old = sums.get(key)
+        total, n, nan = old or (Fraction(0), 0, False)
+        if is_nan(value):
+            nan = True
+        elif value is not None:
+            total, n = total + Fraction(repr(value)), n + 1
+        sums[key] = total, n, nan
+        means = ["nan" if s[2] else s[0] / s[1] if s[1] else None for s in (old, sums[key]) if s]
+        shown = [math.nan if m == "nan" else m if m is None else float(m) for m in means]
+        if old is None:
+            out.append((seq, True, key, shown[0]))
+        elif means[0] != means[1]:
+            out += [(seq, False, key, shown[0]), (seq, True, key, shown[1])]
+    return out
+
+
 def brute_moving(rows):
     by_key = {}
     for seq, key, t, value in once_in_order(rows):
@@ -104,6 +126,19 @@ def test_top_two_changelog_against_loop(spark, seed):
     assert problem is None, problem
 
 
+@pytest.mark.parametrize("seed", [8, 9])
+def test_mean_changelog_against_loop(spark, seed):
+    rows = random_readings(seed)
+    scales = [1e-7, 3e-7, 2e-7, 0.1, 1e-20, 123456789.25, -1e-7, 1e22, -2.5]
+    rows += [(1000 + k, f"scale {k % 3}", 0, scales[k * seed % 9]) for k in range(60)] + [(2000, "one", 0, 1e-7), (2001, "one", 0, 3e-7)]
+    rows += [(3000 + k, "thirds", 0, v) for k, v in enumerate([0.1, 0.2, 0.15, 0.15, 0.1, 0.2])]
+    got = rows_of(changelog.mean_changelog(spark.createDataFrame(rows, READINGS), width=5))
+    expected = brute_mean_changelog(rows)
+    assert sorted(r[:3] for r in got) == sorted(r[:3] for r in expected)
+    means = {r[:3]: r[3] for r in expected}
+    assert all(means[r[:3]] == r[3] or is_nan(r[3]) and is_nan(means[r[:3]]) or math.isclose(r[3], means[r[:3]], rel_tol=1e-12) for r in got)
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_moving_stats_against_loop(spark, seed):
     rows = random_readings(seed)
