@@ -123,15 +123,18 @@ _DEC = "CASE WHEN NOT isnan(field_3) THEN CAST(field_3 AS DECIMAL(38,6)) END"
 _NUM = "CASE WHEN NOT isnan(field_3) THEN 1 END"
 _NAN = "CASE WHEN isnan(field_3) THEN 1 END"
 
-MEAN_CHANGELOG_SQL = f"""
-WITH {_ONCE},
-k AS (SELECT seq, field_1,
+
+def mean_changelog_sql(source: str, rows: str, order: str) -> str:
+    """``source`` defines the table ``rows``, whose readings follow each other by ``order``."""
+    return f"""
+WITH {source},
+k AS (SELECT {order}, field_1,
              row_number() OVER w AS r,
              sum({_DEC}) OVER w AS s_a, count({_NUM}) OVER w AS n_a, count({_NAN}) OVER w AS x_a,
              sum({_DEC}) OVER b AS s_b, count({_NUM}) OVER b AS n_b, count({_NAN}) OVER b AS x_b
-      FROM once WHERE field_1 IS NOT NULL
-      WINDOW w AS (PARTITION BY field_1 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
-             b AS (PARTITION BY field_1 ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+      FROM {rows} WHERE field_1 IS NOT NULL
+      WINDOW w AS (PARTITION BY field_1 ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             b AS (PARTITION BY field_1 ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 m AS (SELECT *,
              CASE WHEN x_b > 0 THEN 'NaN'::DOUBLE WHEN n_b > 0 THEN CAST(s_b AS DOUBLE) / n_b END AS before,
              CASE WHEN x_a > 0 THEN 'NaN'::DOUBLE WHEN n_a > 0 THEN CAST(s_a AS DOUBLE) / n_a END AS after,
@@ -140,33 +143,42 @@ m AS (SELECT *,
                OR (x_b = 0 AND x_a = 0 AND n_b > 0 AND n_a > 0 AND s_b * n_a = s_a * n_b) AS same
       FROM k),
 c AS (SELECT * FROM m WHERE r = 1 OR NOT same)
-SELECT seq, false AS is_add, field_1, before AS mean FROM c WHERE r > 1
+SELECT {order}, false AS is_add, field_1, before AS mean FROM c WHERE r > 1
 UNION ALL
-SELECT seq, true, field_1, after FROM c
+SELECT {order}, true, field_1, after FROM c
 """
 
-TOP_TWO_CHANGELOG_SQL = f"""
-WITH {_ONCE},
-k AS (SELECT seq, field_1,
-             list_sort(list(field_3) OVER (PARTITION BY field_1 ORDER BY seq
+
+MEAN_CHANGELOG_SQL = mean_changelog_sql(_ONCE, "once", "seq")
+
+
+def top_two_changelog_sql(source: str, rows: str, order: str) -> str:
+    """``source`` defines the table ``rows``, whose readings follow each other by ``order``."""
+    return f"""
+WITH {source},
+k AS (SELECT {order}, field_1,
+             list_sort(list(field_3) OVER (PARTITION BY field_1 ORDER BY {order}
                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 'DESC') AS now_sorted
-      FROM once
+      FROM {rows}
       WHERE field_1 IS NOT NULL AND field_3 IS NOT NULL AND NOT isnan(field_3)),
-s AS (SELECT seq, field_1, now_sorted[1] AS r1, now_sorted[2] AS r2,
-             lag(now_sorted[1]) OVER (PARTITION BY field_1 ORDER BY seq) AS b1,
-             lag(now_sorted[2]) OVER (PARTITION BY field_1 ORDER BY seq) AS b2
+s AS (SELECT {order}, field_1, now_sorted[1] AS r1, now_sorted[2] AS r2,
+             lag(now_sorted[1]) OVER (PARTITION BY field_1 ORDER BY {order}) AS b1,
+             lag(now_sorted[2]) OVER (PARTITION BY field_1 ORDER BY {order}) AS b2
       FROM k)
-SELECT seq, false AS is_add, field_1, 1 AS rank, b1 AS tmp FROM s
+SELECT {order}, false AS is_add, field_1, 1 AS rank, b1 AS tmp FROM s
 WHERE b1 IS NOT NULL AND b1 IS DISTINCT FROM r1
 UNION ALL
-SELECT seq, false, field_1, 2, b2 FROM s WHERE b2 IS NOT NULL AND b2 IS DISTINCT FROM r2
+SELECT {order}, false, field_1, 2, b2 FROM s WHERE b2 IS NOT NULL AND b2 IS DISTINCT FROM r2
 UNION ALL
-SELECT seq, true, field_1, 1, r1 FROM s WHERE b1 IS DISTINCT FROM r1
+SELECT {order}, true, field_1, 1, r1 FROM s WHERE b1 IS DISTINCT FROM r1
 UNION ALL
-SELECT seq, true, field_1, 2, r2 FROM s WHERE r2 IS NOT NULL AND b2 IS DISTINCT FROM r2
+SELECT {order}, true, field_1, 2, r2 FROM s WHERE r2 IS NOT NULL AND b2 IS DISTINCT FROM r2
 """
 
 
+TOP_TWO_CHANGELOG_SQL = top_two_changelog_sql(_ONCE, "once", "seq")
+
+
 def _window_stats(size: int) -> str:
     return f"""
 WITH {_ONCE}

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorkit.functions.parse import with_parsed_reading
 from sensorkit.session import work_path
 from sensorkit.sinks.tables import KeyedTable
 from sensorkit.sources.tables import stream_table
+from sensorkit.streaming import handover
 from sensorkit.streaming import jobs as S
 
 KEY, TIME, VALUE, ORDER = "field_1", "field_2", "field_3", "seq"
@@ -102,32 +104,48 @@ def moving_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def resumable_jump_alerts(spark: SparkSession, folder: str, trigger: dict | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Jump alerts over reading lines read as a stream; the previous value per
-    sensor is checkpointed state, alerts land once in a file sink, malformed
-    lines go to a side table. Run again with the same folders, it resumes."""
-    return resumable_jump_alerts_at(spark, stream_table(spark, folder, "reading_lines",
-                                                        max_files_per_trigger),
-                                    work_path(spark, "resumable_jump_alerts"), trigger)
-
-
-def resumable_jump_alerts_at(spark: SparkSession, lines: DataFrame, base: str,
-                             trigger: dict | None = None) -> DataFrame:
-    """The resumable jump-alert job over a line stream, with its output,
-    quarantine and checkpoints under ``base`` (reuse ``base`` to resume)."""
-    from sensorkit.functions.parse import with_parsed_reading
-    from sensorkit.streaming.stateful import jump_alerts_stream
-    parsed = with_parsed_reading(lines, "value")
-    valid = parsed.where(F.col("reason").isNull())
-    alerts = jump_alerts_stream(valid, KEY, ["path", "line_no"], VALUE, 10.0, 0.0)
-    rejected = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
-    trig = trigger or {"availableNow": True}
-    qr = S.start_append(rejected, f"{base}/rejected", f"{base}/checkpoint-rejected", trig)
-    qa = S.start_append(alerts, f"{base}/alerts", f"{base}/checkpoint-alerts", trig)
-    qa.awaitTermination()
-    qr.awaitTermination()
-    return _read_back(spark, f"{base}/alerts", alerts.schema)
+def follow_lines(spark: SparkSession, lines: DataFrame, base: str, work: handover.Handover,
+                 trigger: dict | None = None) -> str:
+    """Run an ordered operator over reading lines that arrive as files; malformed lines are set aside.
+
+    Lines are ordered by path and line number, and later files have later paths. Output,
+    quarantine, state and checkpoint lie below ``base``; a run with the base of an
+    earlier one goes on where that ended. Returns the output folder.
+    """
+    follower = handover.Follower(base, KEY, ["path", "line_no"], work)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = with_parsed_reading(batch, "value").persist()
+        try:
+            (parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+             .write.mode("overwrite").parquet(f"{base}/rejected/batch_id={batch_id}"))
+            follower.handle(parsed.where(F.col("reason").isNull()), batch_id)
+        finally:
+            parsed.unpersist()
+
+    q = (lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")
+         .trigger(**(trigger or {"availableNow": True})).start())
+    q.awaitTermination()
+    return follower.out
+
+
+def resumable_jump_alerts(spark: SparkSession, folder: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Jump alerts over reading lines read as a stream; resumes from ``base``."""
+    return resumable_jump_alerts_at(spark, stream_table(spark, folder, "reading_lines"),
+                                    base or work_path(spark, "resumable_jump_alerts"), trigger)
+
+
+def resumable_jump_alerts_at(spark: SparkSession, lines: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
+    """The resumable jump-alert job over any stream of lines."""
+    out = follow_lines(spark, lines, base, handover.jump_alerts(VALUE, 10.0, 0.0), trigger)
+    return handover.read_results(spark, out, f"path STRING, line_no BIGINT, {KEY} STRING, previous DOUBLE, current DOUBLE")
+
+
+def resumable_top_two_changelog(spark: SparkSession, folder: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Every change of a sensor's two highest values, as retractions and additions; resumes from ``base``."""
+    out = follow_lines(spark, stream_table(spark, folder, "reading_lines"), base or work_path(spark, "resumable_top_two_changelog"),
+                       handover.top_two_changes(VALUE), trigger)
+    return handover.read_results(spark, out, f"path STRING, line_no BIGINT, is_add BOOLEAN, {KEY} STRING, rank INT, tmp DOUBLE")
 
 
 def _keyed_stream_result(spark: SparkSession, updates: DataFrame, keys: list[str], job: str) -> DataFrame:

@@ -4,6 +4,9 @@ A stream read in one pass drops nothing as late; what the final watermark
 (largest event time minus 1 s) has not passed is still pending.
 """
 
+from sensorkit.plans.parse_sql import _parsed
+from sensorkit.plans.readings_sql import top_two_changelog_sql
+
 _ONCE = "once AS (SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY seq) = 1)"
 _FINAL_WATERMARK = "(SELECT max(field_2) - 1 FROM readings)"
 
@@ -50,7 +53,6 @@ WHERE field_2 <= {_FINAL_WATERMARK}
 
 
 def _resumable_jump_alerts() -> str:
-    from sensorkit.plans.parse_sql import _parsed
     return f"""
 WITH {_parsed("reading_lines", "value", "path, line_no")},
 k AS (SELECT path, line_no, field_1, field_3,
@@ -63,6 +65,10 @@ WHERE NOT isnan(prev) AND NOT isnan(field_3) AND abs(field_3 - prev) > 10
 
 RESUMABLE_JUMP_ALERTS_SQL = _resumable_jump_alerts()
 
+RESUMABLE_TOP_TWO_CHANGELOG_SQL = top_two_changelog_sql(
+    f"{_parsed('reading_lines', 'value', 'path, line_no', 'line_')}, valid AS (SELECT * FROM line_parsed WHERE reason IS NULL)",
+    "valid", "path, line_no")
+
 COUNT_PER_KEY_STREAM_SQL = f"""
 WITH {_ONCE}
 SELECT field_1, CAST(count(field_1) AS BIGINT) AS count FROM once GROUP BY field_1
