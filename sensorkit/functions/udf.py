@@ -6,6 +6,7 @@
   SQL; the DataFrame form ``mean_of`` is built-in and aggregates partially.
 - ``table_aggregate``: caller-supplied aggregates that return several rows
   per group, with partial accumulators so that a hot key is split.
+- ``ordered_reduce``: a caller function of two rows, folded over a key's rows in order.
 - ``map_with_resource``: a caller map that opens a resource once per task.
 """
 
@@ -203,6 +204,37 @@ def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl
             .mapInPandas(finish, out_schema))
 
 
+# -- ordered reduce ----------------------------------------------------------------------
+
+def ordered_reduce(rows: DataFrame, key: str, order: str, columns: list[str],
+                   reduce: Callable[[tuple, tuple], tuple], results: list[str]) -> DataFrame:
+    """Each row's ``order`` and ``key``, and ``results``: what ``reduce`` made of the key's rows up to it.
+
+    ``reduce`` takes the reduced fields (``columns``) so far and those of the next row; the first row
+    is taken as it is. Since its result may depend on the order, a key's rows pass through one
+    task, one after the other; only the reduced one is held.
+    """
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    schema = T.StructType([T.StructField(c, types[c]) for c in (order, key)]
+                          + [T.StructField(r, types[c]) for r, c in zip(results, columns)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        latest, reduced = None, None
+        for batch in batches:
+            found = []
+            for name, *fields in zip(batch[key].to_pylist(), *[batch[c].to_pylist() for c in columns]):
+                reduced = reduce(reduced, tuple(fields)) if latest == (name,) else tuple(fields)
+                latest = (name,)
+                found.append(reduced)
+            made = [pa.array(c, batch[of].type) for c, of in zip(zip(*found), columns)] if found else [batch[c] for c in columns]
+            yield pa.RecordBatch.from_arrays([batch[order], batch[key], *made], [order, key, *results])
+
+    ship_package(rows.sparkSession)
+    needed = dict.fromkeys([order, key, *columns])
+    # columns may hold the key itself
+    return rows.select(*needed).repartition(key).sortWithinPartitions(key, order).mapInArrow(run, schema)
+
+
 # -- map with a per-task resource ------------------------------------------------------
 
 def map_with_resource(df: DataFrame, open_resource: Callable[[], object],

@@ -18,6 +18,7 @@ from sensorkit.sinks.tables import KeyedTable
 from sensorkit.sources.tables import stream_table
 from sensorkit.streaming import handover
 from sensorkit.streaming import jobs as S
+from sensorkit.streaming.versions import TopTwoVersions
 
 KEY, TIME, VALUE, ORDER = "field_1", "field_2", "field_3", "seq"
 
@@ -105,7 +106,7 @@ def moving_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_lines(spark: SparkSession, lines: DataFrame, base: str, work: handover.Handover,
-                 trigger: dict | None = None) -> str:
+                 trigger: dict | None = None, prepare=None) -> str:
     """Run an ordered operator over reading lines that arrive as files; malformed lines are set aside.
 
     Lines are ordered by path and line number, and later files have later paths. Output,
@@ -119,7 +120,8 @@ def follow_lines(spark: SparkSession, lines: DataFrame, base: str, work: handove
         try:
             (parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
              .write.mode("overwrite").parquet(f"{base}/rejected/batch_id={batch_id}"))
-            follower.handle(parsed.where(F.col("reason").isNull()), batch_id)
+            valid = parsed.where(F.col("reason").isNull())
+            follower.handle(prepare(valid) if prepare else valid, batch_id)
         finally:
             parsed.unpersist()
 
@@ -148,6 +150,37 @@ def resumable_top_two_changelog(spark: SparkSession, folder: str, base: str | No
     return handover.read_results(spark, out, f"path STRING, line_no BIGINT, is_add BOOLEAN, {KEY} STRING, rank INT, tmp DOUBLE")
 
 
+def larger_time_smaller_value(reduced: tuple, reading: tuple) -> tuple:
+    """The first key, the larger time and the smaller value of two readings; NaN if either value is NaN."""
+    (key, time, value), (_, next_time, next_value) = reduced, reading
+    lower = value if value != value or value < next_value else next_value
+    return key, max(time, next_time), lower
+
+
+def caller_rolling_reduce(spark: SparkSession, folder: str, reduce=larger_time_smaller_value, base: str | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """Fold each sensor's readings with a caller's function of two readings, giving the reduced one after every line.
+
+    A reading is ``(key, time, value)``. Resumes from ``base``.
+    """
+    fields = ["reading_key", TIME, VALUE]
+    out = follow_lines(spark, stream_table(spark, folder, "reading_lines"), base or work_path(spark, "caller_rolling_reduce"),
+                       handover.reduced_readings(reduce, ["path", "line_no"], fields), trigger,
+                       prepare=lambda valid: valid.withColumn("reading_key", F.col(KEY)))
+    ddl = "path STRING, line_no BIGINT, reduced_reading_key STRING, reduced_field_2 BIGINT, reduced_field_3 DOUBLE"
+    return handover.read_results(spark, out, ddl).toDF("path", "line_no", KEY, TIME, VALUE)
+
+
+def stream_table_aggregate_changes(spark: SparkSession, folder: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """The ranks of each sensor's top two values that every delivery batch changed; resumes from ``base``."""
+    base = base or work_path(spark, "stream_table_aggregate_changes")
+    versions = TopTwoVersions(base, KEY, VALUE, ORDER, "batch_id")
+    q = (stream_table(spark, folder, "readings").writeStream.foreachBatch(versions.handle)
+         .option("checkpointLocation", f"{base}/checkpoint").trigger(**(trigger or {"availableNow": True})).start())
+    q.awaitTermination()
+    return versions.read(spark)
+
+
 def _keyed_stream_result(spark: SparkSession, updates: DataFrame, keys: list[str], job: str) -> DataFrame:
     table = KeyedTable(work_path(spark, job), keys)
     S.start_upserts(updates, table, work_path(spark, f"{job}-checkpoint")).awaitTermination()

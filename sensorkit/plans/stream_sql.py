@@ -114,3 +114,22 @@ t AS (SELECT * FROM once WHERE field_1 IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY field_1 ORDER BY seq DESC) <= 5)
 SELECT field_1, list(field_3 ORDER BY seq) AS last_values FROM t GROUP BY field_1
 """
+
+CALLER_ROLLING_REDUCE_SQL = f"""
+WITH {_parsed("reading_lines", "value", "path, line_no")}
+SELECT path, line_no, field_1, max(field_2) OVER w AS field_2,
+       CASE WHEN bool_or(isnan(field_3)) OVER w THEN 'NaN'::DOUBLE ELSE min(field_3) OVER w END AS field_3
+FROM parsed WHERE reason IS NULL
+WINDOW w AS (PARTITION BY field_1 ORDER BY path, line_no)
+"""
+
+STREAM_TABLE_AGGREGATE_CHANGES_SQL = f"""
+WITH {_ONCE},
+v AS (SELECT field_1, batch_id, list(field_3) AS l FROM once
+      WHERE field_1 IS NOT NULL AND field_3 IS NOT NULL AND NOT isnan(field_3) GROUP BY 1, 2),
+t AS (SELECT field_1, batch_id, list_sort(flatten(list(l) OVER (PARTITION BY field_1 ORDER BY batch_id)), 'DESC')[1:2] AS tops FROM v),
+r AS (SELECT field_1, batch_id, unnest([1, 2]) AS rank, tops FROM t),
+c AS (SELECT batch_id, field_1, rank, tops[rank] AS tmp,
+             lag(tops[rank]) OVER (PARTITION BY field_1, rank ORDER BY batch_id) AS old FROM r)
+SELECT batch_id, field_1, CAST(rank AS INTEGER) AS rank, tmp FROM c WHERE tmp IS NOT NULL AND tmp IS DISTINCT FROM old
+"""

@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorkit.functions.udf import ordered_reduce
 from sensorkit.operators import changelog, ordered
 from sensorkit.sinks.tables import KeyedTable
 
@@ -28,12 +29,13 @@ class Handover(NamedTuple):
 
     ``columns`` are those of the input besides the key. ``scan(rows, key)`` gives a result
     with AT and ``hold(rows, key)`` the few rows that stand for all of ``rows``,
-    numbered by SLOT.
+    numbered by SLOT. With ``holds_results`` the result, as it was written, is what ``hold`` takes.
     """
 
     columns: list[str]
     scan: Callable[[DataFrame, str], DataFrame]
     hold: Callable[[DataFrame, str], DataFrame]
+    holds_results: bool = False
 
 
 def _is_number(value: str) -> Column:
@@ -90,6 +92,23 @@ def mean_changes() -> Handover:
     return Handover(ordered.SUMS, lambda rows, key: changelog.mean_changes(rows, key, AT, F.col(RANGE)), hold)
 
 
+def reduced_readings(reduce: Callable[[tuple, tuple], tuple], order: list[str], columns: list[str]) -> Handover:
+    """The reading that a caller's function made of all readings of the key so far, after each reading.
+
+    ``columns`` are the reading's fields; those of the result begin with ``reduced_``.
+    """
+    results = [f"reduced_{c}" for c in columns]
+
+    def scan(rows: DataFrame, key: str) -> DataFrame:
+        return ordered_reduce(rows, key, AT, columns, reduce, results)
+
+    def hold(found: DataFrame, key: str) -> DataFrame:
+        last = found.groupBy(key).agg(F.max_by(F.struct(*results), F.struct(*order)).alias("r"))
+        return last.select(key, F.lit(0).alias(SLOT), *[F.col(f"r.{r}").alias(c) for r, c in zip(results, columns)])
+
+    return Handover(columns, scan, hold, holds_results=True)
+
+
 class Follower:
     """Runs a handover over micro-batches, with its state and output below ``base``.
 
@@ -121,7 +140,10 @@ class Follower:
             every = every.unionByName(self._placed(held, False, first))
         found = self.work.scan(every, self.key).where(F.col(f"{AT}.is_new"))
         found = found.select(*[F.col(f"{AT}.{c}").alias(c) for c in self.order], *[c for c in found.columns if c != AT])
-        (shape(found) if shape else found).write.mode("overwrite").parquet(f"{self.out}/batch_id={batch_id}")
+        out = f"{self.out}/batch_id={batch_id}"
+        found = shape(found) if shape else found
+        found.write.mode("overwrite").parquet(out)
+        every = every.sparkSession.read.schema(found.schema).parquet(out) if self.work.holds_results else every
         self.state.upsert(self.work.hold(every, self.key), batch_id)
 
 

@@ -22,43 +22,6 @@ from sensorkit.functions.udf import TableAggregate
 from sensorkit.session import ship_package
 
 
-def jump_alerts_stream(stream: DataFrame, key: str, order: list[str], value: str,
-                       threshold: float = 10.0, initial: float | None = 0.0) -> DataFrame:
-    """Jump alerts on a stream: the previous value per key lives in state.
-
-    Rows of a key are taken in ``order`` within a micro-batch; micro-batches
-    follow arrival. Null values are skipped; NaN never alerts nor lets the
-    next value alert. Output: ``order`` columns, key, previous, current.
-    """
-    base = stream.where(F.col(value).isNotNull()).select(*order, key, value)
-    types = {f.name: f.dataType.simpleString() for f in base.schema.fields}
-    out_ddl = ", ".join([f"{c} {types[c]}" for c in order] + [f"{key} {types[key]}",
-                                                               "previous DOUBLE", "current DOUBLE"])
-
-    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
-        vals = pdf[value].to_numpy(dtype="float64")
-        if state.exists:
-            first_prev = state.get[0]
-        else:
-            first_prev = np.nan if initial is None else float(initial)
-        prevs = np.concatenate([[first_prev], vals[:-1]])
-        has_prev = np.ones(len(vals), dtype=bool)
-        if not state.exists and initial is None:
-            has_prev[0] = False
-        with np.errstate(invalid="ignore"):
-            alert = has_prev & ~np.isnan(prevs) & ~np.isnan(vals) & (np.abs(vals - prevs) > threshold)
-        state.update((float(vals[-1]),))
-        out = pdf.loc[alert, order + [key]].copy()
-        out["previous"] = prevs[alert]
-        out["current"] = vals[alert]
-        yield out
-
-    ship_package(stream.sparkSession)
-    return base.groupBy(key).applyInPandasWithState(
-        step, out_ddl, "previous DOUBLE", "append", GroupStateTimeout.NoTimeout)
-
-
 _MOVING_STATE = ("p_seq ARRAY<BIGINT>, p_time ARRAY<BIGINT>, p_val ARRAY<DOUBLE>, "
                  "tail ARRAY<DOUBLE>, f_time BIGINT, f_seq BIGINT")
 

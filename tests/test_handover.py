@@ -89,3 +89,37 @@ def test_results_are_published(spark, small_dir, monkeypatch):
 def test_exact_sums_keep_small_values(spark):
     row = spark.createDataFrame([(1e-7,)], "v DOUBLE").select(*[c.alias(n) for n, c in ordered.exact_sums("v").items()]).first()
     assert (row.num, int(row.whole), int(row.part), row.nans) == (1, 0, 10 ** 20, 0)
+
+
+def later_than_first(reduced: tuple, reading: tuple) -> tuple:
+    """Depends on the order of readings: differences, not sums."""
+    return reduced[0] + "+", reading[1] - reduced[1], reading[2] - reduced[2]
+
+
+def test_caller_function_in_any_split(spark, tmp_folder):
+    lines = [(p, n, v) for p, n, v in made_up_lines(6) if "NaN" not in v]
+    held, expected = {}, []
+    for path, n, text in lines:
+        key, time, value = text.split(",")
+        if value != "bad":
+            reading = (key, int(time), float(value))
+            held[key] = later_than_first(held[key], reading) if key in held else reading
+            expected.append((path, n, *held[key]))
+    ends = [k for k in range(1, len(lines)) if lines[k][0] != lines[k - 1][0]][::2] + [len(lines)]
+    start = 0
+    for end in ends:
+        spark.createDataFrame(lines[start:end], LINES).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/reading_lines.parquet")
+        got, start = stream_jobs.caller_rolling_reduce(spark, tmp_folder, later_than_first, base=f"{tmp_folder}/job"), end
+    problem = diff_rows(rows_of(got), expected)
+    assert problem is None, problem
+
+
+def test_changes_by_delivery_in_any_order(spark, odd_dir, tmp_folder):
+    """Files hold shuffled parts of several deliveries, some of them twice."""
+    from sensorkit.plans.stream_sql import STREAM_TABLE_AGGREGATE_CHANGES_SQL
+    readings = spark.read.parquet(f"{odd_dir}/readings.parquet").withColumn("part", F.pmod(F.xxhash64("seq", "field_1"), F.lit(3)))
+    for part in (2, 0, 0, 1):
+        readings.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{tmp_folder}/readings.parquet")
+        got = stream_jobs.stream_table_aggregate_changes(spark, tmp_folder, base=f"{tmp_folder}/job")
+    problem = diff_rows(rows_of(got), [tuple(r) for r in duck(odd_dir).execute(STREAM_TABLE_AGGREGATE_CHANGES_SQL).fetchall()])
+    assert problem is None, problem
