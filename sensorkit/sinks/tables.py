@@ -26,6 +26,19 @@ def merge_latest(target: DataFrame, latest: DataFrame, key: str = "field_1",
                          F.when(F.col("_hit"), F.col("_v")).otherwise(F.col("_old")).alias(value))
 
 
+def out_of_step(target: DataFrame, latest: DataFrame, key: str = "field_1", value: str = "field_3") -> DataFrame:
+    """Keys whose row in ``target`` isn't what ``latest`` says: ``key, status, stored, latest``.
+
+    ``missing`` keys are not in the target, ``unseen`` ones only there, and ``outdated`` ones have another
+    value. NaN equals NaN, null only null. Both sides have one row per key.
+    """
+    old = target.select(key, F.col(value).alias("stored"), F.lit(True).alias("_old"))
+    new = latest.select(key, F.col(value).alias("latest"), F.lit(True).alias("_new"))
+    status = (F.when(F.col("_old").isNull(), "missing").when(F.col("_new").isNull(), "unseen")
+              .when(~F.col("stored").eqNullSafe(F.col("latest")), "outdated"))
+    return old.join(new, key, "full_outer").select(key, status.alias("status"), "stored", "latest").where(F.col("status").isNotNull())
+
+
 class KeyedTable:
     """A table of one row per key, updated by numbered batches.
 

@@ -77,18 +77,55 @@ def test_csv_insert_rejects_lossy_types_before_writing(spark, tmp_folder):
     assert [tuple(r) for r in back] == [("test_1", 143.4)]
 
 
+def _values(rows):
+    return sorted((r.field_1, str(r.field_3)) for r in rows.collect())
+
+
 def test_jdbc_upsert_replay_leaves_table_unchanged(spark, tmp_folder):
-    url = f"jdbc:derby:{tmp_folder}/db;create=true"
+    url, ddl = f"jdbc:derby:{tmp_folder}/db;create=true", "field_1 STRING, field_3 DOUBLE"
     jdbc.create_target(spark, url, "temps", props={"driver": DERBY})
-    spark.createDataFrame([("a", 1.0), ("z", None)], "field_1 STRING, field_3 DOUBLE") \
-        .write.jdbc(url, "temps", mode="append", properties={"driver": DERBY})
-    latest = spark.createDataFrame([("a", 2.0), ("b", float("nan"))], "field_1 STRING, field_3 DOUBLE")
+    jdbc.insert_rows(spark.createDataFrame([("a", 1.0), ("n", float("nan")), ("z", None)], ddl), url, "temps", props={"driver": DERBY})
+    latest = spark.createDataFrame([("a", 2.0), ("b", float("nan"))], ddl)
+    for _ in range(2):
+        jdbc.upsert_latest(latest, url, "temps", driver=DERBY)
+        assert _values(jdbc.read_table(spark, url, "temps", driver=DERBY)) == [("a", "2.0"), ("b", "nan"), ("n", "nan"), ("z", "None")]
+    jdbc.upsert_latest(spark.createDataFrame([("b", 3.0)], ddl), url, "temps", driver=DERBY)
+    assert ("b", "3.0") in _values(jdbc.read_table(spark, url, "temps", driver=DERBY))
+
+
+def test_jdbc_table_without_a_column_for_nan(spark, tmp_folder):
+    url, ddl = f"jdbc:derby:{tmp_folder}/db;create=true", "field_1 STRING, field_3 DOUBLE"
+    jdbc.execute(spark, url, 'CREATE TABLE temps ("field_1" VARCHAR(99) PRIMARY KEY NOT NULL, "field_3" DOUBLE)', {"driver": DERBY})
+    latest = spark.createDataFrame([("a", 2.0), ("b", float("nan"))], ddl)
     with pytest.raises(Exception, match="outside the range"):
         jdbc.upsert_latest(latest, url, "temps", driver=DERBY)
-    for _ in range(2):
-        jdbc.upsert_latest(latest, url, "temps", driver=DERBY, nan_as_null=True)
-        got = sorted(tuple(r) for r in jdbc.read_table(spark, url, "temps", driver=DERBY).collect())
-        assert got == [("a", 2.0), ("b", None), ("z", None)]
+    jdbc.upsert_latest(latest, url, "temps", driver=DERBY, nan_as_null=True)
+    assert _values(jdbc.read_table(spark, url, "temps", driver=DERBY)) == [("a", "2.0"), ("b", "None")]
+
+
+def test_jdbc_table_is_read_in_key_ranges(spark, tmp_folder):
+    url = f"jdbc:derby:{tmp_folder}/db;create=true"
+    jdbc.create_target(spark, url, "temps", props={"driver": DERBY})
+    rows = spark.createDataFrame([(f"k'{k}", float(k)) for k in range(25)], "field_1 STRING, field_3 DOUBLE")
+    jdbc.insert_rows(rows, url, "temps", props={"driver": DERBY})
+    back = jdbc.read_table(spark, url, "temps", driver=DERBY, key="field_1", range_rows=10)
+    assert back.rdd.getNumPartitions() == 3 and _values(back) == _values(rows)
+
+
+def test_target_is_in_step_after_the_upsert(spark, tmp_folder):
+    """Made-up lines, one of which leaves NaN as the latest value."""
+    from sensorkit.plans import target_jobs
+    lines = [("f", 1, "a,1,2.5"), ("f", 2, "b,1,7"), ("f", 3, "b,2,NaN"), ("f", 4, "c,1,4"), ("f", 5, "broken"), ("f", 6, "d,9,1")]
+    spark.createDataFrame(lines, "path STRING, line_no BIGINT, value STRING").write.parquet(f"{tmp_folder}/reading_lines.parquet")
+    stored = [("a", 2.5), ("b", 7.0), ("c", None), ("old", 3.0)]
+    spark.createDataFrame(stored, "field_1 STRING, field_3 DOUBLE").write.parquet(f"{tmp_folder}/temp_current.parquet")
+    url = target_jobs.embedded_target(spark, tmp_folder)
+    report = sorted((r.field_1, r.status, str(r.stored), str(r.latest)) for r in target_jobs.target_drift_report(spark, tmp_folder, url).collect())
+    assert report == [("b", "outdated", "7.0", "nan"), ("c", "outdated", "None", "4.0"), ("d", "missing", "None", "1.0"),
+                      ("old", "unseen", "3.0", "None")]
+    after = _values(target_jobs.jdbc_latest_upsert(spark, tmp_folder, url))
+    assert after == [("a", "2.5"), ("b", "nan"), ("c", "4.0"), ("d", "1.0"), ("old", "3.0")]
+    assert [r.status for r in target_jobs.target_drift_report(spark, tmp_folder, url).collect()] == ["unseen"]
 
 
 def test_keyed_table_replayed_batch(spark, tmp_folder):
