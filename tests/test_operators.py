@@ -1,13 +1,7 @@
-"""Operators on small hand-built inputs: the ten-reading sample and edge cases.
-
-The sample readings and keys are made up for the tests.
-"""
+"""Operators on a few readings each, made up for the test, and edge cases."""
 
 from __future__ import annotations
 
-import math
-
-import pytest
 from pyspark.sql import functions as F
 
 from sensorkit.functions.jvm import jvm_split, scaled_key_hash, utf16_length
@@ -18,15 +12,6 @@ from sensorkit.operators.routing import filter_key, filter_threshold, route_by_t
 
 READINGS = "seq BIGINT, field_1 STRING, field_2 BIGINT, field_3 DOUBLE"
 
-# made-up sample: ten readings of six sensors, in arrival order
-SAMPLE = [
-    (1, "oven_1", 31, 150.5), (2, "oven_2", 33, 120.5), (3, "oven_4", 31, 480.0),
-    (4, "oven_1", 34, 60.0), (5, "oven_5", 35, 210.5), (6, "oven_1", 36, 101.5),
-    (7, "oven_2", 37, 300.5), (8, "oven_1", 31, 90.0), (9, "oven_15", 200, 125.0),
-    (10, "oven_3", 32, 140.0),
-]
-
-
 def java_hash(text):
     """``String.hashCode`` of an ASCII text."""
     h = 0
@@ -35,73 +20,68 @@ def java_hash(text):
     return h
 
 
-@pytest.fixture()
-def sample(spark):
-    return spark.createDataFrame(SAMPLE, READINGS)
+def _readings(spark, *rows):
+    """Readings of ``(key, time, value)`` that arrive in this order."""
+    return spark.createDataFrame([(k, *r) for k, r in enumerate(rows, 1)], READINGS)
 
 
 def _by_seq(df, *cols):
     return {r[0]: tuple(r[1:]) for r in df.select("seq", *cols).collect()}
 
 
-def test_routes_and_filters(sample):
-    tags = _by_seq(route_by_threshold(sample), "tags")
-    assert [tags[i][0][0] for i in range(1, 11)] == ["high", "high", "high", "low", "high",
-                                                     "high", "high", "low", "high", "high"]
-    assert filter_threshold(sample).count() == 8
-    assert sorted(r.seq for r in filter_key(sample, "oven_1").collect()) == [1, 4, 6, 8]
-    routed = route_by_threshold(sample)
-    assert sorted(r.seq for r in select_routes(routed, ["all", "low"]).collect()) == [4, 8]
-
-
-def test_rolling_min_and_reduce(sample):
-    mins = _by_seq(ordered.rolling_min_record(sample), "min_seq")
-    assert [mins[i][0] for i in range(1, 11)] == [1, 2, 3, 4, 5, 4, 2, 4, 9, 10]
-    red = _by_seq(ordered.rolling_reduce_max_min(sample), "max_field_2", "min_field_3")
-    assert red[6] == (36, 60.0) and red[8] == (36, 60.0) and red[7] == (37, 120.5)
-
-
-def test_jump_alerts_initial_and_skip_first(sample):
-    alerts = _by_seq(ordered.jump_alerts(sample, initial=0.0), "previous")
-    assert sorted(alerts) == list(range(1, 11))
-    assert alerts[4] == (150.5,) and alerts[8] == (101.5,)
-    skip = ordered.jump_alerts(sample, initial=None)
-    assert sorted(r.seq for r in skip.collect()) == [4, 6, 7, 8]
-
-
-def test_moving_stats(sample):
-    got = _by_seq(ordered.moving_stats(sample), "cnt", "mean")
-    assert got[4][0] == 3 and math.isclose(got[4][1], 100.166667, rel_tol=1e-6)
-    assert got[6][0] == 3 and math.isclose(got[6][1], 83.833333, rel_tol=1e-6)
-    for seq, (cnt, mean) in {8: (2, 120.25), 7: (2, 210.5), 1: (1, 150.5)}.items():
-        assert got[seq][0] == cnt and math.isclose(got[seq][1], mean, rel_tol=1e-12)
-
-
-def test_final_results_per_key(sample):
-    counts = {r.field_1: r["count"] for r in agg.group_count(sample).collect()}
-    assert counts == {"oven_1": 4, "oven_2": 2, "oven_3": 1, "oven_4": 1, "oven_5": 1, "oven_15": 1}
-    means = {r.field_1: r.mean for r in agg.keyed_mean(sample).collect()}
-    assert math.isclose(means["oven_1"], 100.5) and math.isclose(means["oven_2"], 210.5)
-    windows = {r.field_1: r.window_end for r in agg.window_stats(sample, 10).collect()}
-    assert windows["oven_15"] == 210 and windows["oven_1"] == 40
-    latest = {r.field_1: r.field_3 for r in agg.latest_per_key(sample, ["field_1"]).collect()}
-    assert latest["oven_1"] == 90.0 and latest["oven_2"] == 300.5
-    top = agg.top_n_per_key(sample, n=2)
-    assert top.count() == 8 and agg.top_n_per_key(sample, n=2, pad=True).count() == 12
-    hashes = {r.field_1: r.h for r in sample.select("field_1", scaled_key_hash("field_1").alias("h"))
-              .distinct().collect()}
-    assert {k: h % 2**32 for k, h in hashes.items()} == {
-        k: (23 * java_hash(k) - 10000) % 2**32 for k in {r[1] for r in SAMPLE}}
-    timers = {(r.field_1, r.fire_time) for r in agg.distinct_timers(sample).collect()}
-    assert {t for k, t in timers if k == "oven_1"} == {41, 44, 46}
-    assert len(timers) == 9
-
-
-def test_count_changelog_and_late_audit(sample):
-    log = changelog.count_changelog(sample).collect()
-    assert sum(r.is_add for r in log) == 10 and sum(not r.is_add for r in log) == 4
-    late = ordered.late_rows(sample, delay=1).where("late")
-    assert sorted(r.seq for r in late.collect()) == [3, 8, 10]
+def test_routes_and_filters(spark):
+    readings = _readings(spark, ("pump", 5, 99.9), ("pump", 6, 100.1), ("fan", 7, -3.0), ("fan", 7, 2500.0))
+    routed = route_by_threshold(readings)
+    assert _by_seq(routed, "tags") == {1: (["low"],), 2: (["high"],), 3: (["low"],), 4: (["high"],)}
+    assert filter_threshold(readings).count() == 2
+    assert [r.seq for r in filter_key(readings, "fan").collect()] == [3, 4]
+    assert [r.seq for r in select_routes(routed, ["all", "low"]).collect()] == [1, 3]
+
+
+def test_rolling_min_and_reduce(spark):
+    readings = _readings(spark, ("a", 70, 8.0), ("b", 1, 0.5), ("a", 20, 3.0), ("a", 90, 5.0))
+    assert _by_seq(ordered.rolling_min_record(readings), "min_seq") == {1: (1,), 2: (2,), 3: (3,), 4: (3,)}
+    reduced = _by_seq(ordered.rolling_reduce_max_min(readings), "max_field_2", "min_field_3")
+    assert reduced == {1: (70, 8.0), 2: (1, 0.5), 3: (70, 3.0), 4: (90, 3.0)}
+
+
+def test_jump_alerts_initial_and_skip_first(spark):
+    readings = _readings(spark, ("a", 1, 9.0), ("a", 2, 20.0), ("b", 2, -11.0), ("a", 3, 30.0), ("b", 4, 0.0))
+    assert _by_seq(ordered.jump_alerts(readings, initial=0.0), "previous") == {2: (9.0,), 3: (0.0,), 5: (-11.0,)}
+    assert _by_seq(ordered.jump_alerts(readings, initial=None), "previous") == {2: (9.0,), 5: (-11.0,)}
+
+
+def test_moving_stats(spark):
+    # in event time the values are 1, 2, 6, 10
+    readings = _readings(spark, ("a", 40, 10.0), ("a", 10, 1.0), ("a", 30, 6.0), ("b", 10, 4.0), ("a", 20, 2.0))
+    assert _by_seq(ordered.moving_stats(readings), "cnt", "mean") == {
+        2: (1, 1.0), 5: (2, 1.5), 3: (3, 3.0), 1: (3, 6.0), 4: (1, 4.0)}
+
+
+def test_final_results_per_key(spark):
+    readings = _readings(spark, ("a", 19, 4.0), ("b", 20, 7.0), ("a", 12, 1.0), ("a", 19, 2.5))
+    by_key = lambda rows, column: {r.field_1: r[column] for r in rows.collect()}
+    assert by_key(agg.group_count(readings), "count") == {"a": 3, "b": 1}
+    assert by_key(agg.keyed_mean(readings), "mean") == {"a": 2.5, "b": 7.0}
+    assert by_key(agg.window_stats(readings, 10), "window_end") == {"a": 20, "b": 30}
+    assert by_key(agg.latest_per_key(readings, ["field_1"]), "field_3") == {"a": 2.5, "b": 7.0}
+    assert agg.top_n_per_key(readings, n=2).count() == 3 and agg.top_n_per_key(readings, n=2, pad=True).count() == 4
+    timers = agg.distinct_timers(readings).collect()
+    assert sorted((r.field_1, r.fire_time) for r in timers) == [("a", 22), ("a", 29), ("b", 30)]
+
+
+def test_key_hash_equals_the_jvm_rule(spark):
+    keys = ["a", "Kessel 7", "x" * 300]
+    hashes = spark.createDataFrame([(k,) for k in keys], "s STRING").select("s", scaled_key_hash("s").alias("h")).collect()
+    assert {r.s: r.h % 2**32 for r in hashes} == {k: (23 * java_hash(k) - 10000) % 2**32 for k in keys}
+
+
+def test_count_changelog_and_late_audit(spark):
+    readings = _readings(spark, ("a", 50, 1.0), ("a", 49, 1.0), ("b", 51, 1.0), ("a", 50, 1.0), ("c", 51, 1.0))
+    log = _by_seq(changelog.count_changelog(readings).where("is_add"), "count")
+    assert log == {1: (1,), 2: (2,), 3: (1,), 4: (3,), 5: (1,)}
+    assert changelog.count_changelog(readings).where("NOT is_add").count() == 2
+    assert sorted(r.seq for r in ordered.late_rows(readings, delay=1).where("late").collect()) == [2, 4]
 
 
 def test_jvm_split_cases(spark):

@@ -67,14 +67,14 @@ def test_kafka_decode_fail_mode_names_record(spark):
 
 
 def test_csv_insert_rejects_lossy_types_before_writing(spark, tmp_folder):
-    df = spark.createDataFrame([("test_1", 143.4)], "field_1 STRING, field_3 DOUBLE")
+    df = spark.createDataFrame([("kiln", 8.25)], "field_1 STRING, field_3 DOUBLE")
     target = f"{tmp_folder}/table"
     with pytest.raises(TypeError):
         files.insert_into_csv(df, target, "field_1 STRING, field_3 BIGINT")
     assert not os.path.exists(target)
     files.insert_into_csv(df, target, "key STRING, value DOUBLE")
     back = files.read_csv_table(spark, target, "key STRING, value DOUBLE").collect()
-    assert [tuple(r) for r in back] == [("test_1", 143.4)]
+    assert [tuple(r) for r in back] == [("kiln", 8.25)]
 
 
 def _values(rows):
@@ -183,10 +183,10 @@ def test_csv_reading_table_from_files(spark, tmp_folder):
     os.makedirs(folder)
     # made-up readings file, one malformed line
     with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
-        f.write("oven_1,31,150.5\noven_2,x,1.0\noven_1,34,60.0\n")
+        f.write("kiln,700,8.25\nkiln,soon,8.5\nfan,705,-1\n")
     table = csv_reading_table(spark, folder, name="file_readings", mode="quarantine")
     rows = sorted((r.line_no, r.field_1, r.field_2, r.field_3) for r in table.collect())
-    assert rows == [(1, "oven_1", 31, 150.5), (3, "oven_1", 34, 60.0)]
+    assert rows == [(1, "kiln", 700, 8.25), (3, "fan", 705, -1.0)]
     assert spark.sql("SELECT count(*) AS n FROM file_readings").collect()[0].n == 2
     with pytest.raises(PySparkException, match="line_no=2"):
         csv_reading_table(spark, folder, mode="fail").collect()
@@ -198,10 +198,10 @@ def test_csv_reading_table_as_stream(spark, tmp_folder):
     os.makedirs(folder)
     # made-up readings file, one malformed line
     with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as f:
-        f.write("oven_1,31,150.5\noven_2,x,1.0\noven_1,34,60.0\n")
+        f.write("kiln,700,8.25\nkiln,soon,8.5\nfan,705,-1\n")
     stream = csv_reading_table(spark, folder, mode="quarantine", streaming=True)
     q = (stream.writeStream.format("memory").queryName("csv_stream_rows")
          .option("checkpointLocation", f"{tmp_folder}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
     rows = sorted((r.field_1, r.field_2, r.field_3) for r in spark.table("csv_stream_rows").collect())
-    assert rows == [("oven_1", 31, 150.5), ("oven_1", 34, 60.0)]
+    assert rows == [("fan", 705, -1.0), ("kiln", 700, 8.25)]
