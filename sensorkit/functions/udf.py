@@ -2,6 +2,7 @@
 
 - ``key_hash``: scalar function, a SQL-bodied function (stays in the JVM).
 - ``split_words``: table function, SQL-bodied, used with a lateral join.
+- ``register_table_function``: a caller's table function with its own columns.
 - ``avg_temp``: aggregate function of (sum, count) as an Arrow aggregate for
   SQL; the DataFrame form ``mean_of`` is built-in and aggregates partially.
 - ``table_aggregate``: caller-supplied aggregates that return several rows
@@ -13,7 +14,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -60,6 +61,20 @@ FROM (SELECT posexplode(CASE WHEN s <> '' AND {stripped} = '' THEN CAST(array()
 """)
 
 
+def register_table_function(spark: SparkSession, name: str, rows_of: Callable[..., Iterable[tuple]], columns: str) -> None:
+    """SQL table function ``name`` from a caller's function that turns its arguments into rows.
+
+    ``columns`` declares the names and types of the rows. Call it in a lateral join:
+    ``FROM t, LATERAL name(t.c)``.
+    """
+    class Rows:
+        def eval(self, *arguments):
+            yield from rows_of(*arguments)
+
+    ship_package(spark)
+    spark.udtf.register(name, F.udtf(Rows, returnType=columns, useArrow=True))
+
+
 # -- aggregate: mean from (sum, count) ------------------------------------------------
 
 def mean_of(value) -> Column:

@@ -7,10 +7,13 @@ in one task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorkit.functions.jvm import jvm_split
+from sensorkit.functions.udf import register_table_function
 from sensorkit.operators import text
 from sensorkit.sources.tables import read_table
 
@@ -54,3 +57,18 @@ def approx_distinct_words_per_file(spark: SparkSession, folder: str) -> DataFram
 def running_word_count_trace(spark: SparkSession, folder: str) -> DataFrame:
     """For every non-empty token in file order, the running count of its word."""
     return text.running_word_counts(_lines(spark, folder))
+
+
+def neighbouring_words(line: str | None) -> Iterator[tuple[str, str]]:
+    """Each two tokens of a line that follow each other; tokens are separated by single spaces, empty ones don't count."""
+    words = [w for w in (line or "").split(" ") if w]
+    return zip(words, words[1:])
+
+
+def word_pair_count(spark: SparkSession, folder: str, rows_of=neighbouring_words,
+                    columns: str = "word STRING, next_word STRING") -> DataFrame:
+    """How often each row of a caller's table function comes up over all lines; here, pairs of neighbouring words."""
+    register_table_function(spark, "rows_of_line", rows_of, columns)
+    read_table(spark, folder, "text_lines").createOrReplaceTempView("lines_of_text")
+    found = spark.sql("SELECT r.* FROM lines_of_text t, LATERAL rows_of_line(t.value) r")
+    return found.groupBy(*found.columns).agg(F.count(F.lit(1)).alias("count"))

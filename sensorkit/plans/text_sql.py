@@ -52,3 +52,9 @@ SELECT f.path, CAST(count(DISTINCT tok.word) FILTER (WHERE tok.word <> '') AS BI
 FROM (SELECT DISTINCT path FROM text_lines) f LEFT JOIN tok ON tok.path = f.path
 GROUP BY f.path
 """
+
+WORD_PAIR_COUNT_SQL = """
+WITH t AS (SELECT list_filter(string_split(value, ' '), lambda w: w <> '') AS w FROM text_lines),
+p AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM t WHERE len(w) > 1)
+SELECT p[1] AS word, p[2] AS next_word, count(*) AS count FROM p GROUP BY ALL
+"""
