@@ -164,20 +164,13 @@ class TopN(TableAggregate):
             yield (group if isinstance(group, tuple) else (group,)), vals.tolist()
 
 
-def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl: str) -> DataFrame:
-    """Apply a table aggregate per group in two phases.
+def _key_ddl(df: DataFrame, keys: list[str]) -> str:
+    types = dict(df.dtypes)
+    return ", ".join(f"{k} {types[k]}" for k in keys)
 
-    Phase one folds, inside each Arrow batch of each task, the rows of every
-    group into an accumulator (a map-side combine: a hot group is
-    accumulated by every task that reads it). Phase two shuffles only those
-    accumulators by group, sorts them within each task, and merges and emits
-    group after group in one pass over Arrow batches, holding one merged
-    accumulator. Null keys form one group.
-    ``out_ddl`` is the schema of the emitted rows, without the keys.
-    """
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    key_ddl = ", ".join(f"{k} {types[k]}" for k in keys)
 
+def partial_accumulators(df: DataFrame, keys: list[str], agg: TableAggregate) -> DataFrame:
+    """The keys and ``_acc``: an accumulator for each group in each Arrow batch of each task."""
     def accumulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = {k: [] for k in keys}
@@ -188,13 +181,23 @@ def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl
                 rows["_acc"].append(pickle.dumps(acc))
             yield pd.DataFrame(rows)
 
-    def emitted(group: tuple, acc: object) -> pd.DataFrame:
-        out = agg.emit(acc)
+    ship_package(df.sparkSession)
+    return df.mapInPandas(accumulate, f"{_key_ddl(df, keys)}, _acc BINARY")
+
+
+def merge_accumulators(partials: DataFrame, keys: list[str], agg: TableAggregate,
+                       finish: Callable[[object], pd.DataFrame], out_ddl: str) -> DataFrame:
+    """Merge the accumulators of each group and give what ``finish`` makes of the result.
+
+    They are shuffled and sorted by group; a task holds one merged accumulator at a time.
+    """
+    def finished(group: tuple, acc: object) -> pd.DataFrame:
+        out = finish(acc)
         for i, k in enumerate(keys):
             out.insert(i, k, [group[i]] * len(out))
         return out
 
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         # partials arrive sorted by key; the latest group may continue in the next batch
         latest, acc = None, None
         for pdf in batches:
@@ -203,20 +206,29 @@ def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl
                 group = tuple(None if pd.isna(k) else k for k in (group if isinstance(group, tuple) else (group,)))
                 if group != latest:
                     if latest is not None:
-                        outs.append(emitted(latest, acc))
+                        outs.append(finished(latest, acc))
                     latest, acc = group, agg.create()
                 for blob in rows["_acc"]:
                     acc = agg.merge(acc, pickle.loads(blob))
             if outs:
                 yield pd.concat(outs, ignore_index=True)
         if latest is not None:
-            yield emitted(latest, acc)
+            yield finished(latest, acc)
 
-    out_schema = f"{key_ddl}, {out_ddl}"
-    ship_package(df.sparkSession)
-    partials = df.mapInPandas(accumulate, f"{key_ddl}, _acc BINARY")
     return (partials.repartition(*keys).sortWithinPartitions(*keys)
-            .mapInPandas(finish, out_schema))
+            .mapInPandas(merge, f"{_key_ddl(partials, keys)}, {out_ddl}"))
+
+
+def table_aggregate(df: DataFrame, keys: list[str], agg: TableAggregate, out_ddl: str) -> DataFrame:
+    """Apply a table aggregate per group in two phases.
+
+    Phase one folds, inside each Arrow batch of each task, the rows of every
+    group into an accumulator (a map-side combine: a hot group is
+    accumulated by every task that reads it). Phase two shuffles only those
+    accumulators by group, merges them and emits the group's rows. Null keys form one group.
+    ``out_ddl`` is the schema of the emitted rows, without the keys.
+    """
+    return merge_accumulators(partial_accumulators(df, keys, agg), keys, agg, agg.emit, out_ddl)
 
 
 # -- ordered reduce ----------------------------------------------------------------------

@@ -22,6 +22,11 @@ def _emit(rows: list[tuple[Column, Column, dict[str, Column]]]) -> Column:
     return F.filter(F.array(*structs), lambda x: x.isNotNull())
 
 
+def changes(runs: DataFrame, order: str, key: str, rows: list[tuple[Column, Column, dict[str, Column]]]) -> DataFrame:
+    """The change rows of each row of ``runs``: condition, ``is_add`` and values of each."""
+    return runs.select(order, key, F.inline(_emit(rows)))
+
+
 def count_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq",
                     width: int | Column = ordered.DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Changelog of the count of non-null keys per key.

@@ -4,8 +4,7 @@ aggregate (several rows per group) and a map with a per-task resource.
 
 from __future__ import annotations
 
-import os
-import uuid
+import sqlite3
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from sensorkit.functions.udf import TopN, map_with_resource, table_aggregate
 from sensorkit.operators.aggregates import unique_readings
-from sensorkit.session import work_path
 from sensorkit.sources.tables import read_table
 
 KEY, TIME, VALUE, ORDER = "field_1", "field_2", "field_3", "seq"
@@ -28,36 +26,22 @@ def caller_table_aggregate(spark: SparkSession, folder: str, n: int = 2) -> Data
     return table_aggregate(readings, [KEY], TopN(VALUE, n), "rank INT, tmp DOUBLE")
 
 
-class _AuditLog:
-    """A stand-in resource: a per-task log file under a shared folder, opened
-    once per task and closed when the task ends."""
+def open_sites() -> sqlite3.Connection:
+    """A database in the task's memory that knows the site of each key: the key up to its last '_'."""
+    sites = sqlite3.connect(":memory:")
+    sites.execute("CREATE TABLE sites (sensor TEXT PRIMARY KEY, site TEXT)")
+    return sites
 
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self.path = os.path.join(folder, f"task-{uuid.uuid4().hex}.log")
-        self.handle = open(self.path, "a", encoding="utf-8")
-        self.rows = 0
 
-    def close(self) -> None:
-        self.handle.write(f"rows {self.rows}\n")
-        self.handle.close()
+def site_of(sites: sqlite3.Connection, readings: pd.DataFrame) -> pd.DataFrame:
+    keys = [k for k in readings[KEY].unique() if isinstance(k, str)]
+    sites.executemany("INSERT OR IGNORE INTO sites VALUES (?, ?)", [(k, k.rpartition("_")[0] if "_" in k else None) for k in keys])
+    known = {k: sites.execute("SELECT site FROM sites WHERE sensor = ?", (k,)).fetchone()[0] for k in keys}
+    return readings.assign(site=[known.get(k) for k in readings[KEY]])
 
 
 def per_task_resource_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Map each reading to its site (the key up to its last '_') with a caller
-    function whose resource, a per-task log, is opened once per task and
-    closed after the task's last batch."""
+    """Map each reading to its sensor's site with a caller function whose resource, a connection to a
+    database in memory, is opened once per task and closed after the task's last batch."""
     readings = unique_readings(read_table(spark, folder, "readings")).select(ORDER, KEY)
-    log_folder = work_path(spark, "per_task_resource_map")
-
-    def open_log():
-        return _AuditLog(log_folder)
-
-    def site_of(log: _AuditLog, pdf: pd.DataFrame) -> pd.DataFrame:
-        log.rows += len(pdf)
-        keys = pdf[KEY].astype("string")
-        site = keys.str.rsplit("_", n=1).str[0].where(keys.str.contains("_", regex=False))
-        return pd.DataFrame({ORDER: pdf[ORDER], KEY: pdf[KEY], "site": site.astype(object)})
-
-    return map_with_resource(readings, open_log, site_of,
-                             "seq BIGINT, field_1 STRING, site STRING", lambda log: log.close())
+    return map_with_resource(readings, open_sites, site_of, "seq BIGINT, field_1 STRING, site STRING", sqlite3.Connection.close)

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorkit.functions.parse import with_parsed_reading
+from sensorkit.functions.udf import TopN
+from sensorkit.operators.ordered import WHOLE
 from sensorkit.session import work_path
 from sensorkit.sinks.tables import KeyedTable
 from sensorkit.sources.tables import stream_table
@@ -212,26 +214,36 @@ def mean_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _keyed_stream_result(spark, means, [KEY], "mean_per_key_stream")
 
 
-def caller_table_aggregate_stream(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
-    """A caller's table aggregate (top n values per sensor) on the reading
-    stream: the accumulator per sensor lives in state, and each micro-batch
-    upserts the current ranked rows of the sensors it changed."""
-    from sensorkit.functions.udf import TopN
-    from sensorkit.streaming.stateful import table_aggregate_stream
-    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
-    readings = readings.where(F.col(VALUE).isNotNull() & ~F.isnan(VALUE)).select(KEY, VALUE)
-    ranked = table_aggregate_stream(readings, [KEY], TopN(VALUE, n), "rank INT, tmp DOUBLE")
-    return _keyed_stream_result(spark, ranked, [KEY, "rank"], "caller_table_aggregate_stream") \
-        .select(KEY, "rank", "tmp")
+def run_batches(stream: DataFrame, handle, base: str, trigger: dict | None = None) -> None:
+    """Give each micro-batch to ``handle``, with its checkpoint below ``base``, until the input is consumed."""
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")
+     .trigger(**(trigger or {"availableNow": True})).start().awaitTermination())
 
 
-def count_changelog_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Retract/add changelog of the per-key count on the reading stream,
-    appended once per reading; replaying it gives the running counts."""
-    from sensorkit.streaming.stateful import count_changelog_stream as changelog
-    result, _ = run_append(spark, changelog(_stream_readings(spark, folder), KEY, ORDER),
-                           "count_changelog_stream")
-    return result
+def caller_table_aggregate_stream(spark: SparkSession, folder: str, n: int = 2, base: str | None = None) -> DataFrame:
+    """A caller's table aggregate (top n values per sensor) kept current on the reading stream; resumes from ``base``."""
+    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
+    readings = readings.where(F.col(VALUE).isNotNull() & ~F.isnan(VALUE)).select(KEY, VALUE)
+    base = base or work_path(spark, "caller_table_aggregate_stream")
+    kept = handover.Accumulators(base, [KEY], TopN(VALUE, n), f"{KEY} STRING")
+    run_batches(readings, kept.handle, base)
+    return kept.read(spark, "rank INT, tmp DOUBLE")
+
+
+def count_changelog_stream(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Retract/add changelog of the per-key count on the reading stream, appended once per reading; replaying it
+    gives the running counts. The null key counts 0. Resumes from ``base``."""
+    base = base or work_path(spark, "count_changelog_stream")
+    follower = handover.Follower(base, "_name", [ORDER], handover.count_changes())
+    # keys with a mark before them, so that the null key has a name too
+    name = F.when(F.col(KEY).isNull(), "").otherwise(F.concat(F.lit("="), F.col(KEY)))
+    zero = F.lit(0).cast(WHOLE)
+    adds = _stream_readings(spark, folder).select(
+        ORDER, name.alias("_name"), F.col(KEY).isNotNull().cast("bigint").alias("num"), zero.alias("whole"), zero.alias("part"),
+        F.lit(0).cast("bigint").alias("nans"))
+    run_batches(adds, follower.handle, base)
+    found = handover.read_results(spark, follower.out, f"{ORDER} BIGINT, _name STRING, is_add BOOLEAN, count BIGINT")
+    return found.select(ORDER, "is_add", F.when(F.col("_name") != "", F.substr("_name", F.lit(2))).alias(KEY), "count")
 
 
 def latest_value_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,9 +255,9 @@ def latest_value_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _keyed_stream_result(spark, latest, [KEY], "latest_value_per_key_stream")
 
 
-def last_values_per_key_stream(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The last n arrived values per sensor on the stream, from capped keyed state."""
-    from sensorkit.streaming.stateful import last_values_stream
-    readings = _stream_readings(spark, folder).where(F.col(KEY).isNotNull())
-    return _keyed_stream_result(spark, last_values_stream(readings, KEY, ORDER, VALUE, n), [KEY],
-                                "last_values_per_key_stream")
+def last_values_per_key_stream(spark: SparkSession, folder: str, n: int = 5, base: str | None = None) -> DataFrame:
+    """The last n arrived values per sensor on the reading stream, of which only those are kept; resumes from ``base``."""
+    base = base or work_path(spark, "last_values_per_key_stream")
+    latest = handover.LatestRows(base, KEY, ORDER, VALUE, n)
+    run_batches(stream_table(spark, folder, "readings"), latest.handle, base)
+    return latest.read(spark, "last_values")

@@ -1,101 +1,66 @@
-"""Transports for key-value and search sinks.
+"""Services for ``sinks.requests``: Redis hashes and Elasticsearch indices.
 
-A sink receives a ``client_factory``: a picklable callable that returns a
-client inside each task. ``RecordingClient`` is a dry-run transport that
-appends every request as a JSON line to files under a folder (one file per
-task), so a job can be checked or audited without a live service. The
-Redis and Elasticsearch factories use their Python clients when installed.
+Their Python clients are imported in the tasks, and only needed there. Requests set a
+field or a document by its id, so that a repeated task changes nothing.
 """
 
 from __future__ import annotations
 
 import json
-import os
-import uuid
 
 
-class RecordingClient:
-    """Writes requests (``hset``, ``index``) as JSON lines under ``folder``."""
+class RedisHashes:
+    """Takes requests ``hash, field, value``."""
 
-    def __init__(self, folder: str):
-        os.makedirs(folder, exist_ok=True)
-        self._path = os.path.join(folder, f"part-{uuid.uuid4().hex}.jsonl")
-        self._buf: list[str] = []
+    def __init__(self, host: str, port: int = 6379, db: int = 0, password: str | None = None) -> None:
+        self.options = {"host": host, "port": port, "db": db, "password": password}
 
-    def hset(self, name: str, field: str, value: str) -> None:
-        self._buf.append(json.dumps({"op": "hset", "name": name, "field": field, "value": value}))
+    def client(self):
+        import redis
+        connection = redis.Redis(**self.options)
 
-    def index(self, index: str, doc: str, doc_id: str | None = None) -> None:
-        self._buf.append(json.dumps({"op": "index", "index": index, "id": doc_id, "doc": doc}))
-
-    def flush(self) -> None:
-        if self._buf:
-            with open(self._path, "a", encoding="utf-8") as f:
-                f.write("\n".join(self._buf) + "\n")
-            self._buf = []
-
-    def close(self) -> None:
-        self.flush()
-
-
-class RecordingFactory:
-    """Picklable factory of ``RecordingClient`` for one folder."""
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self) -> RecordingClient:
-        return RecordingClient(self.folder)
+        class Hashes:
+            def send(self, requests: list[dict]) -> None:
+                pipe = connection.pipeline(transaction=True)
+                for r in requests:
+                    pipe.hset(r["hash"], r["field"], r["value"])
+                pipe.execute()
 
+            def close(self) -> None:
+                connection.close()
 
-class RedisFactory:
-    """Factory of pipelined Redis clients (needs the ``redis`` package)."""
+        return Hashes()
 
-    def __init__(self, host: str, port: int = 6379, db: int = 0, password: str | None = None):
-        self.kw = {"host": host, "port": port, "db": db, "password": password}
+    def commit(self, requests: int) -> None:
+        """Fields are set as they come."""
 
-    def __call__(self):
-        import redis  # imported in the task; optional dependency
-        conn = redis.Redis(**self.kw)
-        pipe = conn.pipeline(transaction=False)
+    def abort(self) -> None:
+        """Fields that were set stay; the next run sets them again."""
 
-        class _Client:
-            def hset(self, name, field, value):
-                pipe.hset(name, field, value)
 
-            def flush(self):
-                pipe.execute()
-
-            def close(self):
-                pipe.execute()
-                conn.close()
-        return _Client()
+class ElasticsearchIndex:
+    """Takes requests ``index, doc`` and, for documents that replace an earlier one, ``id``."""
 
+    def __init__(self, hosts: list[str], **options) -> None:
+        self.hosts, self.options = hosts, options
 
-class ElasticsearchFactory:
-    """Factory of bulk-indexing Elasticsearch clients (needs ``elasticsearch``)."""
+    def client(self):
+        from elasticsearch import Elasticsearch, helpers
+        connection = Elasticsearch(self.hosts, **self.options)
 
-    def __init__(self, hosts: list[str], **kw):
-        self.hosts, self.kw = hosts, kw
+        class Documents:
+            def send(self, requests: list[dict]) -> None:
+                helpers.bulk(connection, [
+                    {"_index": r["index"], "_source": json.loads(r["doc"])} | ({"_id": r["id"]} if r.get("id") else {})
+                    for r in requests])
 
-    def __call__(self):
-        from elasticsearch import Elasticsearch, helpers  # optional dependency
-        es = Elasticsearch(self.hosts, **self.kw)
-        actions: list[dict] = []
+            def close(self) -> None:
+                connection.close()
 
-        class _Client:
-            def index(self, index, doc, doc_id=None):
-                a = {"_index": index, "_source": json.loads(doc)}
-                if doc_id is not None:
-                    a["_id"] = doc_id
-                actions.append(a)
+        return Documents()
 
-            def flush(self):
-                if actions:
-                    helpers.bulk(es, list(actions))
-                    actions.clear()
+    def commit(self, requests: int) -> None:
+        """Documents are indexed as they come."""
 
-            def close(self):
-                self.flush()
-                es.close()
-        return _Client()
+    def abort(self) -> None:
+        """Documents that were indexed stay; with ids, the next run replaces them."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorkit.functions.jvm import jvm_double_string
-from sensorkit.session import ship_package
 
 
 def _as_text(df: DataFrame, c: str):
@@ -31,18 +30,3 @@ def hash_entries(df: DataFrame, hash_name: str, field: str, value: str,
     last = F.max_by("value", "_o")
     return (rows.where(F.col("field").isNotNull()).groupBy("field").agg(last.alias("value"))
             .select(F.lit(hash_name).alias("hash"), "field", "value"))
-
-
-def write_hash(entries: DataFrame, client_factory, flush_every: int = 1000) -> None:
-    """``HSET`` every entry, pipelined, one client per task."""
-    def _write(rows):
-        client = client_factory()
-        try:
-            for i, r in enumerate(rows, 1):
-                client.hset(r["hash"], r["field"], r["value"])
-                if i % flush_every == 0:
-                    client.flush()
-        finally:
-            client.close()
-    ship_package(entries.sparkSession)
-    entries.foreachPartition(_write)

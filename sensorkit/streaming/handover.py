@@ -11,13 +11,15 @@ result is the same however the input was split and how often the job stopped.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorkit.functions.udf import ordered_reduce
+from sensorkit.functions.udf import TableAggregate, merge_accumulators, ordered_reduce, partial_accumulators
 from sensorkit.operators import changelog, ordered
 from sensorkit.sinks.tables import KeyedTable
 
@@ -92,6 +94,18 @@ def mean_changes() -> Handover:
     return Handover(ordered.SUMS, lambda rows, key: changelog.mean_changes(rows, key, AT, F.col(RANGE)), hold)
 
 
+def count_changes() -> Handover:
+    """Retractions and additions of the key's count, from rows whose ``num`` is what each counts."""
+    def scan(rows: DataFrame, key: str) -> DataFrame:
+        runs = ordered.running_sums(rows, key, AT, F.col(RANGE))
+        before, after = F.col("num_before"), F.col("num_before") + F.col("num")
+        first = F.col("rows_before") == 0
+        return changelog.changes(runs, AT, key, [(~first & (after > before), F.lit(False), {"count": before}),
+                                                 (first | (after > before), F.lit(True), {"count": after})])
+
+    return mean_changes()._replace(scan=scan)
+
+
 def reduced_readings(reduce: Callable[[tuple, tuple], tuple], order: list[str], columns: list[str]) -> Handover:
     """The reading that a caller's function made of all readings of the key so far, after each reading.
 
@@ -147,6 +161,47 @@ class Follower:
         self.state.upsert(self.work.hold(every, self.key), batch_id)
 
 
+class LatestRows:
+    """Keeps the last ``n`` rows of each key by ``order``, whatever order they come in; repeated rows count once."""
+
+    def __init__(self, base: str, key: str, order: str, value: str, n: int) -> None:
+        self.key, self.order, self.value, self.n = key, order, value, n
+        self.table = KeyedTable(f"{base}/state", [key, SLOT], schema=f"{key} STRING, {SLOT} INT, {order} BIGINT, {value} DOUBLE")
+
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
+        new = rows.where(F.col(self.key).isNotNull()).select(self.key, self.order, self.value)
+        held = self.table.read(rows.sparkSession, before=batch_id).join(new.select(self.key).distinct(), self.key, "left_semi")
+        every = new.unionByName(held.drop(SLOT))
+        # copies take places too, so they go first
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(self.order)))
+        latest = every.dropDuplicates([self.key, self.order]).withColumn(SLOT, place).where(F.col(SLOT) <= self.n)
+        self.table.upsert(latest.select(self.key, SLOT, self.order, self.value), batch_id)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Each key's values as an array, oldest first."""
+        held = F.array_sort(F.collect_list(F.struct(self.order, self.value)))
+        return self.table.read(spark).groupBy(self.key).agg(F.transform(held, lambda r: r[self.value]).alias(name))
+
+
+class Accumulators:
+    """Keeps a caller's table aggregate current; every task that reads a key's rows adds them up itself."""
+
+    def __init__(self, base: str, keys: list[str], work: TableAggregate, types: str) -> None:
+        self.keys, self.work = keys, work
+        self.table = KeyedTable(f"{base}/state", keys, schema=f"{types}, _acc BINARY")
+
+    def handle(self, rows: DataFrame, batch_id: int) -> None:
+        new = partial_accumulators(rows, self.keys, self.work)
+        held = self.table.read(rows.sparkSession, before=batch_id).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
+        merged = merge_accumulators(new.unionByName(held), self.keys, self.work,
+                                    lambda acc: pd.DataFrame({"_acc": [pickle.dumps(acc)]}), "_acc BINARY")
+        self.table.upsert(merged, batch_id)
+
+    def read(self, spark: SparkSession, out_ddl: str) -> DataFrame:
+        """The rows that the aggregate emits for each key now."""
+        return merge_accumulators(self.table.read(spark), self.keys, self.work, self.work.emit, out_ddl)
+
+
 class HighestOffsets:
     """Drops records that were delivered before, for a log whose partitions keep their order.
 

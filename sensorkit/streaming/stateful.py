@@ -9,7 +9,6 @@ hot key.
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorkit.functions.udf import TableAggregate
 from sensorkit.session import ship_package
 
 
@@ -107,90 +105,3 @@ def moving_stats_stream(stream: DataFrame, key: str = "field_1", time: str = "fi
         step, out_ddl, _MOVING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return out.select(order, key, time, "cnt",
                       F.when(F.col("mean_nan"), F.lit(float("nan"))).otherwise(F.col("mean")).alias("mean"))
-
-
-def table_aggregate_stream(stream: DataFrame, keys: list[str], agg: TableAggregate,
-                           out_ddl: str) -> DataFrame:
-    """A table aggregate on a stream: the accumulator per key lives in state and
-    each micro-batch emits the current rows of the keys it changed (update mode)."""
-    types = {f.name: f.dataType.simpleString() for f in stream.schema.fields}
-    key_ddl = ", ".join(f"{k} {types[k]}" for k in keys)
-
-    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        acc = pickle.loads(state.get[0]) if state.exists else agg.create()
-        for pdf in batches:
-            acc = agg.add(acc, pdf)
-        state.update((pickle.dumps(acc),))
-        out = agg.emit(acc)
-        for i, name in enumerate(keys):
-            out.insert(i, name, k[i])
-        yield out
-
-    ship_package(stream.sparkSession)
-    return stream.groupBy(*keys).applyInPandasWithState(
-        step, f"{key_ddl}, {out_ddl}", "acc BINARY", "update", GroupStateTimeout.NoTimeout)
-
-
-def count_changelog_stream(stream: DataFrame, key: str = "field_1", order: str = "seq") -> DataFrame:
-    """Retract/add changelog of the count per key on a stream.
-
-    The count per key lives in state; a micro-batch's rows of a key are
-    taken in ``order`` and each emits the retraction of the old count (if
-    any) and the new count. The null key is a group whose count stays 0, so
-    only its first row adds a row.
-    """
-    out_ddl = f"{order} BIGINT, is_add BOOLEAN, {key} STRING, count BIGINT"
-
-    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seqs = np.sort(np.concatenate([pdf[order].to_numpy("int64") for pdf in batches]))
-        before = state.get[0] if state.exists else 0
-        name = k[0]
-        if name is None:
-            first = [] if state.exists else seqs[:1].tolist()
-            state.update((0,))
-            yield pd.DataFrame({order: first, "is_add": [True] * len(first), key: [None] * len(first),
-                                "count": [0] * len(first)})
-            return
-        counts = before + np.arange(1, len(seqs) + 1, dtype="int64")
-        old = counts - 1
-        has_old = old > 0
-        state.update((int(counts[-1]),))
-        retract = pd.DataFrame({order: seqs[has_old], "is_add": False, key: name, "count": old[has_old]})
-        add = pd.DataFrame({order: seqs, "is_add": True, key: name, "count": counts})
-        yield pd.concat([retract, add], ignore_index=True)
-
-    ship_package(stream.sparkSession)
-    return stream.select(key, order).groupBy(key).applyInPandasWithState(
-        step, out_ddl, "count BIGINT", "append", GroupStateTimeout.NoTimeout)
-
-
-def last_values_stream(stream: DataFrame, key: str = "field_1", order: str = "seq",
-                       value: str = "field_3", n: int = 5) -> DataFrame:
-    """The last ``n`` values per key on a stream, oldest first, from keyed state
-    that holds at most ``n`` (order, value) pairs. Emits the current list of
-    every key a micro-batch changed (update mode)."""
-    out_ddl = f"{key} STRING, last_values ARRAY<DOUBLE>"
-
-    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seqs, vals = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        for pdf in batches:
-            # pandas turns nulls into NaN; the flag keeps them apart
-            seqs += pdf[order].astype("int64").tolist()
-            vals += [None if missing else float(v) for v, missing in zip(pdf[value], pdf["_null"])]
-        newest = sorted(zip(seqs, vals), key=lambda p: p[0])[-n:]
-        state.update(([s for s, _ in newest], [v for _, v in newest]))
-        values = [v for _, v in newest]
-        null_at = [i for i, v in enumerate(values) if v is None]
-        nan_at = [i for i, v in enumerate(values) if v is not None and v != v]
-        plain = [0.0 if (v is None or v != v) else v for v in values]
-        yield pd.DataFrame({key: [k[0]], "last_values": [plain], "_null_at": [null_at], "_nan_at": [nan_at]})
-
-    ship_package(stream.sparkSession)
-    base = stream.select(key, order, value, F.col(value).isNull().alias("_null"))
-    out = base.groupBy(key).applyInPandasWithState(
-        step, f"{out_ddl}, _null_at ARRAY<INT>, _nan_at ARRAY<INT>",
-        "seqs ARRAY<BIGINT>, vals ARRAY<DOUBLE>", "update", GroupStateTimeout.NoTimeout)
-    # null and NaN elements travel as positions: pandas output cannot carry them in a list
-    restored = F.transform("last_values", lambda v, i: F.when(F.array_contains("_null_at", i), F.lit(None))
-                           .when(F.array_contains("_nan_at", i), F.lit(float("nan"))).otherwise(v))
-    return out.select(key, restored.alias("last_values"))

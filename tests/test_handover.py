@@ -123,3 +123,18 @@ def test_changes_by_delivery_in_any_order(spark, odd_dir, tmp_folder):
         got = stream_jobs.stream_table_aggregate_changes(spark, tmp_folder, base=f"{tmp_folder}/job")
     problem = diff_rows(rows_of(got), [tuple(r) for r in duck(odd_dir).execute(STREAM_TABLE_AGGREGATE_CHANGES_SQL).fetchall()])
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("job,sql", [(stream_jobs.caller_table_aggregate_stream, "CALLER_TABLE_AGGREGATE_STREAM_SQL"),
+                                     (stream_jobs.count_changelog_stream, "COUNT_CHANGELOG_STREAM_SQL"),
+                                     (stream_jobs.last_values_per_key_stream, "LAST_VALUES_PER_KEY_STREAM_SQL")])
+def test_reading_jobs_in_any_split(spark, odd_dir, tmp_folder, job, sql):
+    from sensorkit.plans import stream_sql
+    readings = spark.read.parquet(f"{odd_dir}/readings.parquet")
+    cuts = [0, *readings.approxQuantile("seq", [0.3, 0.6], 0.0), 1 << 60]
+    for low, high in zip(cuts, cuts[1:]):
+        # the last readings of the part before are delivered again
+        readings.where((F.col("seq") >= low - 30) & (F.col("seq") < high)).coalesce(1).write.mode("append").parquet(f"{tmp_folder}/readings.parquet")
+        got = job(spark, tmp_folder, base=f"{tmp_folder}/job")
+    problem = diff_rows(rows_of(got), [tuple(r) for r in duck(odd_dir).execute(getattr(stream_sql, sql)).fetchall()])
+    assert problem is None, problem

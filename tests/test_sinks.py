@@ -9,13 +9,13 @@ from __future__ import annotations
 import glob
 import json
 import os
+import tempfile
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sensorkit.sinks import files, jdbc, keyvalue
-from sensorkit.sinks.clients import RecordingFactory
+from sensorkit.sinks import files, jdbc, keyvalue, requests
 from sensorkit.sinks.tables import KeyedTable, merge_latest
 from sensorkit.sources import kafka
 from sensorkit.sources.lines import audit_lines, parse_lines
@@ -166,15 +166,72 @@ def test_hash_entries_both_ways_and_replay(spark, tmp_folder, field, value):
         assert got == [("1.0E7", "x"), ("100.0", "y")]
     else:
         assert got == [("x", "1.0E7"), ("y", "100.0")]
-    folder = f"{tmp_folder}/requests"
-    for _ in range(2):
-        keyvalue.write_hash(entries, RecordingFactory(folder))
-    state = {}
-    for path in sorted(glob.glob(f"{folder}/*.jsonl")):
-        for line in open(path, encoding="utf-8"):
-            req = json.loads(line)
-            state[(req["name"], req["field"])] = req["value"]
+    service = FolderService(f"{tmp_folder}/service")
+    for run in range(2):
+        sent = requests.deliver(entries, f"{tmp_folder}/outbox-{run}", service)
+    assert sorted((r.field, r.value) for r in sent.collect()) == got
+    state = {(r["hash"], r["field"]): r["value"] for r in service.received()}
     assert sorted((f, v) for (_, f), v in state.items()) == got
+    assert service.ended() == [f"commit {len(got)}"] * 2
+
+
+class FolderService:
+    """Stands in for a service in these tests: keeps each call as a file."""
+
+    def __init__(self, folder, refused=None):
+        self.folder, self.refused = folder, refused
+        os.makedirs(folder, exist_ok=True)
+
+    def _keep(self, kind, what):
+        with tempfile.NamedTemporaryFile("w", dir=self.folder, prefix=f"{kind}-", delete=False) as f:
+            json.dump(what, f)
+
+    def client(self):
+        return self
+
+    def send(self, rows):
+        if any(r["value"] == self.refused for r in rows):
+            raise ValueError("refused")
+        self._keep("send", rows)
+
+    def close(self):
+        self._keep("close", None)
+
+    def commit(self, number):
+        self._keep("end", f"commit {number}")
+
+    def abort(self):
+        self._keep("end", "abort")
+
+    def _kept(self, kind):
+        return [json.load(open(path)) for path in sorted(glob.glob(f"{self.folder}/{kind}-*"))]
+
+    def received(self):
+        return [r for call in self._kept("send") for r in call]
+
+    def ended(self):
+        return self._kept("end")
+
+
+def test_failed_delivery_is_aborted_and_can_be_repeated(spark, tmp_folder):
+    rows = spark.createDataFrame([("h", str(k), f"v{k}") for k in range(9)], "hash STRING, field STRING, value STRING").repartition(3)
+    broken = FolderService(f"{tmp_folder}/service", refused="v4")
+    with pytest.raises(Exception, match="refused"):
+        requests.deliver(rows, f"{tmp_folder}/outbox", broken)
+    assert broken.ended() == ["abort"]
+    outbox = spark.read.parquet(f"{tmp_folder}/outbox")  # holds all that the broken run was to send
+    requests.send(outbox, FolderService(f"{tmp_folder}/service"))
+    assert {r["value"] for r in broken.received()} == {f"v{k}" for k in range(9)}
+    assert len(broken._kept("close")) >= 4 and sorted(broken.ended()) == ["abort", "commit 9"]
+
+
+def test_jobs_return_what_was_sent(spark, small_dir, tmp_folder, monkeypatch):
+    """A wrong write shows in the result."""
+    from sensorkit.plans import lines_jobs
+    right = lines_jobs.redis_latest_hash(spark, small_dir).count()
+    deliver = requests.deliver
+    monkeypatch.setattr(requests, "deliver", lambda rows, *more: deliver(rows.limit(1), *more))
+    assert right > 1 == lines_jobs.redis_latest_hash(spark, small_dir).count()
 
 
 def test_csv_reading_table_from_files(spark, tmp_folder):
