@@ -72,7 +72,7 @@ def register_table_function(spark: SparkSession, name: str, rows_of: Callable[..
             yield from rows_of(*arguments)
 
     ship_package(spark)
-    spark.udtf.register(name, F.udtf(Rows, returnType=columns, useArrow=True))
+    spark.udtf.register(name, F.udtf(Rows, returnType=columns))
 
 
 # -- aggregate: mean from (sum, count) ------------------------------------------------

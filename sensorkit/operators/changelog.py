@@ -53,7 +53,7 @@ def mean_changelog(readings: DataFrame, key: str = "field_1", order: str = "seq"
     Changes are decided on exact sums of the values as decimals: a float round-off is not a change.
     """
     base = readings.where(F.col(key).isNotNull())
-    adds = base.select(order, key, *[c.alias(n) for n, c in ordered.exact_sums(value).items()])
+    adds = ordered.with_exact_sums(base, value).select(order, key, *ordered.SUMS)
     return mean_changes(adds, key, order, width)
 
 

@@ -209,20 +209,22 @@ WHOLE = "decimal(38,0)"
 SUMS = ["num", "whole", "part", "nans"]
 
 
-def exact_sums(value: str) -> dict[str, Column]:
-    """What one value adds to each of SUMS; null adds nothing.
+def with_exact_sums(rows: DataFrame, value: str) -> DataFrame:
+    """``rows`` with what each value adds to SUMS; null adds nothing.
 
     Digits are those of the shortest decimal that gives the double. Digits after the
     27th decimal place are rounded off; a value of 10^27 or more counts as NaN.
     """
-    v = F.col(value)
-    text = F.when(~F.isnan(v), F.format_string(f"%.{PARTS}f", v))
-    whole = F.substring_index(text, ".", 1).try_cast("decimal(27,0)").cast(WHOLE)
-    part = F.substring_index(text, ".", -1).try_cast(WHOLE)
-    part = F.when(whole.isNotNull(), F.when(v < 0, -part).otherwise(part).cast(WHOLE))
-    is_number = whole.isNotNull()
-    return {"num": is_number.cast("bigint"), "whole": F.coalesce(whole, F.lit(0).cast(WHOLE)),
-            "part": F.coalesce(part, F.lit(0).cast(WHOLE)), "nans": (v.isNotNull() & ~is_number).cast("bigint")}
+    v, short = F.col(value), F.col(value).cast("string")
+    text = F.when(short.contains("E"), F.format_string(f"%.{PARTS}f", v)).otherwise(short)
+    rows = rows.withColumn("_text", text)  # each step is a projection of its own, so that no text is made twice
+    rows = (rows.withColumn("whole", F.substring_index("_text", ".", 1).try_cast("decimal(27,0)").cast(WHOLE))
+            .withColumn("part", F.rpad(F.substring_index("_text", ".", -1), PARTS, "0").try_cast("decimal(27,0)").cast(WHOLE)))
+    is_number, none = F.col("whole").isNotNull(), F.lit(0).cast(WHOLE)
+    return rows.withColumns({
+        "num": is_number.cast("bigint"), "nans": (v.isNotNull() & ~is_number).cast("bigint"),
+        "part": F.when(~is_number, none).when(v < 0, -F.col("part")).otherwise(F.col("part")).cast(WHOLE),
+        "whole": F.coalesce("whole", none)}).drop("_text")
 
 
 def running_sums(rows: DataFrame, key: str, order: str, width: int | Column = DEFAULT_BUCKET_WIDTH) -> DataFrame:

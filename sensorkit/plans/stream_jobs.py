@@ -177,9 +177,7 @@ def stream_table_aggregate_changes(spark: SparkSession, folder: str, base: str |
     """The ranks of each sensor's top two values that every delivery batch changed; resumes from ``base``."""
     base = base or work_path(spark, "stream_table_aggregate_changes")
     versions = TopTwoVersions(base, KEY, VALUE, ORDER, "batch_id")
-    q = (stream_table(spark, folder, "readings").writeStream.foreachBatch(versions.handle)
-         .option("checkpointLocation", f"{base}/checkpoint").trigger(**(trigger or {"availableNow": True})).start())
-    q.awaitTermination()
+    run_batches(stream_table(spark, folder, "readings"), versions.handle, base, trigger)
     return versions.read(spark)
 
 
@@ -216,7 +214,14 @@ def mean_per_key_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_batches(stream: DataFrame, handle, base: str, trigger: dict | None = None) -> None:
     """Give each micro-batch to ``handle``, with its checkpoint below ``base``, until the input is consumed."""
-    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint")
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # its rows are read several times, and come from stateful steps
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    (stream.writeStream.foreachBatch(once).option("checkpointLocation", f"{base}/checkpoint")
      .trigger(**(trigger or {"availableNow": True})).start().awaitTermination())
 
 

@@ -86,7 +86,7 @@ def top_two_changes(value: str = "field_3") -> Handover:
 
 
 def mean_changes() -> Handover:
-    """Retractions and additions of the key's mean, from rows with their ``ordered.exact_sums``."""
+    """Retractions and additions of the key's mean, from rows with their ``ordered.SUMS``."""
     def hold(rows: DataFrame, key: str) -> DataFrame:
         sums = [F.sum(n).cast(ordered.WHOLE if n in ("whole", "part") else "bigint").alias(n) for n in ordered.SUMS]
         return rows.groupBy(key).agg(*sums).select(key, F.lit(0).alias(SLOT), *ordered.SUMS)
@@ -191,9 +191,11 @@ class Accumulators:
         self.table = KeyedTable(f"{base}/state", keys, schema=f"{types}, _acc BINARY")
 
     def handle(self, rows: DataFrame, batch_id: int) -> None:
-        new = partial_accumulators(rows, self.keys, self.work)
-        held = self.table.read(rows.sparkSession, before=batch_id).join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-        merged = merge_accumulators(new.unionByName(held), self.keys, self.work,
+        every = partial_accumulators(rows, self.keys, self.work)
+        if batch_id > 0:
+            held = self.table.read(rows.sparkSession, before=batch_id)
+            every = every.unionByName(held.join(rows.select(*self.keys).distinct(), self.keys, "left_semi"))
+        merged = merge_accumulators(every, self.keys, self.work,
                                     lambda acc: pd.DataFrame({"_acc": [pickle.dumps(acc)]}), "_acc BINARY")
         self.table.upsert(merged, batch_id)
 

@@ -35,18 +35,21 @@ class TopTwoVersions:
         key, value, order = self.key, self.value, self.order
         rows = readings.where(F.col(key).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
         rows = rows.select(key, F.col(self.delivery).alias(DELIVERY), value, order)
-        new = self._top_two(rows.dropDuplicates([order]), [key, DELIVERY]).drop(RANK).persist()
-        try:
+        new = self._top_two(rows.dropDuplicates([order]), [key, DELIVERY])
+        if batch_id == 0:
+            tops = new.withColumn("_oldest", F.col(DELIVERY))
+        else:
+            new = new.drop(RANK).persist()
             oldest = new.groupBy(key).agg(F.min(DELIVERY).alias("_oldest"))
-            held = self.tops.read(readings.sparkSession, before=batch_id).drop(RANK)
-            every = new.unionByName(held.join(oldest.select(key), key, "left_semi").select(new.columns)).dropDuplicates([key, order])
-            tops = self._top_two(every, [key, DELIVERY]).join(oldest, key).persist()
-            try:
-                self.tops.upsert(tops.where(F.col(DELIVERY) >= F.col("_oldest")).select(key, DELIVERY, RANK, value, order), batch_id)
-                self.changes.upsert(self._changed(tops), batch_id)
-            finally:
-                tops.unpersist()
+            held = self.tops.read(readings.sparkSession, before=batch_id).join(oldest.select(key), key, "left_semi")
+            every = new.unionByName(held.select(new.columns)).dropDuplicates([key, order])
+            tops = self._top_two(every, [key, DELIVERY]).join(oldest, key)
+        tops = tops.persist()
+        try:
+            self.tops.upsert(tops.where(F.col(DELIVERY) >= F.col("_oldest")).select(key, DELIVERY, RANK, value, order), batch_id)
+            self.changes.upsert(self._changed(tops), batch_id)
         finally:
+            tops.unpersist()
             new.unpersist()
 
     def _changed(self, tops: DataFrame) -> DataFrame:

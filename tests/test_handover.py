@@ -57,6 +57,20 @@ def test_log_jobs_in_any_split(spark, small_dir, tmp_folder, job, sql):
     assert sum(f.startswith("batch_id=") for f in os.listdir(f"{tmp_folder}/job/out")) == 3
 
 
+def test_decoding_remembers_one_offset_for_each_partition(spark, small_dir, tmp_folder):
+    from sensorkit.plans.kafka_sql import KAFKA_READING_DECODE_SQL
+    from sensorkit.sources.tables import stream_table
+    log = spark.read.parquet(f"{small_dir}/kafka_messages.parquet")
+    middle = log.approxQuantile("offset", [0.5], 0.0)[0]
+    for part in (log.where(F.col("offset") < middle), log.where(F.col("offset") > middle - 50)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_folder}/kafka_messages.parquet")
+        out = kafka_jobs.decode_stream(spark, stream_table(spark, tmp_folder, "kafka_messages"), "decode", base=f"{tmp_folder}/job", keeps_order=True)
+    got = handover.read_results(spark, out, kafka_jobs.DECODED)
+    problem = diff_rows(rows_of(got), [tuple(r) for r in duck(small_dir).execute(KAFKA_READING_DECODE_SQL).fetchall()])
+    assert problem is None, problem
+    assert spark.read.parquet(f"{tmp_folder}/job/offsets").where("batch_id = 0").count() == log.where(F.col("topic") == "sensor-readings").select("partition").distinct().count()
+
+
 def test_repeated_batch_changes_nothing(spark, tmp_folder):
     """A micro-batch that failed after it wrote its state starts from the state before it."""
     rows = [[("a", 1, 5.0), ("a", 2, 9.0)], [("a", 3, 7.0), ("b", 4, 1.0)], [("a", 5, 8.0)]]
@@ -87,7 +101,7 @@ def test_results_are_published(spark, small_dir, monkeypatch):
 
 
 def test_exact_sums_keep_small_values(spark):
-    row = spark.createDataFrame([(1e-7,)], "v DOUBLE").select(*[c.alias(n) for n, c in ordered.exact_sums("v").items()]).first()
+    row = ordered.with_exact_sums(spark.createDataFrame([(1e-7,)], "v DOUBLE"), "v").first()
     assert (row.num, int(row.whole), int(row.part), row.nans) == (1, 0, 10 ** 20, 0)
 
 
