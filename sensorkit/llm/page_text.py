@@ -12,6 +12,7 @@ quote each other and are published under several addresses.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,10 +31,13 @@ SKIPPED = {"script", "style", "noscript", "template", "head", "nav", "header", "
 SIDE = re.compile(r"(?i)(?:^|[\s_-])(ads?|advert\w*|banner|promo\w*|sponsor\w*|menu|nav\w*|breadcrumbs?|header|footer|"
                   r"side-?bar|widget|cookie\w*|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
                   r"comments?|disqus|replies|login|search|complementary|contentinfo)(?:$|[\s_-])")
+#: Names that only tell how an element is set up, or that it treats of something.
+SETTING = re.compile(r"(?i)^(?:has|no|with|without|is|not)[_-]|[_-](?:enabled|disabled)$|^related[_-]works?$")
 #: Elements that end the block before them.
 BLOCKS = {"p", "div", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "blockquote", "pre", "table",
           "tr", "td", "th", "section", "article", "main", "figure", "figcaption", "hr", "address", "details", "summary",
           "body", "html", "caption", "thead", "tbody", "tfoot", "center", "fieldset", *SKIPPED}
+END_TAG = re.compile(r"</([A-Za-z][A-Za-z0-9]*)")
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 NEIGHBOURS = 64  # pages of a host, next to each other by URL, that one call compares
 
@@ -46,6 +50,17 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[bool, str]] = []
         self.part: list[str] = []
         self.open: list[tuple[str, bool, bool]] = []  # element, skipped, article
+        self.ends: Counter[str] = Counter()  # end tags that are still to come
+
+    def feed(self, data: str) -> None:
+        self.ends.update(tag.lower() for tag in END_TAG.findall(data))
+        super().feed(data)
+
+    def is_side(self, tag: str, names: list[str]) -> bool:
+        """Whether an element holds no main text; one that is never closed would take the rest of the page with it."""
+        if tag in SKIPPED:
+            return self.ends[tag] > sum(t == tag for t, *_ in self.open)
+        return tag not in ("main", "body", "html") and any(SIDE.search(n) and not SETTING.search(n) for n in names)
 
     @property
     def skipped(self) -> bool:
@@ -75,9 +90,9 @@ class _Blocks(HTMLParser):
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         main = tag in ("article", "main")
-        side = tag in SKIPPED or hidden or tag not in ("main", "body", "html") and bool(SIDE.search(named))
+        side = hidden or self.is_side(tag, named.split())
         if main and not self.article:
-            side = hidden or any(t in SKIPPED for t, *_ in self.open)  # a wrapper named for its side bar can hold it
+            side = hidden or any(t in SKIPPED and skipped for t, skipped, _ in self.open)  # a wrapper named for its side bar can hold it
             self.open.append((tag, side, True))
             return
         if self.article and (tag == "header" or "header" in named.lower()):
@@ -89,6 +104,7 @@ class _Blocks(HTMLParser):
             self.part.append(" ") if tag == "br" else self.end_block()
 
     def handle_endtag(self, tag: str) -> None:
+        self.ends[tag] -= 1
         if tag in BLOCKS:
             self.end_block()
             for k in range(len(self.open) - 1, -1, -1):

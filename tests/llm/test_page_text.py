@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from sensorkit.llm import page_text as P
 
@@ -50,6 +51,20 @@ def test_pages(spark):
     assert got == {(r[0], r[1]): (t, len(t)) for r, t in zip(rows, expected, strict=True)}
 
 
+@pytest.mark.parametrize("html,expected", [
+    ("<body><div class='content has-sidebar'><p>Long text</p></div><div class='sidebar'>Links</div>", "Long text"),
+    ("<body><div class='no-sidebar'><p>Long text</p></div>", "Long text"),
+    ("<article><h1>Title</h1><section class='related-work'><p>Others did</p></section><div class='related posts'>More</div></article>",
+     "Title\n\nOthers did"),
+    ("<article><h1>Title</h1><div class='entry social-share-enabled'><p>Text</p></div><div class='social-share'>Tweet</div></article>",
+     "Title\n\nText"),
+    ("<body><nav><a>Home</a><div><p>Long text</p></div>", "Home\n\nLong text"),
+    ("<body><nav><a>Home</a></nav><article>Text<footer>By me</footer> goes on</article><footer>End", "Text\n\ngoes on"),
+    ("<body><nav><nav>x</nav>y</nav><p>Text</p><NAV>z</NAV>", "Text")])
+def test_names_that_dont_mark_side_text(html, expected):
+    assert P.main_text(html, [True] * 99) == expected if "<article" in html else "\n\n".join(t for _, t in P.text_blocks(html)) == expected
+
+
 def test_large_host_and_empty_table(spark):
     rows = [(k, f"http://a.example/p/{k:04}", plain(f"<p>Text {k}")) for k in range(300)]
     frame = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
