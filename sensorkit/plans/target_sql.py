@@ -25,3 +25,12 @@ b AS (SELECT coalesce(l.field_1, t.field_1) AS field_1,
       FROM temp_current t FULL JOIN latest l ON t.field_1 = l.field_1)
 SELECT * FROM b WHERE status IS NOT NULL
 """
+
+LIVE_SENSOR_TARGETS_SQL = f"""
+WITH {_RECORDS}, {_DECODED},
+v AS (SELECT field_1, field_3, "offset",
+             coalesce(lag(field_3) OVER (PARTITION BY field_1 ORDER BY "offset"), 0.0) AS previous FROM parsed WHERE reason IS NULL)
+SELECT field_1, arg_max(field_3, "offset") AS field_3, count(*) AS count,
+       count(*) FILTER (NOT isnan(field_3) AND NOT isnan(previous) AND abs(field_3 - previous) > 10) AS alerts
+FROM v GROUP BY field_1
+"""

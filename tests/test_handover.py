@@ -57,6 +57,18 @@ def test_log_jobs_in_any_split(spark, small_dir, tmp_folder, job, sql):
     assert sum(f.startswith("batch_id=") for f in os.listdir(f"{tmp_folder}/job/out")) == 3
 
 
+def test_targets_stay_in_step_in_any_split(spark, small_dir, tmp_folder):
+    from sensorkit.plans.target_jobs import live_sensor_targets
+    from sensorkit.plans.target_sql import LIVE_SENSOR_TARGETS_SQL
+    log = spark.read.parquet(f"{small_dir}/kafka_messages.parquet")
+    middle = log.approxQuantile("offset", [0.4], 0.0)[0]
+    for part in (log.where(F.col("offset") < middle), log.where(F.col("offset") > middle - 50)):
+        part.coalesce(1).write.mode("append").parquet(f"{tmp_folder}/kafka_messages.parquet")
+        got = live_sensor_targets(spark, tmp_folder, base=f"{tmp_folder}/job")
+    problem = diff_rows(rows_of(got), [tuple(r) for r in duck(small_dir).execute(LIVE_SENSOR_TARGETS_SQL).fetchall()])
+    assert problem is None, problem
+
+
 def test_decoding_remembers_one_offset_for_each_partition(spark, small_dir, tmp_folder):
     from sensorkit.plans.kafka_sql import KAFKA_READING_DECODE_SQL
     from sensorkit.sources.tables import stream_table
