@@ -1,30 +1,36 @@
-"""Benchmark passages inside documents: n-gram seeds, then Smith-Waterman alignment.
-
-Every n-gram of words in a benchmark item is a seed, however often the corpus
-uses it: an edited copy may hold no other. Equal passages around seeds are
-looked at once and joined to the items of their seeds. Pairs with too few words
-in common to reach the score are left out, the others are aligned, which finds
-copies with words changed, added or left out. The score is the share of the
-best possible alignment that was reached.
+"""Benchmark passages inside documents: rare word seeds, then Smith-Waterman alignment.
+
+A seed is four words in order, which may have others between them: one in the
+benchmark item, three in the document. Where a copy's alignment reaches the
+score, its edits are few enough that more than a sixth of the item's words,
+less four, begin a seed that the copy holds. So that many of an item's places, the
+ones whose seeds the corpus uses most, can go without losing a copy, and the
+rarer seeds join passages to items. Equal passages are looked at once. Pairs
+with too few words in common to reach the score are left out, the others are
+aligned, which finds copies with words changed, added or left out. The score is
+the share of the best possible alignment that was reached.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorkit.session import ensure_checkpoint_dir, ship_package
 
 SEED_WORDS = 4
-MIN_SCORE = 0.5
+SKIPPED_IN_ITEM, SKIPPED_IN_TEXT = 1, 3    # words that a seed may leave out
+MIN_SCORE = 0.5      # below it copies may hold none of the seeds that are kept
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 24     # the seed filter has 2 ** 24 bits, 2 MB, whatever the benchmark's size
 KNOWN_WORDS = 500_000
+BLOCK_WORDS = 1 << 18    # words that are searched at once, but for longer texts
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 BEYOND_ASCII = "utf-8", "replace"
 
@@ -47,15 +53,19 @@ def word_hashes(text: bytes, known: WordHashes) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def seed_hashes(words: np.ndarray, n: int = SEED_WORDS) -> np.ndarray:
-    """A hash for each run of ``n`` words; fewer words give none."""
-    if len(words) < n:
-        return np.zeros(0, np.uint64)
-    h = np.zeros(len(words) - n + 1, np.uint64)
-    for k in range(n):
-        h = (h ^ words[k:len(words) - n + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-        h ^= h >> np.uint64(29)
-    return h
+def seed_hashes(words: np.ndarray, skipped: int) -> Iterator[np.ndarray]:
+    """Hashes of SEED_WORDS words in order with up to ``skipped`` others between them.
+
+    There is an array for each way to skip, with the hash of the seed that begins at each word.
+    The hash doesn't tell how many words were skipped.
+    """
+    weighted = [words * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64)) for k in range(SEED_WORDS)]
+    for places in combinations(range(1, SEED_WORDS + skipped), SEED_WORDS - 1):
+        n = max(0, len(words) - places[-1])
+        h = weighted[0][:n].copy()
+        for w, place in zip(weighted[1:], places, strict=True):
+            h += w[place:place + n]
+        yield h
 
 
 def alignment(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -85,56 +95,95 @@ def alignment(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def _seeds(benchmark: DataFrame, n: int) -> DataFrame:
-    """``item_id, words, seed``: a row for each n-gram of each item."""
-    @F.arrow_udf("words array<bigint>, seeds array<bigint>")
+def _items(benchmark: DataFrame) -> DataFrame:
+    """``item_id, item, words, seeds``: ``item`` numbers different texts, ``seeds`` holds place and hash of each."""
+    @F.arrow_udf("words array<bigint>, seeds array<struct<place: int, seed: bigint>>")
     def of(texts: pa.Array) -> pa.Array:
         known = WordHashes()
         words = [word_hashes(t.as_py() or b"", known) for t in texts]
-        seeds = [seed_hashes(w, n).view(np.int64) for w in words]
-        kind = pa.list_(pa.int64())
-        return pa.StructArray.from_arrays([pa.array([w.view(np.int64) for w in words], kind), pa.array(seeds, kind)],
-                                          ["words", "seeds"])
+        seeds = [[(k, h) for way in seed_hashes(w, SKIPPED_IN_ITEM) for k, h in enumerate(way.view(np.int64).tolist())]
+                 for w in words]
+        return pa.StructArray.from_arrays(
+            [pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64())),
+             pa.array(seeds, pa.list_(pa.struct([("place", pa.int32()), ("seed", pa.int64())])))], ["words", "seeds"])
+
+    made = benchmark.select("item_id", of(F.col("text").cast("binary")).alias("w")).where(F.size("w.seeds") > 0)
+    return made.select("item_id", F.xxhash64("item_id", "w.words").alias("item"), "w.*").dropDuplicates(["item_id", "item"])
 
-    made = benchmark.select("item_id", of(F.col("text").cast("binary")).alias("w"))
-    return made.select("item_id", "w.words", F.explode(F.array_distinct("w.seeds")).alias("seed"))
+
+def rare_seeds(items: DataFrame, used: DataFrame) -> DataFrame:
+    """``item, seed`` without the places of each item whose seeds are in most passages.
+
+    ``used`` has a row ``seed`` for each passage that holds it. An item of n words loses n / 6 - 4 places, rounded up.
+    """
+    counts = used.groupBy("seed").count()
+    seeds = items.select("item", F.size("words").alias("n"), F.explode("seeds").alias("s")).select("item", "n", "s.*")
+    common = F.max("count").over(Window.partitionBy("item", "place"))
+    by_use = Window.partitionBy("item").orderBy(F.desc("common"), "place")
+    return (seeds.join(counts, "seed").withColumn("common", common).withColumn("rank", F.dense_rank().over(by_use))
+            .where(F.col("rank") > F.ceil(F.col("n") / 6) - 4).select("item", "seed").distinct())
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, n: int = SEED_WORDS,
-                    min_score: float = MIN_SCORE) -> DataFrame:
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``doc_id, item_id, score, start_word, end_word`` for each passage of an item in a document.
 
     The best passage counts if an item occurs in a document several times.
-    ``score`` is from ``min_score`` to 1. Items of fewer than ``n`` words, null
-    texts and null ids on either side have no leaks. Repeated rows count once.
+    ``score`` is from ``min_score`` to 1. Items of fewer than SEED_WORDS words,
+    null texts and null ids on either side have no leaks. Repeated rows count
+    once; an ``item_id`` with several texts stands for each of them. Of items below 19 words,
+    copies that only just reach the score can be missed.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    seeds = _seeds(benchmark.select("item_id", "text").where("item_id is not null"), n).checkpoint()
-    reach = seeds.agg(F.max(F.size("words"))).first()[0] or 0
+    items = _items(benchmark.select("item_id", "text").where("item_id is not null")).checkpoint()
+    # with a word added after each of its own, a copy is twice as long as the item
+    reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
     # one bit for each value of a seed's upper bits: a fixed 2 MB
+    seed = F.explode("seeds.seed").alias("seed")
     slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    pages = seeds.groupBy(F.expr(f"shiftrightunsigned(seed, {64 - FILTER_BITS}) div 32768").alias("page")) \
+    pages = items.select(seed).groupBy(F.expr(f"shiftrightunsigned(seed, {64 - FILTER_BITS}) div 32768").alias("page")) \
         .agg(F.bitmap_construct_agg(slot % 32768).alias("bits")).collect()
     bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for p in pages:
         bitmap[p.page * 4096:(p.page + 1) * 4096] = np.frombuffer(p.bits, np.uint8)
     passes = spark.sparkContext.broadcast(np.unpackbits(bitmap, bitorder="little").view(bool))
+    apart = np.zeros(SEED_WORDS + SKIPPED_IN_TEXT, np.uint64)    # no seed reaches from one text into the next
+
+    def passages_of(block: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+        words = np.concatenate([part for _, w in block for part in (w, apart)])
+        ends = np.cumsum([len(w) + len(apart) for _, w in block])
+        hits = []
+        for h in seed_hashes(words, SKIPPED_IN_TEXT):
+            at = np.flatnonzero(passes.value[h >> np.uint64(64 - FILTER_BITS)])
+            hits.append((at, h[at]))
+        at, found = map(np.concatenate, zip(*hits, strict=True))
+        order = np.argsort(at, kind="stable")
+        at, found = at[order], found[order]
+        which = np.searchsorted(ends, at, "right")
+        # seeds closer than a copy's length share a passage
+        cuts = np.flatnonzero((np.diff(at) > 2 * reach) | (np.diff(which) > 0)) + 1
+        for run in np.split(np.arange(len(at)), cuts) if len(at) else ():
+            doc, own = block[which[run[0]]]
+            start = ends[which[run[0]]] - len(own) - len(apart)
+            low, high = max(0, int(at[run[0]] - start) - reach), int(at[run[-1]] - start) + reach
+            yield doc, low, own[low:high].view(np.int64), np.unique(found[run]).view(np.int64)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, can = WordHashes(), passes.value
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                words = word_hashes(text.as_py(), known)
-                h = seed_hashes(words, n)
-                at = np.flatnonzero(can[h >> np.uint64(64 - FILTER_BITS)])
-                if len(at):  # seeds closer than an item's length share a passage
-                    for run in np.split(at, np.flatnonzero(np.diff(at) > 2 * reach) + 1):
-                        low, high = max(0, int(run[0]) - reach), int(run[-1]) + n + reach
-                        rows.append((doc, low, words[low:high].view(np.int64), np.unique(h[run]).view(np.int64)))
-            doc, low, words, found = zip(*rows, strict=True) if rows else ((), (), (), ())
+        def blocks() -> Iterator[list[tuple[int, np.ndarray]]]:
+            known, block, size = WordHashes(), [], 0
+            for batch in batches:
+                for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                    block.append((doc, word_hashes(text.as_py(), known)))
+                    size += len(block[-1][1])
+                    if size >= BLOCK_WORDS:
+                        yield block
+                        block, size = [], 0
+            if block:
+                yield block
+
+        for block in blocks():
+            doc, low, words, found = zip(*rows, strict=True) if (rows := list(passages_of(block))) else ((), (), (), ())
             many = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, pa.int64()), pa.array(low, pa.int64()), pa.array(words, many), pa.array(found, many)],
@@ -145,9 +194,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, n: int = SEED_WORDS,
                 .mapInArrow(search, "doc_id bigint, first_word bigint, passage array<bigint>, seeds array<bigint>")
                 .withColumn("key", F.xxhash64("passage")).checkpoint())
     texts = passages.select("key", "passage", "seeds").distinct()
-    pairs = (texts.select("key", F.explode("seeds").alias("seed")).join(seeds.select("item_id", "seed"), "seed")
-             .groupBy("key").agg(F.collect_set("item_id").alias("items")))
-    items = seeds.select("item_id", F.col("words").alias("item")).dropDuplicates(["item_id"])
+    used = texts.select("key", F.explode("seeds").alias("seed"))
+    pairs = used.join(rare_seeds(items, used), "seed").groupBy("key").agg(F.collect_set("item").alias("items"))
 
     @F.arrow_udf("score double, begin bigint, end bigint")
     def align(passage: pa.Array, item: pa.Array) -> pa.Array:
@@ -162,9 +210,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, n: int = SEED_WORDS,
         return pa.StructArray.from_arrays([pa.array(score, pa.float64()), pa.array(begin, pa.int64()),
                                            pa.array(end, pa.int64())], ["score", "begin", "end"])
 
-    scored = (texts.select("key", "passage").join(pairs, "key").select("key", "passage", F.explode("items").alias("item_id"))
-              .join(items, "item_id").select("key", "item_id", align("passage", "item").alias("a"))
-              .where(F.col("a.score") >= min_score))
+    scored = (texts.select("key", "passage").join(pairs, "key").select("key", "passage", F.explode("items").alias("item"))
+              .join(items.select("item", "item_id", "words"), "item")
+              .select("key", "item_id", align("passage", "words").alias("a")).where(F.col("a.score") >= min_score))
     scored = passages.select("doc_id", "first_word", "key").join(scored, "key")
     best = F.max(F.struct("a.score", -(F.col("first_word") + F.col("a.begin")), F.col("first_word") + F.col("a.end")))
     return (scored.groupBy("doc_id", "item_id").agg(best.alias("b"))
