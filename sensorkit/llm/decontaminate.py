@@ -139,11 +139,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     items = _items(benchmark.select("item_id", "text").where("item_id is not null")).checkpoint()
     # with a word added after each of its own, a copy is twice as long as the item
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
-    # one bit for each value of a seed's upper bits: a fixed 2 MB
-    seed = F.explode("seeds.seed").alias("seed")
-    slot = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    pages = items.select(seed).groupBy(F.expr(f"shiftrightunsigned(seed, {64 - FILTER_BITS}) div 32768").alias("page")) \
-        .agg(F.bitmap_construct_agg(slot % 32768).alias("bits")).collect()
+    # a seed sets two bits, at its upper and at its lower digits, of a fixed 2 MB
+    seeds = items.select(F.explode("seeds.seed").alias("seed"))
+    slots = seeds.select(F.explode(F.array(F.shiftrightunsigned("seed", 64 - FILTER_BITS),
+                                           F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1))).alias("slot"))
+    pages = slots.groupBy(F.expr("slot div 32768").alias("page")).agg(
+        F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect()
     bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for p in pages:
         bitmap[p.page * 4096:(p.page + 1) * 4096] = np.frombuffer(p.bits, np.uint8)
@@ -156,6 +157,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
         hits = []
         for h in seed_hashes(words, SKIPPED_IN_TEXT):
             at = np.flatnonzero(passes.value[h >> np.uint64(64 - FILTER_BITS)])
+            at = at[passes.value[h[at] & np.uint64((1 << FILTER_BITS) - 1)]]
             hits.append((at, h[at]))
         at, found = map(np.concatenate, zip(*hits, strict=True))
         order = np.argsort(at, kind="stable")
