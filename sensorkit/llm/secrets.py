@@ -1,11 +1,12 @@
 """Secret scan: broad candidates, and a random forest that removes false positives.
 
 Candidates are long runs of key characters that hold a digit, keys of known
-formats, and shorter values assigned to a credential's name. Each is
+formats, passwords in addresses, and shorter values given to a credential's name. Each is
 described by its length, the kinds of character that follow each other in it,
 how much of it common words cover, the path it was found under and the words
 beside it. A random forest learns from labelled findings which candidates are
-secrets. All steps are DataFrame operations.
+secrets; without any it learns from lines made up for it, whose labels are known.
+All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from sensorkit.session import ensure_checkpoint_dir
 
 KEY = "[A-Za-z0-9+/_.@-]"
-CREDENTIAL = "(?i:token|secret|passw|pwd|api.?key|access.?key|auth|credential|private)"
+CREDENTIAL = "(?i:token|secret|passw|pwd|api.?key|access.?key|auth(?!or|ent)|authorization|credential|private)"
 #: Beginning, further characters and their least number, of keys that services hand out.
 KEY_FORMATS = [("AKIA", "A-Z0-9", 16), ("ASIA", "A-Z0-9", 16), ("AIza", "A-Za-z0-9_-", 35), ("ghp_", "A-Za-z0-9", 36),
                ("gho_", "A-Za-z0-9", 36), ("ghs_", "A-Za-z0-9", 36), ("github_pat_", "A-Za-z0-9_", 50),
@@ -27,22 +28,39 @@ KEY_FORMATS = [("AKIA", "A-Z0-9", 16), ("ASIA", "A-Z0-9", 16), ("AIza", "A-Za-z0
                ("sk-", "A-Za-z0-9_-", 40), ("xoxb-", "A-Za-z0-9-", 40), ("xoxp-", "A-Za-z0-9-", 40),
                ("npm_", "A-Za-z0-9", 36), ("hf_", "A-Za-z0-9", 34), ("SG.", "A-Za-z0-9_.-", 60), ("eyJ", "A-Za-z0-9_.-", 40)]
 KNOWN = "(?:" + "|".join(f"{start.replace('.', '[.]')}[{chars}]{{{n}}}" for start, chars, n in KEY_FORMATS) + ")"
-#: A value of at least 6 characters that is assigned to a credential's name. The first condition is the cheaper one.
+VALUE = r"[^\s\"'`,;:=<>()\[\]{}\\][^\s\"'`,;<>()\[\]{}\\]{5,}+"
+#: A value of at least 6 characters that is given to a credential's name. The first condition is the cheaper one.
 ASSIGNED = (rf"(?<=[:=]\s{{0,2}}[\"'`]?)(?<={CREDENTIAL}[A-Za-z0-9_.-]{{0,20}}[\"'`]?\s{{0,2}}[:=]\s{{0,2}}[\"'`]?)"
-            r"[^\s\"'`,;:=<>()\[\]{}\\][^\s\"'`,;<>()\[\]{}\\]{5,}+")
+            rf"(?!(?i:bearer|basic)\s){VALUE}|(?<=\sis\s)(?<={CREDENTIAL}[a-z]{{0,9}}\sis\s){VALUE}")
+#: The password in scheme://user:password@host
+LOGIN = r"(?<=:)(?<=://[^\s/:@]{1,40}:)[^\s/:@]{6,}+(?=@)"
 #: A whole run of at least 16 key characters with a digit, or of a known format, that isn't itself a name before '='.
 RUN = rf"(?<!{KEY})(?=[A-Za-z+/_.@-]*+[0-9]|{KNOWN}){KEY}{{16,}}+(?!\s?=\s?[\"'`]?{KEY})(?:={{1,2}})?+"
-CANDIDATE = f"(?:{ASSIGNED}|{RUN})"
+CANDIDATE = f"(?:{LOGIN}|{ASSIGNED}|{RUN})"
 #: The same after up to two words, from a word's start or the last candidate on; the next word isn't consumed.
 IN_CONTEXT = rf"(?:\G|(?<!\S))((?:\S++\s++){{0,2}}?\S*?)({CANDIDATE})(?=(\S*+(?:\s++\S++)?))"
-ASSIGNS = r"[:=]\s*[\"'`]?$"
+ASSIGNS = r"(?i)([:=]\s*[\"'`]?|\s(is|bearer|basic)\s+)$"
+LOGS_IN = r"://[^\s/:@]*:$"
+NAMES_HASH = r"(?i)(commit|revision|sha-?[0-9]*|md5|digest|checksum|hash|etag|merged?|uuid)\W*(\w+\W+)?$"
 SAMPLE_PATH = r"(?i)(test|example|sample|doc|fixture|mock)"
 SETTINGS_PATH = r"(?i)(\.env|conf|config|settings|secret|\.ya?ml|\.ini|\.properties)"
 COMMON_SHARE = 1e-5     # share of all words that puts a word in the dictionary: at most 100,000 are
 SAMPLE_ROWS = 10_000    # different labelled findings of each kind that the forest is trained on at most
 MIN_PROBABILITY = 0.5
-EXAMPLES = 10           # made-up keys of each known format that the forest is trained on
+EXAMPLES = 40           # made-up lines of each kind that the forest is trained on
 MASK = "[SECRET]"
+#: Made-up lines: {hex}, {mixed}, {letters}, {number}, {digits} and {word} are filled in.
+SECRET_LINES = [
+    'set token = "{hex}" now', 'token = "{mixed}"', "api_key: {mixed}", 'api_key = "{letters}"', "DB_PASSWORD={word}{digits}",
+    "password: {word}{digits} for all", "the password is {word}{digits}", "password={letters}{digits}", "SECRET_KEY={mixed}/{mixed}",
+    "Authorization: Bearer {mixed}", "postgres://{word}:{letters}{digits}@db.{word}.example/main", "it says {hex} there",
+    "amqp://{word}:{word}{digits}@{word}.example", "it is {mixed}{digits} now"]
+CLEAN_LINES = [
+    "commit {hex}", "fixed in commit {hex} today", "sha256: {hex}{hex}", "md5 of it: {hex}", "revision {hex} was merged",
+    "write to {word}.{word}{digits}@mail.example", "mail {word}{digits}@{word}.example or", "{word}.{word}@{word}-{digits}.example",
+    "contact: {word}_{digits}@{word}.example", "for r.{digits}@{word}{digits}.example and", "a{digits}@{word}.example", "the number {number} is", "paid with {number} and", "see docs/{word}/{word}-{digits}/{word}.html",
+    "www.{word}.example/{word}/{digits}/{word}", "/usr/lib/{word}{digits}/{word}/{word}.so", "token: {word}", "secret: {word} or",
+    "the password is {word} for", "password: {word}", "auth = {word}", "the {word}-{word}-{word}-{digits} model"]
 
 
 def features() -> dict[str, Column]:
@@ -61,12 +79,16 @@ def features() -> dict[str, Column]:
         "f_digit_to_letter": share("[0-9](?=[A-Za-z])"),
         "f_case_changes": share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         "f_vowel_to_consonant": share("(?i)[aeiou](?=[b-df-hj-np-tv-z])"),
+        "f_only_letters": F.col("value").rlike("^[A-Za-z]?[a-z]+$"),
+        "f_mail": F.col("value").contains("@"),
         "f_only_hex": F.col("value").rlike("^[0-9a-fA-F]+$"),
         "f_known": F.col("value").rlike(f"^{KNOWN}"),
         "f_covered": F.col("covered"),
         "f_sample_path": F.coalesce(F.col("path").rlike(SAMPLE_PATH), F.lit(False)),
         "f_settings_path": F.coalesce(F.col("path").rlike(SETTINGS_PATH), F.lit(False)),
         "f_named": F.col("before").rlike(CREDENTIAL),
+        "f_logs_in": F.col("before").rlike(LOGS_IN),
+        "f_names_hash": F.col("before").rlike(NAMES_HASH),
         "f_assigned": F.col("before").rlike(ASSIGNS),
         "f_quoted": F.col("after").rlike("^[\"'`]"),
     }
@@ -100,42 +122,51 @@ def described(found: DataFrame, words: DataFrame) -> DataFrame:
                     *(c.cast("double").alias(n) for n, c in features().items())))
 
 
-def labelled_by_context(found: DataFrame) -> DataFrame:
-    """Findings that their context settles, with ``is_secret``.
+def made_up_findings(spark: SparkSession, words: DataFrame, first: int = 0) -> DataFrame:
+    """Described candidates with ``is_secret``, from EXAMPLES lines of each kind; ``first`` numbers the first of them.
 
-    A key of a known format is a secret, and so is a value of letters and digits
-    that is assigned to a credential's name. Mail addresses, plain numbers and
-    common words are not. Others are left out.
+    Half of their words are from the dictionary ``words``, if it has any.
     """
-    value, assigned = F.col("value"), (F.col("f_named") == 1) & (F.col("f_assigned") == 1)
-    mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & ~value.contains("@")
-    word = value.rlike("^[A-Za-z]?[a-z]+$") & (F.col("f_covered") == 1)
-    clean = value.contains("@") | value.rlike("^[0-9.=_/+-]+$") & ~assigned | word
-    return found.withColumn("is_secret", F.when((F.col("f_known") == 1) | mixed & assigned, 1.0).when(clean, 0.0)) \
-        .where("is_secret is not null")
-
-
-def made_up_findings(spark: SparkSession) -> DataFrame:
-    """Candidates as ``candidates`` gives them: keys of each known format, bare and assigned, and clean values.
-
-    A corpus may hold none of a format, or nothing clean, and the forest has to know both.
-    """
-    def listed(rows: list[tuple], *names: str) -> Column:
-        return F.explode(F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(r, names, strict=True))) for r in rows)))
-
-    around = [("it is ", ""), ("", " and"), ("API_KEY=", ""), ('secret_key = "', '"')]
-    text = F.concat(*(F.base64(F.unhex(F.sha2(F.concat(F.col("id").cast("string"), F.lit(k)), 512))) for k in "ab"))
-    ids = spark.range(EXAMPLES, numPartitions=1).withColumn("text", text)
-    fitting = F.when(F.col("f.chars").contains("a-z"), F.col("text")).otherwise(F.upper("text"))
-    chosen = F.regexp_replace(fitting, F.concat(F.lit("[^"), "f.chars", F.lit("]")), F.lit(""))
-    keys = (ids.select("text", listed(KEY_FORMATS, "start", "chars", "n").alias("f"))
-            .select(F.concat("f.start", F.substring(chosen, F.lit(1), F.col("f.n"))).alias("value"))
-            .select("value", listed(around, "before", "after").alias("c")))
-    number = F.rpad(F.regexp_replace("text", "[^0-9]", ""), 16, "0")
-    clean = (ids.select(F.explode(F.array(F.concat(F.lit("some.person"), number, F.lit("@mail.example")), number)).alias("value"))
-             .select("value", listed(around[:2], "before", "after").alias("c")))
-    return keys.union(clean).select(F.lit(None).cast("bigint").alias("doc_id"), F.lit(None).cast("string").alias("path"),
-                                    "c.before", "value", "c.after")
+    common = [r.word for r in words.where("length(word) > 5").orderBy(F.xxhash64("word")).limit(EXAMPLES).collect()]
+    lines = [(1.0, line) for line in SECRET_LINES] + [(0.0, line) for line in CLEAN_LINES]
+    kinds = F.array(*(F.struct(F.lit(k).alias("is_secret"), F.lit(line).alias("line")) for k, line in lines))
+    rows = (spark.range(first, first + EXAMPLES, numPartitions=1).select("id", F.posexplode(kinds).alias("kind", "k"))
+            .select("id", "k.*", F.sha2(F.concat_ws(":", "id", "kind"), 256).alias("h")))
+
+    def number(at: int) -> Column:
+        return F.conv(F.substring("h", at, 6), 16, 10).cast("int")
+
+    def word(at: int) -> Column:
+        syllables = (F.translate(F.substring("h", at + k, 1), "0123456789abcdef", "bcdfglmnprstvwhk" if k % 2 == 0 else
+                                 "aeiouaeiouaeioua") for k in range(8))
+        made = F.substring(F.concat(*syllables), F.lit(1), 6 + number(at) % 3)
+        if not common:
+            return made
+        return F.when(number(at + 1) % 2 == 0, made).otherwise(F.array(*map(F.lit, common))[number(at + 2) % len(common)])
+
+    base64 = F.regexp_replace(F.base64(F.unhex("h")), "[+/=]", "")
+    values = {"hex": F.left("h", F.lit(40)), "mixed": F.left(base64, 20 + number(1) % 20), "digits": 1 + number(2) % 2100,
+              "letters": F.left(F.regexp_replace(base64, "[0-9]", ""), 10 + number(3) % 8),
+              "number": F.left(F.regexp_replace(F.concat("h", F.reverse("h")), "[^0-9]", ""), F.lit(16))}
+    text = F.col("line")
+    for name, value in values.items():
+        text = F.replace(text, F.lit(f"{{{name}}}"), value.cast("string"))
+    for at in (9, 19, 29):
+        text = F.regexp_replace(text, F.lit(r"^(.*?)\{word\}"), F.concat(F.lit("$1"), word(at)))
+    # a key of each known format, bare and assigned
+    formats = F.explode(F.array(*(F.struct(F.lit(start).alias("start"), F.lit(chars).alias("chars"), F.lit(n).alias("n"))
+                                  for start, chars, n in KEY_FORMATS)))
+    keys = spark.range(first, first + EXAMPLES // 4, numPartitions=1).select("id", formats.alias("f")).select("id", "f.*")
+    random = F.base64(F.unhex(F.concat(*(F.sha2(F.concat_ws(":", "id", "start", F.lit(k)), 512) for k in "ab"))))
+    fitting = F.when(F.col("chars").contains("a-z"), random).otherwise(F.upper(random))
+    key = F.concat("start", F.substring(F.regexp_replace(fitting, F.concat(F.lit("[^"), "chars", F.lit("]")), F.lit("")),
+                                        F.lit(1), F.col("n")))
+    keys = keys.select(F.lit(1.0).alias("is_secret"), F.explode(F.array(
+        *(F.concat(F.lit(a), key, F.lit(b)) for a, b in (("it is ", ""), ("", " and"), ("API_KEY=", ""), ('key = "', '"'))))).alias("text"))
+    made = rows.select("is_secret", text.alias("text")).union(keys)
+    # the label goes where a document's id would be
+    docs = made.select(F.col("is_secret").alias("doc_id"), F.lit(None).cast("string").alias("source"), "text")
+    return described(candidates(docs), words).withColumn("is_secret", F.col("doc_id"))
 
 
 def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
@@ -143,8 +174,7 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
     """``doc_id, path, value, probability`` for each secret in ``docs`` (``doc_id``, ``text``, ``source``).
 
     ``labelled`` holds findings with the columns of ``described`` and
-    ``is_secret`` (1.0 or 0.0); without it those that ``labelled_by_context``
-    settles are used, with made-up keys of known formats. The forest is trained on at most SAMPLE_ROWS different ones
+    ``is_secret`` (1.0 or 0.0); without it ``made_up_findings`` are used. The forest is trained on at most SAMPLE_ROWS different ones
     of each kind, in hash order, so copies don't crowd out others. If they are all of one kind there is nothing to learn and
     every candidate is returned with that kind's probability. Null texts hold
     nothing; a null ``doc_id`` or ``source`` stays null; repeated rows repeat
@@ -154,20 +184,16 @@ def secret_findings(docs: DataFrame, labelled: DataFrame | None = None,
     docs = docs.select("doc_id", "text", "source")
     words = dictionary(docs).checkpoint()
     found = described(candidates(docs), words).checkpoint()
-    known = labelled_by_context(found) if labelled is None else labelled
+    known = made_up_findings(docs.sparkSession, words) if labelled is None else labelled
     different = known.select("is_secret", "value", *features()).distinct().withColumn("h", F.xxhash64("value", *features()))
     secret, clean = (different.where(F.col("is_secret") == kind).orderBy("h").limit(SAMPLE_ROWS) for kind in (1.0, 0.0))
-    sample = secret.union(clean).drop("h")
-    if labelled is None:
-        made_up = labelled_by_context(described(made_up_findings(docs.sparkSession), words))
-        sample = sample.union(made_up.select(sample.columns))
-    sample = sample.checkpoint()
+    sample = secret.union(clean).drop("h").checkpoint()
     kinds = {r.is_secret for r in sample.select("is_secret").distinct().collect()}
     if len(kinds) < 2:
         scored = found.withColumn("probability", F.lit(1.0 if not kinds else kinds.pop()))
     else:
         vectors = VectorAssembler(inputCols=list(features()), outputCol="features")
-        forest = RandomForestClassifier(labelCol="is_secret", numTrees=20, maxDepth=5, seed=7)
+        forest = RandomForestClassifier(labelCol="is_secret", numTrees=40, maxDepth=8, featureSubsetStrategy="0.5", seed=7)
         model = forest.fit(vectors.transform(sample))
         scored = model.transform(vectors.transform(found)).withColumn(
             "probability", vector_to_array("probability")[1])
