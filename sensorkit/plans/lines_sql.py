@@ -63,3 +63,13 @@ SELECT 'file' AS source, field_1, field_2, field_3 FROM fparsed WHERE reason IS
 UNION ALL
 SELECT 'kafka', field_1, field_2, field_3 FROM parsed WHERE reason IS NULL
 """
+
+FILE_LOG_CROSS_CHECK_SQL = f"""
+WITH {_parsed("reading_lines", "value", "path, line_no", prefix="f")},
+{_RECORDS}, {_DECODED},
+log AS (SELECT field_1, field_2, arg_max({{'v': field_3}}, "offset").v AS field_3
+        FROM parsed WHERE reason IS NULL GROUP BY field_1, field_2)
+SELECT f.path, f.line_no, f.field_1, f.field_2, f.field_3, log.field_2 AS log_time, log.field_3 AS log_value
+FROM (FROM fparsed WHERE reason IS NULL) f
+ASOF LEFT JOIN log ON f.field_1 = log.field_1 AND f.field_2 >= log.field_2
+"""
