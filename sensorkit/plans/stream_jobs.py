@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorkit.functions.common import epoch_window_end
 from sensorkit.functions.parse import with_parsed_reading
 from sensorkit.functions.udf import TopN
 from sensorkit.operators.ordered import WHOLE
@@ -20,9 +21,11 @@ from sensorkit.sinks.tables import KeyedTable
 from sensorkit.sources.tables import stream_table
 from sensorkit.streaming import handover
 from sensorkit.streaming import jobs as S
+from sensorkit.streaming.eventtime import Passed
 from sensorkit.streaming.versions import TopTwoVersions
 
 KEY, TIME, VALUE, ORDER = "field_1", "field_2", "field_3", "seq"
+LATENESS = 1  # seconds that the watermark stays behind the newest event time
 
 
 def _read_back(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -43,14 +46,29 @@ def run_append(spark: SparkSession, df: DataFrame, name: str, trigger: dict | No
     return _read_back(spark, out, df.schema), q
 
 
-def tumbling_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
+def run_passed(spark: SparkSession, timed: DataFrame, passed: Passed, ddl: str, trigger: dict | None = None) -> DataFrame:
+    """Run an event-time operator over a stream until the input is consumed; every result is appended once.
+
+    Also records how many rows the watermark dropped as late, as ``run_append`` does.
+    """
+    (timed.writeStream.foreachBatch(passed.handle).option("checkpointLocation", f"{passed.base}/checkpoint")
+     .trigger(**(trigger or {"availableNow": True})).start().awaitTermination())
+    spark.createDataFrame([(passed.dropped(spark),)], "rows_dropped_by_watermark BIGINT") \
+        .write.mode("overwrite").parquet(f"{passed.out}-metrics")
+    return handover.read_results(spark, passed.out, ddl)
+
+
+def tumbling_stats_stream(spark: SparkSession, folder: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Ten-second windows per sensor, each emitted once when the watermark
-    (1 s behind the newest event time) closes it."""
+    (1 s behind the newest event time) closes it; resumes from ``base``."""
     readings = stream_table(spark, folder, "readings").where(F.col(KEY).isNotNull())
-    timed = S.unique_by_event_time(S.with_event_time(readings, TIME, "1 second"))
-    result, _ = run_append(spark, S.windowed_stats(timed, KEY, VALUE, "ts", "10 seconds"),
-                           "tumbling_stats_stream")
-    return result
+    timed = S.with_event_time(readings, TIME, f"{LATENESS} second")
+
+    def closed_windows(rows: DataFrame, batch_id: int, watermark: int | None) -> DataFrame:
+        return S.windowed_stats(S.unique_by_event_time(rows, ORDER, "ts", KEY), KEY, VALUE, "ts", "10 seconds")
+
+    passed = Passed(base or work_path(spark, "tumbling_stats_stream"), TIME, LATENESS, epoch_window_end(TIME, 10), closed_windows)
+    return run_passed(spark, timed, passed, f"{KEY} STRING, window_end BIGINT, cnt BIGINT, mean DOUBLE", trigger)
 
 
 def event_timers_stream(spark: SparkSession, folder: str) -> DataFrame:

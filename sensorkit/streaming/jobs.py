@@ -43,10 +43,11 @@ def with_event_time(stream: DataFrame, time: str = "field_2", delay: str = "1 se
     return stream.withColumn(ts, F.timestamp_seconds(F.col(time))).withWatermark(ts, delay)
 
 
-def unique_by_event_time(stream: DataFrame, order: str = "seq", ts: str = "ts") -> DataFrame:
+def unique_by_event_time(stream: DataFrame, order: str = "seq", ts: str = "ts", *shared: str) -> DataFrame:
     """Drop redelivered readings under the event-time watermark: copies share
-    their event time, so the dedup state expires with it."""
-    return stream.dropDuplicates([order, ts])
+    their event time, so the dedup state expires with it. Naming the text columns
+    that they also have in common lets Spark find copies by hash instead of sorting."""
+    return stream.dropDuplicates([order, ts, *shared])
 
 
 def start_keyed_counts(stream: DataFrame, key: str, table: KeyedTable, checkpoint: str,
