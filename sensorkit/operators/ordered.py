@@ -83,11 +83,6 @@ def join_carry(rows: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(carry, on=[*keys, B], how="left")
 
 
-def _add(a: Column, b: Column) -> Column:
-    """a + b where a null operand counts as nothing."""
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
 def _least(a: Column, b: Column) -> Column:
     """min(a, b), null when either side is missing."""
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
@@ -332,15 +327,15 @@ def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame:
 def moving_stats(readings: DataFrame, key: str = "field_1", time: str = "field_2",
                  order: str = "seq", value: str = "field_3",
                  bucket_seconds: int = DEFAULT_TIME_BUCKET, hot_rows: int = DEFAULT_HOT_ROWS,
-                 hot_bucket_seconds: int = DEFAULT_HOT_BUCKET) -> DataFrame:
-    """Count and mean over each reading and the two before it of its key, in
+                 hot_bucket_seconds: int = DEFAULT_HOT_BUCKET, frame_rows: int = 3) -> DataFrame:
+    """Count and mean over each reading and the ``frame_rows - 1`` before it of its key, in
     ``(time, order)`` order. Null values are not averaged; NaN makes the mean NaN.
 
     Buckets are event-time ranges: ``bucket_seconds`` wide for ordinary keys
     and ``hot_bucket_seconds`` for keys with more than ``hot_rows`` rows,
     because event time covers a fixed span while a hot key's rows keep
-    growing. The first two rows of a bucket take the missing frame rows from
-    the last two rows of the key's earlier buckets.
+    growing. The first rows of a bucket take the missing frame rows from
+    the last rows of the key's earlier buckets.
     """
     base = readings.where(F.col(key).isNotNull())
     hot = hot_keys(base, key, hot_rows)
@@ -351,32 +346,26 @@ def moving_stats(readings: DataFrame, key: str = "field_1", time: str = "field_2
     base = base.withColumn("_tb", bucket).drop("_hot")
     rows, w = bucketed(base, [key], F.col("_tb"), [time, order], unique=order)
 
-    v = F.col(value)
-    frame = w.rowsBetween(-2, 0)
+    earlier = frame_rows - 1
+    frame = w.rowsBetween(-earlier, 0)
     rows = (rows.withColumn("_p", F.row_number().over(w))
             .withColumn("_lcnt", F.count(F.lit(1)).over(frame))
             .withColumn("_lnn", F.count(value).over(frame))
             .withColumn("_lsum", F.sum(value).over(frame))
-            .withColumn("_prev1", F.lag(F.struct(v.alias("v")), 1).over(w)))
-    # last row of each bucket and the row before it
-    per_bucket = rows.groupBy(key, B).agg(
-        F.max_by(F.struct(F.struct(v.alias("v")).alias("last"), F.col("_prev1").alias("prev")),
-                 F.struct(time, order)).alias("tail"))
-    wk = Window.partitionBy(key).orderBy(B)
-    carry = per_bucket.select(
-        key, B,
-        F.lag("tail.last", 1).over(wk).alias("h1"),
-        F.coalesce(F.lag("tail.prev", 1).over(wk), F.lag("tail.last", 2).over(wk)).alias("h2"))
+            .withColumn("_ends", F.lead(F.lit(1), earlier).over(w).isNull()))
+    # the last rows of each bucket, oldest first
+    per_bucket = rows.where("_ends").groupBy(key, B).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(time).alias("t"), F.col(order).alias("o"), F.col(value).alias("v")))).alias("ends"))
+    before = Window.partitionBy(key).orderBy(B).rowsBetween(-max(earlier, 1), -1)
+    carry = per_bucket.select(key, B, F.flatten(F.collect_list("ends").over(before)).alias("_past"))
     out = join_carry(rows, carry, [key])
 
-    p = F.col("_p")
-    use1 = (p <= 2) & F.col("h1").isNotNull()
-    use2 = (p == 1) & F.col("h2").isNotNull()
-    hv1 = F.when(use1, F.col("h1.v"))
-    hv2 = F.when(use2, F.col("h2.v"))
-    cnt = F.col("_lcnt") + use1.cast("long") + use2.cast("long")
-    nn = F.col("_lnn") + hv1.isNotNull().cast("long") + hv2.isNotNull().cast("long")
-    total = _add(_add(F.col("_lsum"), hv1), hv2)
+    cnt, nn, total = F.col("_lcnt"), F.col("_lnn"), F.coalesce("_lsum", F.lit(0.0))
+    for back in range(1, frame_rows):
+        used = (F.col("_p") + back <= frame_rows) & (F.size("_past") >= back)
+        held = F.when(used, F.try_element_at("_past", F.lit(-back))["v"])
+        cnt, nn = cnt + used.cast("long"), nn + held.isNotNull().cast("long")
+        total = total + F.coalesce(held, F.lit(0.0))
     return out.select(order, key, time, cnt.alias("cnt"),
                       F.when(nn > 0, total / nn).alias("mean"))
 

@@ -21,7 +21,7 @@ from sensorkit.sinks.tables import KeyedTable
 from sensorkit.sources.tables import stream_table
 from sensorkit.streaming import handover
 from sensorkit.streaming import jobs as S
-from sensorkit.streaming.eventtime import Passed
+from sensorkit.streaming.eventtime import MovingStats, Passed
 from sensorkit.streaming.versions import TopTwoVersions
 
 KEY, TIME, VALUE, ORDER = "field_1", "field_2", "field_3", "seq"
@@ -115,14 +115,14 @@ def streaming_word_count(spark: SparkSession, folder: str, base: str | None = No
     return table.read(spark)
 
 
-def moving_stats_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Three-row moving count and mean per sensor on the reading stream, each
-    row emitted once the watermark (1 s behind the newest event time) passes it."""
-    from sensorkit.streaming.stateful import moving_stats_stream as moving
+def moving_stats_stream(spark: SparkSession, folder: str, base: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Three-row moving count and mean per sensor on the reading stream, each row emitted
+    once the watermark (1 s behind the newest event time) passes it; resumes from ``base``."""
     readings = stream_table(spark, folder, "readings").where(F.col(KEY).isNotNull())
-    timed = S.unique_by_event_time(S.with_event_time(readings, TIME, "1 second"))
-    result, _ = run_append(spark, moving(timed, KEY, TIME, ORDER, VALUE, rows=3), "moving_stats_stream")
-    return result
+    timed = S.with_event_time(readings, TIME, f"{LATENESS} second")
+    base = base or work_path(spark, "moving_stats_stream")
+    passed = Passed(base, TIME, LATENESS, F.col(TIME), MovingStats(base, KEY, TIME, ORDER, VALUE, rows=3).work)
+    return run_passed(spark, timed, passed, f"{ORDER} BIGINT, {KEY} STRING, {TIME} BIGINT, cnt BIGINT, mean DOUBLE", trigger)
 
 
 def follow_lines(spark: SparkSession, lines: DataFrame, base: str, work: handover.Handover,

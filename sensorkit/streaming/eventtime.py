@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorkit.operators import ordered
 from sensorkit.sinks.tables import KeyedTable
 
 Work = Callable[[DataFrame, int, int | None], DataFrame]
@@ -57,3 +58,29 @@ class Passed:
         """Rows dropped as late so far."""
         held = self.clock.read(spark).first()
         return held.dropped if held else 0
+
+
+class MovingStats:
+    """Count and mean over each reading and the ``rows - 1`` before it of its key, in event-time order.
+
+    ``work`` is what ``Passed`` runs, with a reading due at its own time. The last ``rows - 1`` readings
+    of each key lie below ``base`` and begin the frames of the next micro-batch.
+    """
+
+    def __init__(self, base: str, key: str, time: str, order: str, value: str, rows: int = 3) -> None:
+        self.key, self.time, self.order, self.value, self.rows = key, time, order, value, rows
+        self.table = KeyedTable(f"{base}/state", [key, "_slot"],
+                                schema=f"{key} STRING, _slot INT, {time} BIGINT, {order} BIGINT, {value} DOUBLE")
+
+    def work(self, due: DataFrame, batch_id: int, watermark: int | None) -> DataFrame:
+        key, time, order, value = self.key, self.time, self.order, self.value
+        every = due.select(key, time, order, value)
+        if batch_id > 0:
+            held = self.table.read(due.sparkSession, before=batch_id).drop("_slot")
+            every = every.unionByName(held.join(due.select(key).distinct(), key, "left_semi"))
+        found = ordered.moving_stats(every, key, time, order, value, frame_rows=self.rows)
+        # copies share a rank
+        rank = F.dense_rank().over(Window.partitionBy(key).orderBy(F.desc(time), F.desc(order)))
+        last = every.withColumn("_slot", rank).where(F.col("_slot") < self.rows).dropDuplicates([key, "_slot"])
+        self.table.upsert(last.select(key, "_slot", time, order, value), batch_id)
+        return found if watermark is None else found.where(F.col(time) > watermark)

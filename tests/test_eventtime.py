@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sensorkit.plans import stream_jobs
-from sensorkit.plans.stream_sql import TUMBLING_STATS_STREAM_SQL
+from sensorkit.plans.stream_sql import MOVING_STATS_STREAM_SQL, TUMBLING_STATS_STREAM_SQL
 from sensorkit.sources.tables import READINGS_DDL
 from tests.conftest import duck
 from tests.frames import diff_rows, rows_of
@@ -24,7 +24,8 @@ def made_up_readings(seed: int) -> list[tuple]:
     return [(k, rnd.choice(["a", "b", "b", "b", "c", None]), 1000 + k - rnd.choice([0, 1]), rnd.choice(values), 0) for k in range(1, 240)]
 
 
-@pytest.mark.parametrize("job,sql", [(stream_jobs.tumbling_stats_stream, TUMBLING_STATS_STREAM_SQL)])
+@pytest.mark.parametrize("job,sql", [(stream_jobs.tumbling_stats_stream, TUMBLING_STATS_STREAM_SQL),
+                                     (stream_jobs.moving_stats_stream, MOVING_STATS_STREAM_SQL)])
 @pytest.mark.parametrize("cuts", [(239,), (60, 61, 150, 239)])
 def test_event_time_jobs_in_any_split(spark, tmp_folder, job, sql, cuts):
     readings = made_up_readings(3)
