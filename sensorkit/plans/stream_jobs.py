@@ -65,7 +65,7 @@ def tumbling_stats_stream(spark: SparkSession, folder: str, base: str | None = N
     timed = S.with_event_time(readings, TIME, f"{LATENESS} second")
 
     def closed_windows(rows: DataFrame, batch_id: int, watermark: int | None) -> DataFrame:
-        return S.windowed_stats(S.unique_by_event_time(rows, ORDER, "ts", KEY), KEY, VALUE, "ts", "10 seconds")
+        return S.windowed_stats(rows, KEY, VALUE, "ts", "10 seconds", ORDER)
 
     passed = Passed(base or work_path(spark, "tumbling_stats_stream"), TIME, LATENESS, epoch_window_end(TIME, 10), closed_windows)
     return run_passed(spark, timed, passed, f"{KEY} STRING, window_end BIGINT, cnt BIGINT, mean DOUBLE", trigger)

@@ -43,13 +43,6 @@ def with_event_time(stream: DataFrame, time: str = "field_2", delay: str = "1 se
     return stream.withColumn(ts, F.timestamp_seconds(F.col(time))).withWatermark(ts, delay)
 
 
-def unique_by_event_time(stream: DataFrame, order: str = "seq", ts: str = "ts", *shared: str) -> DataFrame:
-    """Drop redelivered readings under the event-time watermark: copies share
-    their event time, so the dedup state expires with it. Naming the text columns
-    that they also have in common lets Spark find copies by hash instead of sorting."""
-    return stream.dropDuplicates([order, ts, *shared])
-
-
 def start_keyed_counts(stream: DataFrame, key: str, table: KeyedTable, checkpoint: str,
                        trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Running count per key in update mode, upserted into ``table`` per micro-batch."""
@@ -79,10 +72,17 @@ def stream_words(lines: DataFrame, line: str = "value") -> DataFrame:
 
 
 def windowed_stats(stream: DataFrame, key: str = "field_1", value: str = "field_3",
-                   ts: str = "ts", size: str = "10 seconds") -> DataFrame:
+                   ts: str = "ts", size: str = "10 seconds", order: str | None = None) -> DataFrame:
     """Count and mean per key and tumbling event-time window; in append mode a
-    window is emitted once, when the watermark passes its end."""
-    return (stream.groupBy(key, F.window(ts, size).alias("w"))
+    window is emitted once, when the watermark passes its end.
+
+    With ``order``, redelivered readings of a micro-batch count once. Copies lie in the same
+    window, so the rows are shuffled by key and window once for both steps.
+    """
+    rows = stream.select(key, value, ts, *([order] if order else []), F.window(ts, size).alias("w"))
+    if order:
+        rows = rows.repartition(key, "w").dropDuplicates([order, ts, key, "w"])
+    return (rows.groupBy(key, "w")
             .agg(F.count(F.lit(1)).alias("cnt"), F.avg(value).alias("mean"))
             .select(key, F.unix_timestamp(F.col("w.end")).alias("window_end"), "cnt", "mean"))
 

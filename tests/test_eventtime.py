@@ -9,10 +9,12 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sensorkit.plans import stream_jobs
 from sensorkit.plans.stream_sql import MOVING_STATS_STREAM_SQL, TUMBLING_STATS_STREAM_SQL
 from sensorkit.sources.tables import READINGS_DDL
+from sensorkit.streaming import jobs as S
 from tests.conftest import duck
 from tests.frames import diff_rows, rows_of
 
@@ -48,3 +50,12 @@ def test_event_time_jobs_in_any_split(spark, tmp_folder, job, sql, cuts):
     # what waits is newer than the watermark or in an open window; no state store holds the rest
     assert spark.read.parquet(f"{base}/waiting/{len(cuts) - 1}").count() < 60
     assert not os.path.exists(f"{base}/checkpoint/state")
+
+
+def test_windows_shuffle_their_rows_once(spark):
+    readings = spark.createDataFrame([(1, "a", 11, 2.0), (2, "a", 12, 4.0), (3, "b", 25, None)] * 2,
+                                     "seq BIGINT, field_1 STRING, field_2 BIGINT, field_3 DOUBLE")
+    found = S.windowed_stats(readings.withColumn("ts", F.timestamp_seconds("field_2")), order="seq")
+    assert sorted(map(tuple, found.collect())) == [("a", 20, 2, 3.0), ("b", 30, 1, None)]
+    plan = S.windowed_stats(readings.withColumn("ts", F.timestamp_seconds("field_2")), order="seq")._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 1, plan.toString()
