@@ -8,6 +8,8 @@ between buckets is exercised; the results must equal one bucket per key.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from sensorkit.operators import changelog, ordered
 from sensorkit.operators.text import running_word_counts
@@ -54,3 +56,13 @@ def test_running_word_counts_line_blocks(spark, small_dir):
     problem = diff_rows(rows_of(running_word_counts(lines, lines_per_bucket=2)),
                         rows_of(running_word_counts(lines, lines_per_bucket=1 << 30)))
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("frame_rows", [1, 2, 5])
+def test_moving_stats_of_other_lengths(readings, frame_rows):
+    split = ordered.moving_stats(readings, bucket_seconds=60, frame_rows=frame_rows)
+    w = Window.partitionBy("field_1").orderBy("field_2", "seq").rowsBetween(1 - frame_rows, 0)
+    plain = readings.where("field_1 IS NOT NULL").dropDuplicates(["seq"]).select(
+        "seq", "field_1", "field_2", F.count(F.lit(1)).over(w), F.avg("field_3").over(w))
+    problem = diff_rows(rows_of(split), rows_of(plain))
+    assert problem is None, problem
