@@ -15,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorkit.llm.words import hashed_words, mixed
 from sensorkit.session import ensure_checkpoint_dir, ship_package
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -32,11 +34,10 @@ FILTER_BITS = 24
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
-# an attempt inside a run of digits would only repeat the one at its start
-IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
+# an attempt inside a run of digits would only repeat the one at its start; a pattern that begins with a digit is found faster
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W_]+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -74,25 +75,51 @@ def _hash(s: str) -> int:
     return xxhash.xxh64_intdigest(s.encode("utf-8", "replace")) - (1 << 63)
 
 
-def terms(text: str, spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """``term, start, end`` for each word outside all entities that can reveal one."""
-    for _, start, end in spans:
-        text = text[:start] + " " * (end - start) + text[end:]
-    for m in WORD.finditer(text):
+def blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with spaces in place of its entities."""
+    parts, at = [], 0
+    for start, end in sorted(s[1:] for s in spans):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join(parts) + text[at:]
+
+
+@cache
+def _letters() -> np.ndarray:
+    """A number for each letter or digit, the same for upper and lower case, and 0 for other characters."""
+    lower = np.zeros(0x110000, np.uint64)
+    for code in range(len(lower)):
+        c = chr(code)
+        if c.isalnum():
+            # both forms of the small sigma count as one
+            lower[code] = ord({"\u0130": c, "\u03c2": "\u03c3"}.get(c, c.lower()))
+    return mixed(lower)
+
+
+def words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``start, end, hash`` of each run of letters and digits; case doesn't matter."""
+    return hashed_words(np.frombuffer(text.encode("utf-32-le"), np.uint32), _letters())
+
+
+def terms(text: str) -> Iterator[tuple[str, int, int, int]]:
+    """``term, start, end, hash`` for each word that can reveal an entity."""
+    starts, ends, hashes = words(text)
+    for start, end, h in zip(starts.tolist(), ends.tolist(), hashes.view(np.int64).tolist(), strict=True):
         # a word beyond 40 characters isn't a term
-        if 2 < m.end() - m.start() <= 40 and not m[0].isdigit():
-            yield m[0].lower(), m.start(), m.end()
+        if 2 < end - start <= 40 and not (word := text[start:end]).isdigit():
+            yield word.lower(), start, end, h
 
 
 def surroundings(text: str, spans: list[tuple[str, int, int]],
-                 words: list[tuple[str, int, int]]) -> list[tuple[int, int, int]]:
+                 near: list[tuple[str, int, int, int]]) -> list[tuple[int, int, int]]:
     """``entity, context, first`` for each entity and its different surroundings; ``first`` is 1 once per entity."""
     found: dict[tuple[int, int], int] = {}
-    seen, starts = set(), [a for _, a, _ in words]
+    seen, starts = set(), [t[1] for t in near]
     for kind, start, end in spans:
         k = bisect_left(starts, start)
         entity = _hash(f"{kind}:{text[start:end].lower()}")
-        context = _hash(" ".join(w for w, _, _ in words[max(0, k - NEAR_WORDS):k + NEAR_WORDS]))
+        context = _hash(" ".join(t[0] for t in near[max(0, k - NEAR_WORDS):k + NEAR_WORDS]))
         found.setdefault((entity, context), int(entity not in seen))
         seen.add(entity)
     return [(*key, first) for key, first in found.items()]
@@ -114,25 +141,23 @@ def _term_filter(wanted: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _found(text: str, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``start, end, hash`` of the words outside of entities that the filter lets through."""
+    starts, ends, hashes = words(blanked(text, entity_spans(text)))
+    at = np.flatnonzero(bits[hashes >> np.uint64(64 - FILTER_BITS)])
+    return starts[at], ends[at], hashes[at].view(np.int64)
+
+
 def _term_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``term, n_docs``: documents of the corpus that hold each ``term`` of ``wanted`` outside of entities."""
     can = docs.sparkSession.sparkContext.broadcast(_term_filter(wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known = np.unpackbits(can.value, bitorder="little").view(bool), {}
+        bits = np.unpackbits(can.value, bitorder="little").view(bool)
         for batch in batches:
             counts: Counter = Counter()
             for text in batch["text"]:
-                text = text.as_py()
-                for word in {w for w, _, _ in terms(text, entity_spans(text))}:
-                    h = known.get(word)
-                    if h is None:
-                        if len(known) > 300_000:
-                            known.clear()
-                        h = _hash(word)
-                        known[word] = h = h if bits[(h & (1 << 64) - 1) >> 64 - FILTER_BITS] else 0
-                    if h:
-                        counts[h] += 1
+                counts.update(set(_found(text.as_py(), bits)[2].tolist()))
             yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())],
                                              ["term", "n"])
 
@@ -145,19 +170,12 @@ def _term_spans(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     can = docs.sparkSession.sparkContext.broadcast(_term_filter(wanted))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known = np.unpackbits(can.value, bitorder="little").view(bool), {}
+        bits = np.unpackbits(can.value, bitorder="little").view(bool)
         for batch in batches:
             rows = []
-            for key, text in zip(batch["text_hash"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                for word, start, end in terms(text, entity_spans(text)):
-                    h = known.get(word)
-                    if h is None:
-                        if len(known) > 300_000:
-                            known.clear()
-                        h = _hash(word)
-                        known[word] = h = h if bits[(h & (1 << 64) - 1) >> 64 - FILTER_BITS] else 0
-                    if h:
-                        rows.append((key, h, start, end))
+            for key, text in zip(batch["text_hash"].to_pylist(), batch["text"], strict=True):
+                starts, ends, hashes = _found(text.as_py(), bits)
+                rows += zip([key] * len(hashes), hashes.tolist(), starts.tolist(), ends.tolist(), strict=True)
             columns = zip(*rows, strict=True) if rows else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["text_hash", "term", "begin", "end"])
 
@@ -181,16 +199,15 @@ def personal_spans(docs: DataFrame, min_disclosure: float = MIN_DISCLOSURE) -> D
     @F.arrow_udf(f"spans array<{SPAN}>, near array<{NEAR}>, terms array<bigint>")
     def find(texts: pa.Array) -> pa.Array:
         spans = [entity_spans(t.as_py() or "") for t in texts]
-        words = [list(terms(t.as_py(), s)) if s else [] for t, s in zip(texts, spans, strict=True)]
-        near = [surroundings(t.as_py(), s, w) if s else [] for t, s, w in zip(texts, spans, words, strict=True)]
-        held = [[_hash(x) for x in {x for x, _, _ in w}] for w in words]
+        held = [list(terms(blanked(t.as_py(), s))) if s else [] for t, s in zip(texts, spans, strict=True)]
+        near = [surroundings(t.as_py(), s, h) if s else [] for t, s, h in zip(texts, spans, held, strict=True)]
         whole = pa.int64()
         span = pa.struct([("kind", pa.string()), ("begin", whole), ("end", whole)])
         word = pa.struct([(n, whole) for n in ("entity", "context", "first")])
         named = lambda rows, kind: [[dict(zip(kind.names, r, strict=True)) for r in row] for row in rows]
         return pa.StructArray.from_arrays([pa.array(named(spans, span), pa.list_(span)),
                                            pa.array(named(near, word), pa.list_(word)),
-                                           pa.array(held, pa.list_(whole))], ["spans", "near", "terms"])
+                                           pa.array([sorted({t[3] for t in h}) for h in held], pa.list_(whole))], ["spans", "near", "terms"])
 
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), find("text").alias("f")) \
         .select("doc_id", "text_hash", "f.*").checkpoint()
