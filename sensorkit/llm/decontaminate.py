@@ -18,10 +18,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorkit.llm.words import hashed_words, mixed
 from sensorkit.session import ensure_checkpoint_dir, ship_package
 
 SEED_WORDS = 4
@@ -29,45 +29,60 @@ SKIPPED_IN_ITEM, SKIPPED_IN_TEXT = 1, 3    # words that a seed may leave out
 MIN_SCORE = 0.5      # below it copies may hold none of the seeds that are kept
 MATCH, MISMATCH, GAP = 2, -1, -1
 FILTER_BITS = 24     # the seed filter has 2 ** 24 bits, 2 MB, whatever the benchmark's size
-KNOWN_WORDS = 500_000
 BLOCK_WORDS = 1 << 18    # words that are searched at once, but for longer texts
-PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+LETTERS = mixed(np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint64))
 BEYOND_ASCII = "utf-8", "replace"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a limit."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = h = xxhash.xxh64_intdigest(word)
-        return h
-
-
-def word_hashes(text: bytes, known: WordHashes) -> np.ndarray:
+def word_hashes(text: bytes) -> np.ndarray:
     """A hash for each word; case and ASCII punctuation don't matter."""
     if not text.isascii():
         text = text.decode(*BEYOND_ASCII).lower().encode(*BEYOND_ASCII)
-    words = text.translate(PLAIN).split()
-    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    return hashed_words(np.frombuffer(text, np.uint8), LETTERS)[2]
 
 
-def seed_hashes(words: np.ndarray, skipped: int) -> Iterator[np.ndarray]:
-    """Hashes of SEED_WORDS words in order with up to ``skipped`` others between them.
+def _weighted(words: np.ndarray) -> list[np.ndarray]:
+    """The hashes of ``words`` as the first, second and later words of a seed."""
+    return [words * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64)) for k in range(SEED_WORDS)]
+
+
+def seed_hashes(words: np.ndarray, skipped: int, length: int = SEED_WORDS) -> Iterator[np.ndarray]:
+    """Hashes of SEED_WORDS words in order with up to ``skipped`` others between them, or of the first ``length`` of these.
 
     There is an array for each way to skip, with the hash of the seed that begins at each word.
     The hash doesn't tell how many words were skipped.
     """
-    weighted = [words * np.uint64(pow(0x9E3779B97F4A7C15, k + 1, 1 << 64)) for k in range(SEED_WORDS)]
-    for places in combinations(range(1, SEED_WORDS + skipped), SEED_WORDS - 1):
-        n = max(0, len(words) - places[-1])
+    weighted = _weighted(words)
+    for places in combinations(range(1, length + skipped), length - 1):
+        n = max(0, len(words) - max(places, default=0))
         h = weighted[0][:n].copy()
-        for w, place in zip(weighted[1:], places, strict=True):
+        for w, place in zip(weighted[1:], places, strict=False):
             h += w[place:place + n]
         yield h
 
 
+def wanted_seeds(words: np.ndarray, skipped: int, passes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and hash of the seeds that the filter ``passes`` lets through, as it does the first words of each.
+
+    A seed is given up at the first word that no item's seed goes on with, so few are looked at in full.
+    The last SEED_WORDS + ``skipped`` - 1 words begin none.
+    """
+    weighted = _weighted(words)
+    n = max(0, len(words) - SEED_WORDS - skipped + 1)
+    begun = [(np.arange(n), weighted[0][:n], 0)]    # where they begin, hash, distance of the last word
+    for length in range(1, SEED_WORDS + 1):
+        kept = []
+        for at, h, last in begun:
+            hit = np.flatnonzero(passes[h >> np.uint64(64 - FILTER_BITS)])
+            hit = hit[passes[h[hit] & np.uint64((1 << FILTER_BITS) - 1)]]
+            kept.append((at[hit], h[hit], last))
+        if length < SEED_WORDS:
+            begun = [(at, h + weighted[length][at + place], place)
+                     for at, h, last in kept for place in range(last + 1, length + skipped + 1)]
+    at, found, _ = zip(*kept, strict=True)
+    return np.concatenate(at), np.concatenate(found)
+
+
 def alignment(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     """Score of the best local alignment, and where it begins and ends in ``passage``."""
     steps = np.arange(len(passage) + 1)
@@ -96,16 +111,21 @@ def alignment(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
 
 
 def _items(benchmark: DataFrame) -> DataFrame:
-    """``item_id, item, words, seeds``: ``item`` numbers different texts, ``seeds`` holds place and hash of each."""
-    @F.arrow_udf("words array<bigint>, seeds array<struct<place: int, seed: bigint>>")
+    """``item_id, item, words, seeds, starts``: ``item`` numbers different texts, ``seeds`` holds place and hash of each.
+
+    ``starts`` has the hashes of each seed's first words, of one up to all but the last.
+    """
+    @F.arrow_udf("words array<bigint>, seeds array<struct<place: int, seed: bigint>>, starts array<bigint>")
     def of(texts: pa.Array) -> pa.Array:
-        known = WordHashes()
-        words = [word_hashes(t.as_py() or b"", known) for t in texts]
+        words = [word_hashes(t.as_py() or b"") for t in texts]
         seeds = [[(k, h) for way in seed_hashes(w, SKIPPED_IN_ITEM) for k, h in enumerate(way.view(np.int64).tolist())]
                  for w in words]
+        starts = [np.unique(np.concatenate([h for k in range(1, SEED_WORDS) for h in seed_hashes(w, SKIPPED_IN_ITEM, k)])).view(np.int64)
+                  for w in words]
         return pa.StructArray.from_arrays(
             [pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64())),
-             pa.array(seeds, pa.list_(pa.struct([("place", pa.int32()), ("seed", pa.int64())])))], ["words", "seeds"])
+             pa.array(seeds, pa.list_(pa.struct([("place", pa.int32()), ("seed", pa.int64())]))),
+             pa.array(starts, pa.list_(pa.int64()))], ["words", "seeds", "starts"])
 
     made = benchmark.select("item_id", of(F.col("text").cast("binary")).alias("w")).where(F.size("w.seeds") > 0)
     return made.select("item_id", F.xxhash64("item_id", "w.words").alias("item"), "w.*").dropDuplicates(["item_id", "item"])
@@ -139,8 +159,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     items = _items(benchmark.select("item_id", "text").where("item_id is not null")).checkpoint()
     # with a word added after each of its own, a copy is twice as long as the item
     reach = 2 * (items.agg(F.max(F.size("words"))).first()[0] or 0)
-    # a seed sets two bits, at its upper and at its lower digits, of a fixed 2 MB
-    seeds = items.select(F.explode("seeds.seed").alias("seed"))
+    # a seed sets two bits, at its upper and at its lower digits, of a fixed 2 MB, and so do its first words
+    seeds = items.select(F.explode(F.concat("seeds.seed", "starts")).alias("seed"))
     slots = seeds.select(F.explode(F.array(F.shiftrightunsigned("seed", 64 - FILTER_BITS),
                                            F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1))).alias("slot"))
     pages = slots.groupBy(F.expr("slot div 32768").alias("page")).agg(
@@ -154,12 +174,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
     def passages_of(block: list[tuple[int, np.ndarray]]) -> Iterator[tuple]:
         words = np.concatenate([part for _, w in block for part in (w, apart)])
         ends = np.cumsum([len(w) + len(apart) for _, w in block])
-        hits = []
-        for h in seed_hashes(words, SKIPPED_IN_TEXT):
-            at = np.flatnonzero(passes.value[h >> np.uint64(64 - FILTER_BITS)])
-            at = at[passes.value[h[at] & np.uint64((1 << FILTER_BITS) - 1)]]
-            hits.append((at, h[at]))
-        at, found = map(np.concatenate, zip(*hits, strict=True))
+        at, found = wanted_seeds(words, SKIPPED_IN_TEXT, passes.value)
         order = np.argsort(at, kind="stable")
         at, found = at[order], found[order]
         which = np.searchsorted(ends, at, "right")
@@ -173,10 +188,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MI
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def blocks() -> Iterator[list[tuple[int, np.ndarray]]]:
-            known, block, size = WordHashes(), [], 0
+            block, size = [], 0
             for batch in batches:
                 for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                    block.append((doc, word_hashes(text.as_py(), known)))
+                    block.append((doc, word_hashes(text.as_py())))
                     size += len(block[-1][1])
                     if size >= BLOCK_WORDS:
                         yield block
